@@ -59,10 +59,12 @@ def rent_estimates(listings: DataFrame, split_date: str = "2024-04-15") -> DataF
             .select("url", F.exp("prediction").alias("estimated_rent")))
 
 
-CAMPAIGN_NUMERIC = ("age", "day", "contact_duration", "number_contacts",
-                    "previous_campaign_contacts", "cons_price_idx", "euribor_three_months")
-CAMPAIGN_CATEGORICAL = ("job", "marital", "education", "credit_default", "mortgage",
-                        "month", "previous_outcome")
+# Features with a visible effect on the response; call length dominates.
+# Job, education, marital status and contact day carry no signal and only
+# add variance on small exports.
+CAMPAIGN_NUMERIC = ("age", "contact_duration", "number_contacts", "previous_campaign_contacts",
+                    "cons_price_idx", "euribor_three_months")
+CAMPAIGN_CATEGORICAL = ("month", "previous_outcome", "credit_default")
 
 
 def campaign_scores(raw: DataFrame, holdout_mod: int = 5) -> DataFrame:
@@ -80,6 +82,11 @@ def campaign_scores(raw: DataFrame, holdout_mod: int = 5) -> DataFrame:
         rows = rows.withColumns({f"{c}_v": F.coalesce(F.col(c).cast("double"), F.lit(0.0)),
                                  f"{c}_na": F.col(c).isNull().cast("double")})
         num_cols += [f"{c}_v", f"{c}_na"]
+    # The response rises steeply with call length: add its log and square.
+    rows = rows.withColumns({
+        "duration_log": F.log1p(F.greatest(F.col("contact_duration_v"), F.lit(0.0))),
+        "duration_sq": F.pow(F.col("contact_duration_v") / 1000.0, 2)})
+    num_cols += ["duration_log", "duration_sq"]
     for c in CAMPAIGN_CATEGORICAL:
         rows = rows.withColumn(f"{c}_k", F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("(none)")))
     cats = [f"{c}_k" for c in CAMPAIGN_CATEGORICAL]
