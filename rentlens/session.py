@@ -45,18 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     so every job of the run shares it. A cluster session without the setting
     is an error: executors cannot share a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that all executors share")
     root = tempfile.mkdtemp(prefix="rentlens-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
