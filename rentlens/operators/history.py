@@ -107,14 +107,13 @@ def same_day_conflicts(prices: DataFrame) -> DataFrame:
 
 
 def _log_changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by (url, role, order...) and emit appended observations.
-
-    A role-0 row is the URL's latest stored price and starts its state. Each
-    following role-1 row (a valid observation) is appended when its price
-    differs from the state's price; the state then moves to it if its
-    (date, seq) is greater. Only the current URL's state is held, and the
-    input is consumed batch by batch, so memory does not grow with a URL's
-    number of observations."""
+    """Walk candidate rows sorted by (url, order) and emit the appended ones.
+
+    Each row carries its URL's latest stored price (``seed_*``), which starts
+    the state when the URL changes. A row is appended when its price differs
+    from the state's price; the state then moves to it if its (date, seq) is
+    greater. Only the current URL's state is held, and the input is consumed
+    batch by batch, so memory does not grow with a URL's observations."""
     cur_url = None
     state = None          # (date, seq, price) of the latest stored or appended row
     for pdf in batches:
@@ -122,15 +121,14 @@ def _log_changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dates = pdf["date"].to_numpy()
         seqs = pdf["seq"].to_numpy()
         prices = pdf["price_chf"].to_numpy()
-        roles = pdf["role"].to_numpy()
+        seed_dates = pdf["seed_date"].to_numpy()
+        seed_seqs = pdf["seed_seq"].to_numpy()
+        seed_prices = pdf["seed_price"].to_numpy()
         keep = []
         for i in range(len(pdf)):
-            url = urls[i]
-            if roles[i] == 0:
-                cur_url, state = url, (dates[i], seqs[i], prices[i])
-                continue
-            if url != cur_url or state is None:
-                continue
+            if urls[i] != cur_url:
+                cur_url = urls[i]
+                state = (seed_dates[i], seed_seqs[i], seed_prices[i])
             if prices[i] != state[2]:
                 keep.append(i)
                 if (dates[i], seqs[i]) > (state[0], state[1]):
@@ -149,19 +147,21 @@ def log_price_changes(candidates: DataFrame, prices: DataFrame,
     and already appended rows, "latest" meaning greatest (date, seq). URLs
     without stored prices produce nothing. A, B, A gives two rows; A, A none.
 
-    The rule is sequential within a URL, so rows are clustered by URL and
-    sorted (a shuffle on ``url`` plus an external sort), then walked in one
-    pass per partition over Arrow batches."""
+    The rule is sequential within a URL. Each candidate carries its URL's
+    latest stored price (an equi-join), rows are hash-partitioned on the URL
+    with a fixed partition count (an explicit exchange that neither the
+    optimizer nor AQE may split or merge), sorted externally, and walked in
+    one pass per partition over Arrow batches."""
+    spark = candidates.sparkSession
     seeds = latest_price(prices).select(
-        "url", "date", "price_chf", "seq", F.lit(0).alias("role"),
-        F.lit(None).cast("date").alias("_day"))
-    cand = (candidates.join(seeds.select("url"), "url", "left_semi")
-            .select("url", "date", "price_chf", "seq", F.lit(1).alias("role"),
-                    (F.col("date") if date_first else F.lit(None).cast("date")).alias("_day")))
-    return (seeds.unionByName(cand)
-            .repartition("url")
-            .sortWithinPartitions("url", "role", "_day", "seq")
-            .select("url", "date", "price_chf", "seq", "role")
+        "url", F.col("date").alias("seed_date"), F.col("seq").alias("seed_seq"),
+        F.col("price_chf").alias("seed_price"))
+    order = ["url", "date", "seq"] if date_first else ["url", "seq"]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (candidates.select("url", "date", "price_chf", "seq")
+            .join(seeds, "url")
+            .repartition(n, F.xxhash64("url"))
+            .sortWithinPartitions(*order)
             .mapInPandas(_log_changes, PRICE_LOG_SCHEMA))
 
 
