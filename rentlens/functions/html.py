@@ -24,9 +24,9 @@ import re
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
 SKIP_BODY = frozenset(("script", "style"))
@@ -151,10 +151,41 @@ def _tidy_udf(html: pd.Series) -> pd.Series:
 
 
 def tidy_html(col: Column | str) -> Column:
-    """Column expression: the page's HTML as well-formed XML (Arrow-batched)."""
+    """Column expression: the page's HTML as well-formed XML (Arrow-batched).
+
+    Prefer :func:`with_xml` when later steps filter on values derived from
+    the XML: the optimizer may copy an expression into a pushed-down filter
+    and so tidy a page twice, while an operator boundary cannot be crossed."""
     return _tidy_udf(F.col(col) if isinstance(col, str) else col)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when it has fewer
+    partitions than cores (a few large files hold many pages), so CPU-heavy
+    per-page work runs in parallel; a frame with enough splits is unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def with_xml(df: DataFrame, html_col: str = "html", out_col: str = "xml") -> DataFrame:
+    """Replace ``html_col`` by ``out_col`` holding the tidied XML.
+
+    Runs as one ``mapInPandas`` pass over Arrow batches, a plan boundary
+    that filters are not pushed through, so each page is tidied once."""
+    df = spread(df)
+    keep = [f for f in df.schema.fields if f.name != html_col]
+    schema = StructType(keep + [StructField(out_col, StringType(), True)])
+
+    def run(batches):
+        for pdf in batches:
+            xml = pdf[html_col].map(tidy, na_action="ignore")
+            yield pdf.drop(columns=[html_col]).assign(**{out_col: xml})
+
+    return df.mapInPandas(run, schema)
+
+
 def xpath_values(xml: Column | str, path: str) -> Column:
     """Text or attribute values matched by ``path``, in document order.
 

@@ -13,7 +13,7 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 _ABSOLUTE_HTTP = r"\Ahttps?://[^/?#]+(/[^?#]*)?(\?[^#]+)?(#.+)?\z"
 _REST = r"\A(/[^?#]*)?(\?[^#]+)?(#.+)?\z"
@@ -34,11 +34,25 @@ def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
                       for b, h in zip(base, href)], dtype=object)
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _urljoin_all_udf(base: pd.Series, hrefs: pd.Series) -> pd.Series:
+    out = []
+    for b, hs in zip(base, hrefs):
+        if b is None or hs is None:
+            out.append(None)
+        else:
+            out.append([None if h is None else urljoin(b, h) for h in hs])
+    return pd.Series(out, dtype=object)
+
+
 def resolve_url(base: Column | str, href: Column | str) -> Column:
-    """``href`` made absolute against the page URL ``base``, as urljoin does."""
+    """``href`` made absolute against the page URL ``base``, as urljoin does.
+    Plain absolute, root-relative, query-only and fragment-only links are
+    resolved with built-in expressions; the rest go through urljoin."""
     b, h = _c(base), _c(href)
     base_ok = b.rlike(_ABSOLUTE_HTTP) & ~b.rlike(_DOT_SEGMENT) & ~b.rlike(_UNSAFE)
-    simple = ~h.rlike(_DOT_SEGMENT) & ~h.rlike(_UNSAFE) & base_ok & (h.rlike(_ABSOLUTE_HTTP) | h.rlike(_REST))
+    simple = (~h.rlike(_DOT_SEGMENT) & ~h.rlike(_UNSAFE) & base_ok
+              & (h.rlike(_ABSOLUTE_HTTP) | h.rlike(_REST)))
     authority = F.regexp_extract(b, _AUTHORITY, 1)
     return (F.when(b.isNull() | h.isNull(), F.lit(None).cast("string"))
             .when(simple & h.rlike(_ABSOLUTE_HTTP), h)
@@ -49,6 +63,12 @@ def resolve_url(base: Column | str, href: Column | str) -> Column:
             .otherwise(_urljoin_udf(b, h)))
 
 
+def resolve_urls(base: Column | str, hrefs: Column | str) -> Column:
+    """Every element of the array ``hrefs`` resolved against ``base`` with
+    urljoin, one Arrow-batched call per page rather than per link."""
+    return _urljoin_all_udf(_c(base), _c(hrefs))
+
+
 def strip_query(url: Column | str) -> Column:
     """Everything before the first '?'; a URL without one is unchanged."""
     return F.substring_index(_c(url), "?", 1)

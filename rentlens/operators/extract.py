@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from rentlens.functions.html import tidy, tidy_html, xpath_values
+from rentlens.functions.html import spread, tidy, with_xml, xpath_values
 from rentlens.functions.text import (AREA, CURRENCY, ROOMS, SEPARATORS, decimal_comma,
                                      drop_thousands_mark, non_empty, pick_element, pick_token,
                                      strip_chars)
@@ -93,9 +93,9 @@ def apply_rule(arrays: dict[str, Column], rule) -> Column:
 
 
 def tidy_pages(pages: DataFrame, *keep: str) -> DataFrame:
-    """Successful pages with their HTML as XML in column ``xml``."""
-    return (pages.where(F.col("status") == 200)
-            .select(*keep, tidy_html("html").alias("xml")))
+    """Successful pages with their HTML as XML in column ``xml``; only the
+    ``keep`` columns and the page text leave the scan."""
+    return with_xml(pages.where(F.col("status") == 200).select(*keep, "html"))
 
 
 def select_nodes(xml_pages: DataFrame, paths: dict[str, str], *keep: str) -> DataFrame:
@@ -201,7 +201,11 @@ def _labelled_udf(html: pd.Series) -> pd.Series:
 
 def labelled_values(pages: DataFrame) -> DataFrame:
     """Label/value rows of detail and price pages, ``pos`` in page order."""
-    src = pages.where((F.col("status") == 200) & F.col("kind").isin("detail", "price"))
-    return (src.select("page_id", F.posexplode(_labelled_udf("html")).alias("pos", "p"))
+    src = spread(pages.where((F.col("status") == 200) & F.col("kind").isin("detail", "price"))
+                 .select("page_id", "html"))
+    # posexplode_outer: the inner form adds a size filter that the optimizer
+    # would push below the projection, running the parser twice per page.
+    return (src.select("page_id", F.posexplode_outer(_labelled_udf("html")).alias("pos", "p"))
+            .where(F.col("p").isNotNull())
             .select("page_id", F.col("pos").cast("int").alias("pos"),
                     "p.section", "p.label", "p.value"))

@@ -8,12 +8,12 @@ a result page get their last-seen date moved forward.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.html import xpath_text, xpath_values
 from rentlens.functions.text import int_or_null
-from rentlens.functions.urls import host, on_host, resolve_url, strip_query
+from rentlens.functions.urls import host, on_host, resolve_urls
 from rentlens.operators.extract import tidy_pages
 from rentlens.session import checkpoint_root
 
@@ -41,26 +41,48 @@ def result_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("site") == "scout", xpath_text("xml", SCOUT_LAST_PAGE)).alias("last_text"))
 
 
+def _kept_links(hrefs, page_url):
+    """Array of ``hrefs`` resolved against ``page_url`` and kept only when on
+    the page's host or one of its subdomains."""
+    resolved = resolve_urls(page_url, hrefs)
+    page_host = host(page_url)
+    return F.filter(resolved, lambda u: on_host(u, page_host))
+
+
 def advert_links(rp: DataFrame) -> DataFrame:
     """One row per kept advert link occurrence, ``pos`` its place among the
     page's kept links. Scout hrefs are cut at their first '?' before they
-    are resolved; links off the page's host and its subdomains are dropped."""
-    links = rp.select("page_id", "url", "site", "canton", "fetch_date",
-                      F.posexplode("hrefs").alias("raw_pos", "href"))
-    href = F.when(F.col("site") == "scout", strip_query("href")).otherwise(F.col("href"))
-    resolved = links.withColumn("link", resolve_url(F.col("url"), href))
-    kept = resolved.where(on_host("link", host("url")))
-    w = Window.partitionBy("page_id").orderBy("raw_pos")
-    return kept.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"),
-                       F.col("link").alias("url"), "site", "canton", "fetch_date",
-                       F.col("url").alias("page_url"))
-
-
-def next_links(rp: DataFrame) -> DataFrame:
-    """Next result page of each gate page that has one, resolved."""
+    are resolved; links off the page's host and its subdomains are dropped.
+
+    Each page's links stay one array until the end: resolution is one
+    Arrow-batched call per page, the host check a built-in array filter,
+    and ``pos`` the index in the kept array, so no shuffle is needed."""
+    hrefs = F.when(F.col("site") == "scout",
+                   F.transform("hrefs", lambda h: F.substring_index(h, "?", 1))
+                   ).otherwise(F.col("hrefs"))
+    kept = rp.select("page_id", "url", "site", "canton", "fetch_date",
+                     _kept_links(hrefs, F.col("url")).alias("links"))
+    # posexplode_outer: the inner form adds a size filter that the optimizer
+    # would push below the projection and so resolve every page twice.
+    return (kept.select("page_id", "url", "site", "canton", "fetch_date",
+                        F.posexplode_outer("links").alias("pos", "link"))
+            .where(F.col("link").isNotNull())
+            .select("page_id", F.col("pos").cast("int").alias("pos"),
+                    F.col("link").alias("url"), "site", "canton", "fetch_date",
+                    F.col("url").alias("page_url")))
+
+
+def next_links(rp: DataFrame, same_host: bool = False) -> DataFrame:
+    """Next result page of each gate page that has one, resolved (and kept
+    only on the page's host when ``same_host``)."""
+    arr = F.array(F.col("next_href"))
+    links = _kept_links(arr, F.col("url")) if same_host else resolve_urls(F.col("url"), arr)
     return (rp.where(F.col("next_href").isNotNull())
-            .select("page_id", resolve_url(F.col("url"), F.col("next_href")).alias("url"),
-                    "canton", F.col("url").alias("page_url"), "site"))
+            .select("page_id", F.get(links, 0).alias("next_url"), "canton",
+                    F.col("url").alias("page_url"), "site")
+            .where(F.col("next_url").isNotNull())
+            .withColumnRenamed("next_url", "url")
+            .select("page_id", "url", "canton", "page_url", "site"))
 
 
 def expanded_pages(rp: DataFrame) -> DataFrame:
@@ -81,15 +103,14 @@ def page_links(rp: DataFrame, drop_off_host: bool = True) -> DataFrame:
     adverts = advert_links(rp).select(
         "page_id", "page_url", "url", "site", F.lit("detail").alias("kind"),
         F.when(F.col("site") == "gate", F.col("canton")).alias("canton"))
-    nxt = next_links(rp).select("page_id", "page_url", "url", "site",
-                                F.lit("results").alias("kind"), "canton")
+    nxt = next_links(rp, same_host=drop_off_host).select(
+        "page_id", "page_url", "url", "site", F.lit("results").alias("kind"), "canton")
     more = expanded_pages(rp).select("page_id", "page_url", "url", "site",
                                      F.lit("results").alias("kind"),
                                      F.lit(None).cast("string").alias("canton"))
-    pages = nxt.unionByName(more)
     if drop_off_host:
-        pages = pages.where(on_host("url", host("page_url")))
-    return adverts.unionByName(pages)
+        more = more.where(on_host("url", host("page_url")))
+    return adverts.unionByName(nxt).unionByName(more)
 
 
 def plan_frontier(pages: DataFrame, listings: DataFrame) -> DataFrame:
@@ -137,34 +158,37 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def reachable(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Breadth-first walk from the seeds through fetched result pages.
 
     Edges come from every successful fetch of a results URL (advert, next
     and further-page links, off-host links dropped); links on pages never
-    fetched do not exist. Each depth is one Spark job: the new frontier is
-    joined with the edges and anti-joined with everything visited, and a
-    checkpoint cuts the lineage between rounds."""
+    fetched do not exist. Each depth is one Spark job: the new level is the
+    previous level joined with the edges, anti-joined with all earlier
+    levels, and checkpointed, so every round reads short, flat lineage."""
     edges = _cut(page_links(result_pages(pages))
                  .select(F.col("page_url").alias("src"), F.col("url").alias("dst"))
                  .distinct())
-    visited = _cut(seeds.select("url").distinct().withColumn("depth", F.lit(0)))
-    frontier = visited
-    depth = 0
+    levels = [_cut(seeds.select("url").distinct().withColumn("depth", F.lit(0)))]
     while True:
-        nxt = (frontier.join(edges, frontier.url == edges.src)
-               .select(F.col("dst").alias("url")).distinct()
-               .join(visited.select("url"), "url", "left_anti")
-               .withColumn("depth", F.lit(depth + 1)))
-        nxt = _cut(nxt)
+        visited = _union_all(levels).select("url")
+        nxt = _cut(levels[-1].join(edges, levels[-1].url == edges.src)
+                   .select(F.col("dst").alias("url")).distinct()
+                   .join(visited, "url", "left_anti")
+                   .withColumn("depth", F.lit(len(levels))))
         if nxt.isEmpty():
             break
-        visited = _cut(visited.unionByName(nxt))
-        frontier = nxt
-        depth += 1
+        levels.append(nxt)
     fetched = (pages.where(F.col("status") == 200).select("url").distinct()
                .withColumn("fetched", F.lit(True)))
-    return (visited.join(fetched, "url", "left")
+    return (_union_all(levels).join(fetched, "url", "left")
             .select("url", F.col("depth").cast("int").alias("depth"),
                     F.coalesce("fetched", F.lit(False)).alias("fetched")))
 
@@ -180,36 +204,31 @@ def pagination_depth(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     rp = result_pages(pages.where(F.col("site") == "gate"))
     latest = (rp.groupBy("url")
               .agg(F.max_by(F.struct("page_id", "next_href"), "page_id").alias("p")))
-    nxt = _cut(latest.select("url", resolve_url(F.col("url"), F.col("p.next_href"))
+    nxt = _cut(latest.select("url", F.get(resolve_urls(F.col("url"), F.array("p.next_href")), 0)
                              .alias("next_url"), F.lit(True).alias("is_fetched")))
-    chains = seeds.where(F.col("site") == "gate").select(
-        "seed_id", "canton", F.col("url").alias("cur"), F.lit(0).alias("reached"))
-    chains = _cut(chains)
-    visited = None
+    chains = _cut(seeds.where(F.col("site") == "gate").select(
+        "seed_id", "canton", F.col("url").alias("cur"), F.lit(0).alias("reached")))
+    visited_parts = []
     done_parts = []
     while not chains.isEmpty():
         step = chains.join(nxt, chains.cur == nxt.url, "left").drop("url")
-        if visited is not None:
-            step = step.join(visited.withColumn("seen", F.lit(True)),
-                             ["seed_id", "cur"], "left")
+        if visited_parts:
+            seen = _union_all(visited_parts).withColumn("seen", F.lit(True))
+            step = step.join(seen, ["seed_id", "cur"], "left")
         else:
             step = step.withColumn("seen", F.lit(None).cast("boolean"))
         step = _cut(step)
         stop_here = F.col("is_fetched").isNull() | F.col("seen").isNotNull()
         counts = ~stop_here
-        finished = step.where(stop_here | F.col("next_url").isNull()).select(
+        done_parts.append(step.where(stop_here | F.col("next_url").isNull()).select(
             "seed_id", "canton",
             (F.col("reached") + F.when(counts, 1).otherwise(0)).cast("int").alias("pages_reached"),
-            F.col("cur").alias("last_url"))
-        done_parts.append(_cut(finished))
-        moved = step.where(~stop_here & F.col("next_url").isNotNull())
-        now_visited = step.where(~stop_here).select("seed_id", "cur")
-        visited = _cut(now_visited if visited is None else visited.unionByName(now_visited))
-        chains = _cut(moved.select("seed_id", "canton", F.col("next_url").alias("cur"),
-                                   (F.col("reached") + 1).alias("reached")))
+            F.col("cur").alias("last_url")))
+        visited_parts.append(step.where(~stop_here).select("seed_id", "cur"))
+        chains = _cut(step.where(~stop_here & F.col("next_url").isNotNull())
+                      .select("seed_id", "canton", F.col("next_url").alias("cur"),
+                              (F.col("reached") + 1).alias("reached")))
     out = seeds.where(F.lit(False)).select(
         "seed_id", "canton", F.lit(0).alias("pages_reached"), F.col("url").alias("last_url"))
-    for p in done_parts:
-        out = out.unionByName(p)
-    return out.select("canton", "pages_reached", "last_url")
+    return _union_all([out] + done_parts).select("canton", "pages_reached", "last_url")
 
