@@ -277,17 +277,6 @@ WHERE {int_text('price_chf')} IS NULL OR url NOT IN (SELECT url FROM price_histo
 
 # -- backfill_price_checks ------------------------------------------------
 def backfill_price_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row daily price checks would append, day by day in date order.
-
-    On day D the candidates are the observations dated D whose URL is active
-    on D; days run in order, so the whole span is one ordered pass by
-    (date, seq) over the candidates of all days."""
-    listings = read_table(spark, folder, "listings")
-    obs = H.dedupe_by_seq(_obs(spark, folder))
-    active = H.last_seen_by_cut_url(listings)
-    cand = (obs.join(active, "url")
-            .where(F.col("last_seen") > F.date_sub(F.col("date"), 7))
-            .select("url", "date", "price_chf", "seq"))
-    valid = H.parse_prices(cand)
-    return H.log_price_changes(valid, _hist(spark, folder), date_first=True)
-
+    """Every row daily price checks would append, day by day in date order."""
+    return H.backfill_changes(_obs(spark, folder), read_table(spark, folder, "listings"),
+                              _hist(spark, folder))
