@@ -107,7 +107,7 @@ def select_nodes(xml_pages: DataFrame, paths: dict[str, str], *keep: str) -> Dat
 def _extract(pages: DataFrame, site: str, paths, rules, canton_from_page: bool,
              cut_query: bool) -> DataFrame:
     src = pages.where((F.col("site") == site) & (F.col("kind") == "detail"))
-    keep = ("page_id", "site", "url", "canton", "fetch_date")
+    keep = ("page_id", "site", "url", "canton", "fetch_date", "fetched_at")
     nodes = select_nodes(tidy_pages(src, *keep), paths, *keep)
     arrays = {k: F.col(f"_x_{k}") for k in paths}
     fields = {name: apply_rule(arrays, rule) for name, rule in rules.items()}
@@ -116,7 +116,8 @@ def _extract(pages: DataFrame, site: str, paths, rules, canton_from_page: bool,
     fields["date_scraped"] = F.col("fetch_date")
     fields["date_last_seen"] = F.col("fetch_date")
     fields["url"] = strip_query("url") if cut_query else F.col("url")
-    return nodes.select("page_id", "site", *[fields[f].alias(f) for f in RAW_FIELDS])
+    return nodes.select("page_id", "site", *[fields[f].alias(f) for f in RAW_FIELDS],
+                        "fetched_at")
 
 
 def extract_scout(pages: DataFrame) -> DataFrame:

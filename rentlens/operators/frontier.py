@@ -99,27 +99,54 @@ def expanded_pages(rp: DataFrame) -> DataFrame:
 
 def page_links(rp: DataFrame, drop_off_host: bool = True) -> DataFrame:
     """All links a result page yields: (page_id, page_url, url, site, kind,
-    canton). Adverts are 'detail' rows; next and further pages are 'results'."""
-    adverts = advert_links(rp).select(
-        "page_id", "page_url", "url", "site", F.lit("detail").alias("kind"),
-        F.when(F.col("site") == "gate", F.col("canton")).alias("canton"))
-    nxt = next_links(rp, same_host=drop_off_host).select(
-        "page_id", "page_url", "url", "site", F.lit("results").alias("kind"), "canton")
-    more = expanded_pages(rp).select("page_id", "page_url", "url", "site",
-                                     F.lit("results").alias("kind"),
-                                     F.lit(None).cast("string").alias("canton"))
-    if drop_off_host:
-        more = more.where(on_host("url", host("page_url")))
-    return adverts.unionByName(nxt).unionByName(more)
+    canton). Adverts are 'detail' rows; next and further pages are 'results'.
+
+    One projection builds each page's links as a single array of structs
+    and one explode emits them, so every page is read and tidied once."""
+    url = F.col("url")
+    page_host = host(url)
+    keep = (lambda arr: F.filter(arr, lambda u: on_host(u, page_host))) if drop_off_host \
+        else (lambda arr: arr)
+    hrefs = F.when(F.col("site") == "scout",
+                   F.transform("hrefs", lambda h: F.substring_index(h, "?", 1))
+                   ).otherwise(F.col("hrefs"))
+    adverts = _kept_links(hrefs, url)
+    nxt = keep(resolve_urls(url, F.when(F.col("next_href").isNotNull(),
+                                        F.array(F.col("next_href")))
+                            .otherwise(F.array().cast("array<string>"))))
+    n = int_or_null(F.col("last_text"))
+    more_n = F.when((F.col("site") == "scout") & F.col("url_template").isNotNull() & (n >= 2), n)
+    more = keep(F.coalesce(
+        F.transform(F.sequence(F.lit(2).cast("bigint"), more_n),
+                    lambda i: F.replace(F.col("url_template"), F.lit("{}"), i.cast("string"))),
+        F.array().cast("array<string>")))
+    advert_canton = F.when(F.col("site") == "gate", F.col("canton"))
+
+    def tag(arr, kind, canton):
+        return F.transform(arr, lambda u: F.struct(u.alias("url"), F.lit(kind).alias("kind"),
+                                                   canton.alias("canton")))
+
+    links = F.concat(tag(adverts, "detail", advert_canton),
+                     tag(nxt, "results", F.col("canton")),
+                     tag(more, "results", F.lit(None).cast("string")))
+    # explode_outer: the inner form adds a size filter that the optimizer
+    # would push below this projection and so build every array twice.
+    return (rp.select("page_id", F.col("url").alias("page_url"), "site",
+                      F.explode_outer(links).alias("l"))
+            .where(F.col("l").isNotNull() & F.col("l.url").isNotNull())
+            .select("page_id", "page_url", F.col("l.url").alias("url"), "site",
+                    F.col("l.kind").alias("kind"), F.col("l.canton").alias("canton")))
 
 
 def plan_frontier(pages: DataFrame, listings: DataFrame) -> DataFrame:
     """URLs to fetch next: one row per URL, context from the smallest page_id
     yielding it; stored adverts are left out."""
     links = page_links(result_pages(pages))
-    known = listings.select("url").distinct()
-    adverts = links.where(F.col("kind") == "detail").join(known, "url", "left_anti")
-    links = adverts.unionByName(links.where(F.col("kind") == "results"))
+    known = listings.select("url").distinct().withColumn("_stored", F.lit(True))
+    # A left join with a flag (not a union of two filtered branches) keeps
+    # the pages read and tidied once.
+    links = (links.join(known, "url", "left")
+             .where((F.col("kind") != "detail") | F.col("_stored").isNull()))
     first = F.min(F.struct("page_id", "site", "kind", "canton")).alias("f")
     return (links.groupBy("url").agg(first)
             .select("url", "f.site", "f.kind", "f.canton",

@@ -103,29 +103,35 @@ def page_labelled_values(spark: SparkSession, folder: str) -> DataFrame:
 def extracted_listings(pages: DataFrame) -> DataFrame:
     """Raw listing rows of both sites, keyed like extracted rows (item_id is
     the page_id, fetched_at the page's fetch time)."""
-    fetched = pages.select("page_id", "fetched_at")
     raw = X.extract_scout(pages).unionByName(X.extract_gate(pages))
-    return raw.join(fetched, "page_id").withColumnRenamed("page_id", "item_id")
+    return raw.withColumnRenamed("page_id", "item_id")
 
 
 def ingest_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Detail pages of both sites to new validated listings, in one job: the
-    listing rows, each with ``first_price`` rows implied by price_chf and
-    ``reject_reason`` null; rejected pages follow with their reason."""
+    """Detail pages of both sites to new validated listings and rejects, in
+    one pass over the pages.
+
+    Each extracted row is checked and cleaned once. Valid rows are grouped
+    by URL (earliest fetch wins, ties to the smallest page), rejected rows
+    stay one group per page; a flagged left join drops URLs already stored.
+    Rows with ``reject_reason`` null are the new listings (their first price
+    is ``price_chf`` on ``date_scraped``); the others are rejected pages with
+    their typed fields left null."""
     pages = _pages(spark, folder)
-    raw = extracted_listings(pages)
-    valid, rejects = L.split_valid(raw)
-    fresh = L.new_listings(valid, _listings(spark, folder))
-    listing_cols = list(L.LISTING_COLUMNS)
-    good = fresh.select(*listing_cols, F.lit(None).cast("string").alias("reject_reason"))
-    bad = rejects.select(
-        "url", "address", F.col("zip_code").alias("zip"), "city", "canton",
-        F.lit(None).cast("bigint").alias("price_chf"), "rooms",
-        F.lit(None).cast("bigint").alias("area_m2"), "floor",
-        F.lit(None).cast("bigint").alias("utilities_chf"),
-        F.lit(None).cast("date").alias("date_available"), "date_scraped", "date_last_seen",
-        "reject_reason")
-    return good.unionByName(bad)
+    checked = L.clean_fields(L.reject_reason(extracted_listings(pages)))
+    cols = [c for c in L.LISTING_COLUMNS if c != "url"]
+    checked = checked.withColumnRenamed("zip_code", "zip")
+    group = F.when(F.col("reject_reason").isNull(), F.lit(-1)).otherwise(F.col("item_id"))
+    first = F.min(F.struct("fetched_at", "item_id", "reject_reason", *cols)).alias("w")
+    rows = (checked.groupBy("url", group.alias("_g")).agg(first)
+            .select("url", *[F.col(f"w.{c}").alias(c) for c in cols],
+                    F.col("w.reject_reason").alias("reject_reason")))
+    known = _listings(spark, folder).select("url").distinct().withColumn("_stored", F.lit(True))
+    rows = (rows.join(known, "url", "left")
+            .where(F.col("reject_reason").isNotNull() | F.col("_stored").isNull()))
+    typed = ("price_chf", "area_m2", "utilities_chf", "date_available")
+    return rows.select("url", *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c)
+                                if c in typed else F.col(c) for c in cols], "reject_reason")
 
 
 # -- latest_page_per_url --------------------------------------------------
