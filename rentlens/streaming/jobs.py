@@ -186,36 +186,46 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState
     """Per URL: skip seqs already applied, reject URLs without history and
     invalid prices, append a price that differs from the latest stored or
     appended one (latest by (date, seq))."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = pdf["seq"].to_numpy().argsort(kind="stable")
+    seqs = pdf["seq"].to_numpy()[order].tolist()
+    days = pdf["day"].to_numpy()[order].tolist()
+    price_col = pdf["price_int"].to_numpy(dtype=float, na_value=float("nan"))[order]
     if state.exists:
         has_seed, day, seq, price, max_seq = state.get
     else:
-        first = pdf.iloc[0]
-        has_seed = not pd.isna(first["seed_seq"])
-        day = int(first["seed_day"]) if has_seed else None
-        seq = int(first["seed_seq"]) if has_seed else None
-        price = int(first["seed_price"]) if has_seed else None
+        seed_seq = pdf["seed_seq"].iloc[0]
+        has_seed = not pd.isna(seed_seq)
+        day = int(pdf["seed_day"].iloc[0]) if has_seed else None
+        seq = int(seed_seq) if has_seed else None
+        price = int(pdf["seed_price"].iloc[0]) if has_seed else None
         max_seq = None
-    out = []
-    for row in pdf.itertuples(index=False):
-        s = int(row.seq)
+    out_day, out_price, out_seq, out_kind = [], [], [], []
+    for i, s in enumerate(seqs):
         if max_seq is not None and s <= max_seq:
             continue
         max_seq = s
-        if not has_seed:
-            out.append((key[0], int(row.day), None, s, "no_history"))
+        p = price_col[i]
+        if not has_seed or p != p:
+            out_day.append(days[i])
+            out_price.append(None)
+            out_seq.append(s)
+            out_kind.append("no_history" if not has_seed else "bad_price")
             continue
-        if pd.isna(row.price_int):
-            out.append((key[0], int(row.day), None, s, "bad_price"))
-            continue
-        p = int(row.price_int)
+        p = int(p)
         if p != price:
-            out.append((key[0], int(row.day), p, s, "change"))
-            if (int(row.day), s) > (day, seq):
-                day, seq, price = int(row.day), s, p
+            out_day.append(days[i])
+            out_price.append(p)
+            out_seq.append(s)
+            out_kind.append("change")
+            if (days[i], s) > (day, seq):
+                day, seq, price = days[i], s, p
     state.update((has_seed, day, seq, price, max_seq))
-    if out:
-        yield pd.DataFrame(out, columns=["url", "day", "price_chf", "seq", "outcome"])
+    if out_seq:
+        yield pd.DataFrame({"url": key[0], "day": out_day,
+                            "price_chf": pd.array(out_price, dtype="Int64"),
+                            "seq": out_seq, "outcome": out_kind})
 
 
 def stream_price_changes(spark: SparkSession, source: DataFrame, prices: DataFrame,
