@@ -59,9 +59,24 @@ def price_changes(observations: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def with_previous_price(prices: DataFrame) -> DataFrame:
-    """Adds ``old_price``: the previous row's price of the same URL by (date, seq)."""
-    w = Window.partitionBy("url").orderBy("date", "seq")
-    return prices.withColumn("old_price", F.lag("price_chf").over(w))
+    """Adds ``old_price``: the previous row's price of the same URL by (date, seq).
+
+    Computed in two levels so that a URL with a huge history is not one
+    task: a lag inside each (url, date) group, and for each group's first
+    row the last price of the URL's previous day, taken from a per-day
+    summary (an aggregate combined map-side). The summary holds at most one
+    row per URL and calendar day, so its per-URL window is bounded by the
+    length of the calendar, not by the data."""
+    in_day = Window.partitionBy("url", "date").orderBy("seq")
+    rows = prices.withColumn("_prev_in_day", F.lag("price_chf").over(in_day))
+    days = (prices.groupBy("url", "date")
+            .agg(F.max_by("price_chf", "seq").alias("_last"))
+            .withColumn("_prev_day_last",
+                        F.lag("_last").over(Window.partitionBy("url").orderBy("date")))
+            .select("url", "date", "_prev_day_last"))
+    return (rows.join(days, ["url", "date"])
+            .withColumn("old_price", F.coalesce("_prev_in_day", "_prev_day_last"))
+            .drop("_prev_in_day", "_prev_day_last"))
 
 
 def compact_history(prices: DataFrame) -> DataFrame:

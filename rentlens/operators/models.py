@@ -96,7 +96,7 @@ def campaign_scores(raw: DataFrame, holdout_mod: int = 5) -> DataFrame:
         StandardScaler(inputCol="num", outputCol="num_s", withMean=True, withStd=True),
         VectorAssembler(inputCols=["num_s"] + [f"{c}_oh" for c in cats], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                           maxIter=100)])
+                           maxIter=50)])
     model = pipe.fit(rows.where(~held))
     return (model.transform(rows.where(held))
             .select("client_id", vector_to_array("probability")[1].alias("p_yes")))
