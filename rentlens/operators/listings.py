@@ -167,3 +167,18 @@ def new_per_day(listings: DataFrame) -> DataFrame:
     first = listings.groupBy("url").agg(F.min("date_scraped").alias("date"))
     return (first.groupBy("date", host("url").alias("host"))
             .agg(F.count(F.lit(1)).alias("adverts")))
+
+
+def new_listing_rent_index(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Asking rents of adverts first stored each month, per canton: the number
+    of new adverts, their approximate median first price (rank error at most
+    n / accuracy) and mean. Each URL counts once, in the month of its first
+    date_scraped, with the price of that first row; zero prices are left out."""
+    first = (listings.groupBy("url")
+             .agg(F.min(F.struct("date_scraped", "price_chf", "canton")).alias("f"))
+             .select("url", "f.date_scraped", "f.price_chf", "f.canton")
+             .where(F.col("price_chf") > 0))
+    return (first.groupBy("canton", F.trunc("date_scraped", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("adverts"),
+                 F.percentile_approx("price_chf", 0.5, accuracy).alias("median_rent"),
+                 F.avg("price_chf").alias("avg_rent")))

@@ -230,6 +230,12 @@ FROM ch JOIN c USING (url) GROUP BY ALL
 """
 
 
+# -- new_listing_rent_index ---------------------------------------------
+def new_listing_rent_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly asking-rent index of newly stored adverts per canton."""
+    return L.new_listing_rent_index(_listings(spark, folder))
+
+
 # -- rent_estimate_model --------------------------------------------------
 def rent_estimate_model(spark: SparkSession, folder: str, split_date: str = "2024-04-15"
                         ) -> DataFrame:

@@ -93,3 +93,25 @@ def test_campaign_csv_round_trip(spark, data_root, scale):
     from rentlens.operators import campaign as C
     n = C.accepted(raw).count()
     assert out == {"client": (n, True), "campaign": (n, True), "economics": (n, True)}
+
+
+def test_new_listing_rent_index(spark, odd):
+    got = {(r.canton, r.month): r for r in listings.new_listing_rent_index(spark, odd).collect()}
+    stored = read_table(spark, odd, "listings").collect()
+    first = {}
+    for r in stored:
+        key = (r.date_scraped, r.price_chf, r.canton)
+        if r.url not in first or key < first[r.url]:
+            first[r.url] = key
+    groups = {}
+    for d, p, c in first.values():
+        if p > 0:
+            groups.setdefault((c, d.replace(day=1)), []).append(p)
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[k].adverts == n
+        assert abs(got[k].avg_rent - sum(values) / n) < 1e-6
+        ranks = [i + 1 for i, v in enumerate(values) if v == got[k].median_rent]
+        assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1

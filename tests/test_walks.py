@@ -94,3 +94,43 @@ def test_pagination_matches_python_walk(spark, sf01):
     got = {r.canton: (r.pages_reached, r.last_url)
            for r in U.pagination_depth(seeds, pages).collect()}
     assert got == expected
+
+
+def _tree(xml):
+    return ET.fromstring(xml, parser=ET.XMLParser(target=ET.TreeBuilder(insert_comments=True)))
+
+
+def _direct_texts(el):
+    """Text-node children of ``el`` in document order (comments split them)."""
+    out = [el.text] if el.text else []
+    for child in el:
+        if child.tail:
+            out.append(child.tail)
+    return out
+
+
+def test_page_prices_match_python(spark, sf01):
+    from rentlens.functions.text import CURRENCY
+    from rentlens.operators import extract as X
+    pages = read_table(spark, sf01, "crawl_pages")
+    rows = pages.where("kind = 'price' and status = 200").select("page_id", "html").collect()
+    expected = {}
+    for r in rows:
+        root = _tree(tidy(r.html))
+        first = next(root.iter("article"), None)
+        value = None
+        if first is not None:
+            h2s, seen = [], set()
+            for div in first.iter("div"):
+                for h2 in div.iter("h2"):
+                    if id(h2) not in seen:
+                        seen.add(id(h2))
+                        h2s.append(h2)
+            order = {id(e): i for i, e in enumerate(first.iter())}
+            h2s.sort(key=lambda e: order[id(e)])
+            texts = [t for h in h2s for t in _direct_texts(h)]
+            if texts:
+                value = texts[0].strip(CURRENCY) or None
+        expected[r.page_id] = value
+    got = {r.page_id: r.price_chf for r in X.extract_prices(pages).collect()}
+    assert got == expected
