@@ -117,6 +117,10 @@ SELECT client_id, job, education, credit_default, mortgage, previous_outcome, ca
 """
 
 
+ACCEPTED_CAMPAIGN_SQL = (f"SELECT {RECODED_SELECT_SQL} FROM ({RAW_WITH_RECODED_SQL}) "
+                         f"WHERE ({REASON_CASE_SQL}) IS NULL")
+
+
 # -- campaign_client_duplicates -------------------------------------------
 def campaign_client_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return C.client_duplicates(_raw(spark, folder))

@@ -206,6 +206,13 @@ def distinct_urls_per_day(spark: SparkSession, folder: str, rsd: float = 0.01) -
                  F.approx_count_distinct("url", rsd).alias("approx_urls")))
 
 
+DAILY_OBSERVATION_COUNTS_SQL = f"""
+SELECT date, count(*) AS observations,
+  count(*) FILTER (WHERE {int_text('price_chf')} IS NOT NULL) AS valid
+FROM (SELECT DISTINCT seq, date, price_chf FROM price_observations) GROUP BY date
+"""
+
+
 # -- observation_lag ------------------------------------------------------
 def observation_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per page date: observations, late arrivals and the largest lag in days."""

@@ -24,6 +24,7 @@ from rentlens.operators import campaign as C
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
 from rentlens.operators import listings as L
+from rentlens.session import checkpoint_root
 from rentlens.sources import store as S
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -234,9 +235,12 @@ def stream_price_changes(spark: SparkSession, source: DataFrame, prices: DataFra
     URL seeds the state through a stream-static join; state never expires."""
     _use_rocksdb(spark)
     epoch = F.lit("1970-01-01").cast("date")
+    # Materialised once at start (a reliable checkpoint), so each micro-batch
+    # joins one row per URL instead of re-aggregating the whole price log.
+    checkpoint_root(spark)
     seeds = H.latest_price(prices).select(
         "url", F.datediff("date", epoch).alias("seed_day"), F.col("seq").alias("seed_seq"),
-        F.col("price_chf").alias("seed_price"))
+        F.col("price_chf").alias("seed_price")).checkpoint(eager=True)
     rows = (source.select("url", "seq", F.datediff("date", epoch).alias("day"),
                           int_or_null("price_chf").alias("price_int"))
             .join(seeds, "url", "left"))

@@ -58,6 +58,9 @@ PAIRS = {
     "stream_dedupe_observations": (streams.stream_dedupe_observations,
                                    prices.DEDUPE_OBSERVATIONS_SQL),
     "stream_listings": (streams.stream_listings, listings.INGEST_LISTINGS_SQL),
+    "stream_daily_observation_counts": (streams.stream_daily_observation_counts,
+                                        prices.DAILY_OBSERVATION_COUNTS_SQL),
+    "stream_campaign_clean": (streams.stream_campaign_clean, campaign.ACCEPTED_CAMPAIGN_SQL),
 }
 
 
