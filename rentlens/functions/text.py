@@ -92,6 +92,12 @@ def present(s: Column | str) -> Column:
     return F.coalesce(_c(s) != "", F.lit(False))
 
 
+def sentinel_to_null(s: Column | str, value: str) -> Column:
+    """The value, or null when it equals ``value`` exactly (e.g. 'unknown')."""
+    c = _c(s)
+    return F.when(c != F.lit(value), c)
+
+
 def blank_to_null(s: Column | str) -> Column:
     """'' becomes null; other text stays."""
     return F.nullif(_c(s), F.lit(""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.text import make_date_or_null, month_number, to_boolean
+from rentlens.functions.text import make_date_or_null, month_number, sentinel_to_null, to_boolean
 
 # Flag recodings: (column, values meaning true, values meaning false).
 FLAGS = (
@@ -46,7 +46,7 @@ def recode_columns(year: int = 2022) -> dict[str, Column]:
     education = replace_literal("education", ".", "_")
     cols = {
         "job": replace_literal("job", ".", "_"),
-        "education": F.when(education != "unknown", education),
+        "education": sentinel_to_null(education, "unknown"),
         "last_contact_date": make_date_or_null(F.lit(year), month_number("month"), F.col("day")),
     }
     for name, yes, no in FLAGS:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.html import xpath_text, xpath_values
 from rentlens.functions.text import int_or_null
-from rentlens.functions.urls import host, on_host, resolve_urls
+from rentlens.functions.urls import host, on_domains, on_host, resolve_urls
 from rentlens.operators.extract import tidy_pages
 from rentlens.session import checkpoint_root
 
@@ -142,7 +142,7 @@ def plan_frontier(pages: DataFrame, listings: DataFrame) -> DataFrame:
     """URLs to fetch next: one row per URL, context from the smallest page_id
     yielding it; stored adverts are left out."""
     links = page_links(result_pages(pages))
-    known = listings.select("url").distinct().withColumn("_stored", F.lit(True))
+    known = known_urls(listings).withColumn("_stored", F.lit(True))
     # A left join with a flag (not a union of two filtered branches) keeps
     # the pages read and tidied once.
     links = (links.join(known, "url", "left")
@@ -170,6 +170,16 @@ def touch_last_seen(listings: DataFrame, seen: DataFrame) -> DataFrame:
     return listings.join(latest, "url", "left").select(*cols)
 
 
+def known_urls(listings: DataFrame) -> DataFrame:
+    """Snapshot of the stored advert URLs at the start of a run."""
+    return listings.select("url").distinct()
+
+
+def filter_domains(df: DataFrame, domains: list[str], col: str = "url") -> DataFrame:
+    """Rows whose ``col`` URL is on one of ``domains`` or a subdomain of one."""
+    return df.where(on_domains(col, domains))
+
+
 def seed_requests(seeds: DataFrame) -> DataFrame:
     """The first result page of every canton on both sites, as requests."""
     return seeds.select(

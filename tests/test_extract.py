@@ -156,3 +156,12 @@ def test_all_sample_pages_tidy_to_xml(spark, sf01):
             .select("html").collect()]
     for h in html:
         ET.fromstring(tidy(h))
+
+
+def test_domain_filter_and_known_urls(spark):
+    df = spark.createDataFrame([("https://www.example.com/a",), ("https://example.com/b",),
+                                ("https://badexample.com/c",), ("not a url",), (None,)],
+                               "url string")
+    kept = [r.url for r in U.filter_domains(df, ["Example.com"]).collect()]
+    assert sorted(kept) == ["https://example.com/b", "https://www.example.com/a"]
+    assert U.known_urls(df.union(df)).count() == 5
