@@ -153,7 +153,8 @@ def _log_changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def log_price_changes(candidates: DataFrame, prices: DataFrame,
-                      date_first: bool = False) -> DataFrame:
+                      date_first: bool = False, chunk_rows: int | None = None,
+                      probe_rows: int | None = None) -> DataFrame:
     """The rows successive price checks would append to the change-only log.
 
     ``candidates`` are valid observations ``(url, date, price_chf, seq)``,
@@ -166,18 +167,30 @@ def log_price_changes(candidates: DataFrame, prices: DataFrame,
     latest stored price (an equi-join), rows are hash-partitioned on the URL
     with a fixed partition count (an explicit exchange that neither the
     optimizer nor AQE may split or merge), sorted externally, and walked in
-    one pass per partition over Arrow batches."""
+    one pass per partition over Arrow batches.
+
+    In seq order, URLs with more than ``chunk_rows`` candidates (default
+    from :func:`rentlens.operators.price_log.default_chunk_rows`) are split
+    into chunks walked in parallel and repaired exactly at the chunk
+    boundaries (see :mod:`rentlens.operators.price_log`)."""
     spark = candidates.sparkSession
     seeds = latest_price(prices).select(
         "url", F.col("date").alias("seed_date"), F.col("seq").alias("seed_seq"),
         F.col("price_chf").alias("seed_price"))
     order = ["url", "date", "seq"] if date_first else ["url", "seq"]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (candidates.select("url", "date", "price_chf", "seq")
-            .join(seeds, "url")
-            .repartition(n, F.xxhash64("url"))
-            .sortWithinPartitions(*order)
-            .mapInPandas(_log_changes, PRICE_LOG_SCHEMA))
+
+    def clustered(with_seeds: DataFrame) -> DataFrame:
+        return (with_seeds.repartition(n, F.xxhash64("url"))
+                .sortWithinPartitions(*order)
+                .mapInPandas(_log_changes, PRICE_LOG_SCHEMA))
+
+    if not date_first:
+        from rentlens.operators import price_log
+        return price_log.log_price_changes_split(
+            candidates, seeds, chunk_rows or price_log.default_chunk_rows(spark),
+            probe_rows or price_log.DEFAULT_PROBE_ROWS, unsplit=clustered)
+    return clustered(candidates.select("url", "date", "price_chf", "seq").join(seeds, "url"))
 
 
 def active_urls(listings: DataFrame, as_of: str | Column, days: int = 7) -> DataFrame:

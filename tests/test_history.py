@@ -130,3 +130,38 @@ def test_compact_history_keeps_first_and_changes(spark):
     ev = H.change_events(h).orderBy("seq").collect()
     assert [(r.old_price, r.new_price) for r in ev] == [(100, 200), (200, 100)]
     assert ev[1].change_pct == -50.0
+
+
+def _random_log(rnd, n_urls, n_obs, hot_share, late_share):
+    """Made-up history and observations: a few URLs, one of them hot, some
+    rows late by a few days, repeated prices and constant-price stretches."""
+    urls = [f"u{i}" for i in range(n_urls)]
+    history, seq = [], 0
+    for u in urls[:-1]:
+        for _ in range(rnd.randint(1, 2)):
+            seq += 1
+            history.append((u, D(2024, 1, rnd.randint(1, 20)), rnd.choice([1000, 1100]), seq))
+    obs = []
+    for k in range(n_obs):
+        seq += 1
+        url = "u0" if rnd.random() < hot_share else rnd.choice(urls)
+        day = D(2024, 2, 1) + dt.timedelta(days=k // 25)
+        if rnd.random() < late_share:
+            day -= dt.timedelta(days=rnd.randint(1, 5))
+        stretch = (k // 40) % 3 == 0            # constant-price stretches
+        price = 1000 if stretch else rnd.choice([1000, 1100, 1200])
+        obs.append((url, day, price, seq))
+    return history, obs
+
+
+def test_split_hot_urls_equal_sequential_walk(spark):
+    rnd = random.Random(11)
+    for trial in range(4):
+        history, obs = _random_log(rnd, 6, 600, 0.5, 0.15 if trial % 2 else 0.02)
+        h, o = _frames(spark, history, obs)
+        expected = _brute_force(history, obs)
+        for chunk_rows, probe_rows in ((25, 3), (60, 64), (7, 1)):
+            got = sorted(tuple(r) for r in
+                         H.log_price_changes(o, h, chunk_rows=chunk_rows,
+                                             probe_rows=probe_rows).collect())
+            assert got == expected, (trial, chunk_rows, probe_rows)
