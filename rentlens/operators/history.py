@@ -190,7 +190,28 @@ def log_price_changes(candidates: DataFrame, prices: DataFrame,
         return price_log.log_price_changes_split(
             candidates, seeds, chunk_rows or price_log.default_chunk_rows(spark),
             probe_rows or price_log.DEFAULT_PROBE_ROWS, unsplit=clustered)
-    return clustered(candidates.select("url", "date", "price_chf", "seq").join(seeds, "url"))
+    return _log_changes_in_key_order(
+        candidates.select("url", "date", "price_chf", "seq").join(seeds, "url"))
+
+
+def _log_changes_in_key_order(rows: DataFrame) -> DataFrame:
+    """The sequential rule when candidates are taken in (date, seq) order.
+
+    Every candidate keyed after the stored latest price (the seed) is then
+    greater than all before it, so it becomes the latest whenever it is
+    appended, and the latest price after it is its own price. The rule
+    reduces to a lag: a candidate keyed before the seed is compared with the
+    seed's price; a later one with the previous later candidate (the seed's
+    price for the first). The lag runs in two levels (see
+    :func:`with_previous_price`), so no URL is one task and no Python runs."""
+    after = F.struct("date", "seq") > F.struct(F.col("seed_date"), F.col("seed_seq"))
+    rows = rows.withColumn("_after", after)
+    early = (rows.where(~F.col("_after"))
+             .where(F.col("price_chf") != F.col("seed_price")))
+    late = with_previous_price(rows.where(F.col("_after")))
+    late = late.where(F.col("price_chf") != F.coalesce("old_price", "seed_price"))
+    return (early.select("url", "date", "price_chf", "seq")
+            .unionByName(late.select("url", "date", "price_chf", "seq")))
 
 
 def active_urls(listings: DataFrame, as_of: str | Column, days: int = 7) -> DataFrame:

@@ -45,7 +45,7 @@ def test_python_only_in_page_and_price_steps(spark, sf01):
     # Without hot URLs the price log is one clustered walk; with them the
     # chunks are walked eagerly into a checkpoint that the plan reads.
     assert "MapInPandas" in _plan(prices.replay_price_history(spark, sf01))
-    assert "MapInPandas" in _plan(prices.backfill_price_checks(spark, sf01))
+    assert not PYTHON_NODE.search(_plan(prices.backfill_price_checks(spark, sf01)))
     spark.conf.set("spark.rentlens.priceLog.chunkRows", "200")
     try:
         assert "ExistingRDD" in _plan(prices.replay_price_history(spark, sf01))
