@@ -165,3 +165,21 @@ def test_split_hot_urls_equal_sequential_walk(spark):
                          H.log_price_changes(o, h, chunk_rows=chunk_rows,
                                              probe_rows=probe_rows).collect())
             assert got == expected, (trial, chunk_rows, probe_rows)
+
+
+def test_split_on_sample_tables_equals_sequential_walk(spark, sf01):
+    import duckdb
+    from rentlens.plans.sql import int_text
+    con = duckdb.connect()
+    hist = con.execute(f"SELECT url, date, price_chf, seq FROM '{sf01}/price_history.parquet'"
+                       ).fetchall()
+    obs = con.execute(f"SELECT url, date, {int_text('price_chf')}, seq FROM "
+                      f"(SELECT DISTINCT seq, url, date, price_chf "
+                      f"FROM '{sf01}/price_observations.parquet')").fetchall()
+    expected = _brute_force(hist, obs)
+    h = spark.read.parquet(f"{sf01}/price_history.parquet")
+    o = H.parse_prices(H.dedupe_by_seq(spark.read.parquet(f"{sf01}/price_observations.parquet")))
+    o = o.select("url", "date", "price_chf", "seq")
+    for chunk_rows in (200, 50):
+        got = sorted(tuple(r) for r in H.log_price_changes(o, h, chunk_rows=chunk_rows).collect())
+        assert got == expected
