@@ -40,6 +40,7 @@ OUT_SCHEMA = ("kind string, url string, chunk bigint, i bigint, date date, seq b
               "last_change bigint")
 _COLS = [c.split()[0] for c in OUT_SCHEMA.split(", ")]
 DEFAULT_PROBE_ROWS = 64
+DEFAULT_MAX_CHUNKS = 8192
 
 
 def _walker(probe_rows: int):
@@ -136,7 +137,7 @@ def _replay(probes: list, summary, true_in: tuple, probe_rows: int):
 
 def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows: int,
                             probe_rows: int = DEFAULT_PROBE_ROWS,
-                            unsplit=None) -> DataFrame:
+                            unsplit=None, max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
     """The appended rows for seq-ordered ``candidates`` (url, date, price_chf,
     seq), with ``seeds`` (url, seed_date, seed_seq, seed_price) the latest
     stored price per URL. URLs with more than ``chunk_rows`` candidates are
@@ -154,8 +155,12 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
            .where(F.col("n") > chunk_rows)).collect()
     if not hot and unsplit is not None:
         return unsplit(cand)
+    # Cap the number of chunks, so the probes the driver replays stay bounded
+    # (at most max_chunks * (probe_rows + 1) rows): a larger share of data
+    # makes chunks longer, not more numerous.
+    size = max(chunk_rows, -(-sum(r["n"] for r in hot) // max_chunks))
     stats = spark.createDataFrame(
-        [(r["url"], r["lo"], max(1, -(-(r["hi"] - r["lo"] + 1) // -(-r["n"] // chunk_rows))))
+        [(r["url"], r["lo"], max(1, -(-(r["hi"] - r["lo"] + 1) // -(-r["n"] // size))))
          for r in hot], "url string, lo bigint, width bigint")
     rows = (cand.join(F.broadcast(stats), "url", "left")
             .withColumn("hot", F.col("width").isNotNull())
@@ -197,8 +202,11 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
         else:
             by_run[(r["url"], r["chunk"])]["S"] = r.asDict()
     fixes, redo = [], []
-    for url in sorted({u for u, _ in by_run}):
-        chunks = sorted(c for u, c in by_run if u == url)
+    chunks_of = {}
+    for u, c in by_run:
+        chunks_of.setdefault(u, []).append(c)
+    for url in sorted(chunks_of):
+        chunks = sorted(chunks_of[url])
         s0 = by_run[(url, chunks[0])]["S"]
         true_state = (s0["s_date"], s0["s_seq"], s0["s_price"])
         for c in chunks[1:]:

@@ -183,3 +183,15 @@ def test_split_on_sample_tables_equals_sequential_walk(spark, sf01):
     for chunk_rows in (200, 50):
         got = sorted(tuple(r) for r in H.log_price_changes(o, h, chunk_rows=chunk_rows).collect())
         assert got == expected
+
+
+def test_split_with_capped_chunk_count(spark):
+    from rentlens.operators import price_log
+    rnd = random.Random(5)
+    history, obs = _random_log(rnd, 5, 500, 0.6, 0.1)
+    h, o = _frames(spark, history, obs)
+    seeds = H.latest_price(h).select(
+        "url", F.col("date").alias("seed_date"), F.col("seq").alias("seed_seq"),
+        F.col("price_chf").alias("seed_price"))
+    got = price_log.log_price_changes_split(o, seeds, chunk_rows=5, probe_rows=4, max_chunks=3)
+    assert sorted(tuple(r) for r in got.collect()) == _brute_force(history, obs)
