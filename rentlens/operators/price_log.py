@@ -147,12 +147,17 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand = candidates.select("url", "date", "price_chf", "seq").join(seeds, "url")
-    # One row per URL above chunk_rows candidates: at most (candidates /
-    # chunk_rows) rows, a proven bound for collecting and broadcasting.
-    hot = (cand.groupBy("url")
-           .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"),
-                F.max("seq").alias("hi"))
-           .where(F.col("n") > chunk_rows)).collect()
+    # A URL is split when it has more than chunk_rows candidates and more than
+    # 1/max_chunks of all of them; so at most max_chunks rows come back, a
+    # proven bound for collecting and broadcasting. Evenly spread URLs are
+    # never split: hashing already balances them.
+    counts = (cand.groupBy("url")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"),
+                   F.max("seq").alias("hi")))
+    total = counts.agg(F.sum("n").alias("total"))
+    hot = (counts.crossJoin(F.broadcast(total))
+           .where((F.col("n") > chunk_rows) & (F.col("n") * max_chunks > F.col("total")))
+           .select("url", "n", "lo", "hi")).collect()
     if not hot and unsplit is not None:
         return unsplit(cand)
     # Cap the number of chunks, so the probes the driver replays stay bounded
