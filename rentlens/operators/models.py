@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.session import checkpoint_root
+
 
 def _one_row_per(df: DataFrame, key: str) -> DataFrame:
     """One deterministic row per key: the smallest row by all columns."""
@@ -46,6 +48,8 @@ def rent_estimates(listings: DataFrame, split_date: str = "2024-04-15") -> DataF
             .withColumn("log_area", F.log(F.greatest(F.col("area_m2"), F.lit(1)).cast("double")))
             .withColumn("label", F.log(F.col("price_chf").cast("double")))
             .withColumn("canton_key", F.coalesce("canton", F.lit("(none)"))))
+    checkpoint_root(listings.sparkSession)
+    rows = rows.checkpoint(eager=True)
     split = F.lit(split_date).cast("date")
     train = rows.where(F.col("date_scraped") < split)
     score = rows.where(~(F.col("date_scraped") < split) | F.col("date_scraped").isNull())
@@ -90,6 +94,10 @@ def campaign_scores(raw: DataFrame, holdout_mod: int = 5) -> DataFrame:
     for c in CAMPAIGN_CATEGORICAL:
         rows = rows.withColumn(f"{c}_k", F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("(none)")))
     cats = [f"{c}_k" for c in CAMPAIGN_CATEGORICAL]
+    # Every pipeline stage reads the prepared rows; materialise them once
+    # (a reliable checkpoint) instead of re-aggregating the export per stage.
+    checkpoint_root(raw.sparkSession)
+    rows = rows.checkpoint(eager=True)
     held = (F.col("client_id") % holdout_mod) == 0
     pipe = Pipeline(stages=_categorical(cats) + [
         VectorAssembler(inputCols=num_cols, outputCol="num"),
