@@ -147,6 +147,10 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand = candidates.select("url", "date", "price_chf", "seq").join(seeds, "url")
+    if unsplit is not None and _estimated_rows(cand) <= chunk_rows:
+        # Too small for any URL to pass chunk_rows: skip the counting pass.
+        # Both paths give the same rows; this only picks the cheaper plan.
+        return unsplit(cand)
     # A URL is split when it has more than chunk_rows candidates and more than
     # 1/max_chunks of all of them; so at most max_chunks rows come back, a
     # proven bound for collecting and broadcasting. Evenly spread URLs are
@@ -247,6 +251,17 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
     return result.select("url", "date", "price_chf", "seq")
 
 
+def _estimated_rows(df: DataFrame, min_row_bytes: int = 8) -> int:
+    """Rows ``df`` may hold, from the optimizer's estimate: its row count
+    when known, else its size over a deliberately small row size (the size
+    estimate of compressed files runs low)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    rows = stats.rowCount()
+    if rows is not None and rows.isDefined():
+        return int(str(rows.get()))
+    return int(str(stats.sizeInBytes())) // min_row_bytes
+
+
 def default_chunk_rows(spark) -> int:
     """Candidates per URL above which a URL is split: the session setting
     ``spark.rentlens.priceLog.chunkRows``, else one million."""
