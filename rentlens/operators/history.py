@@ -58,8 +58,9 @@ def price_changes(observations: DataFrame, prices: DataFrame) -> DataFrame:
             .select("seq", "url", "date", "price_chf", "previous_price"))
 
 
-def with_previous_price(prices: DataFrame) -> DataFrame:
-    """Adds ``old_price``: the previous row's price of the same URL by (date, seq).
+def with_previous_price(prices: DataFrame, value: str = "price_chf",
+                        out: str = "old_price") -> DataFrame:
+    """Adds ``out``: the previous row's ``value`` of the same URL by (date, seq).
 
     Computed in two levels so that a URL with a huge history is not one
     task: a lag inside each (url, date) group, and for each group's first
@@ -68,14 +69,14 @@ def with_previous_price(prices: DataFrame) -> DataFrame:
     row per URL and calendar day, so its per-URL window is bounded by the
     length of the calendar, not by the data."""
     in_day = Window.partitionBy("url", "date").orderBy("seq")
-    rows = prices.withColumn("_prev_in_day", F.lag("price_chf").over(in_day))
+    rows = prices.withColumn("_prev_in_day", F.lag(value).over(in_day))
     days = (prices.groupBy("url", "date")
-            .agg(F.max_by("price_chf", "seq").alias("_last"))
+            .agg(F.max_by(value, "seq").alias("_last"))
             .withColumn("_prev_day_last",
                         F.lag("_last").over(Window.partitionBy("url").orderBy("date")))
             .select("url", "date", "_prev_day_last"))
     return (rows.join(days, ["url", "date"])
-            .withColumn("old_price", F.coalesce("_prev_in_day", "_prev_day_last"))
+            .withColumn(out, F.coalesce("_prev_in_day", "_prev_day_last"))
             .drop("_prev_in_day", "_prev_day_last"))
 
 
@@ -205,13 +206,17 @@ def _log_changes_in_key_order(rows: DataFrame) -> DataFrame:
     price for the first). The lag runs in two levels (see
     :func:`with_previous_price`), so no URL is one task and no Python runs."""
     after = F.struct("date", "seq") > F.struct(F.col("seed_date"), F.col("seed_seq"))
-    rows = rows.withColumn("_after", after)
-    early = (rows.where(~F.col("_after"))
-             .where(F.col("price_chf") != F.col("seed_price")))
-    late = with_previous_price(rows.where(F.col("_after")))
-    late = late.where(F.col("price_chf") != F.coalesce("old_price", "seed_price"))
-    return (early.select("url", "date", "price_chf", "seq")
-            .unionByName(late.select("url", "date", "price_chf", "seq")))
+    # Candidates keyed before the seed all come first and stand for the
+    # seed's price in the lag, so the first later candidate sees it as its
+    # predecessor; one pass, no branches.
+    rows = (rows.withColumn("_after", after)
+            .withColumn("_v", F.when(F.col("_after"), F.col("price_chf"))
+                        .otherwise(F.col("seed_price"))))
+    lagged = with_previous_price(rows, value="_v", out="_prev")
+    compare = F.when(F.col("_after"), F.coalesce("_prev", "seed_price")) \
+        .otherwise(F.col("seed_price"))
+    return (lagged.where(F.col("price_chf") != compare)
+            .select("url", "date", "price_chf", "seq"))
 
 
 def active_urls(listings: DataFrame, as_of: str | Column, days: int = 7) -> DataFrame:
