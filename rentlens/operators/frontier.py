@@ -262,9 +262,10 @@ def pagination_depth(seeds: DataFrame, pages: DataFrame) -> DataFrame:
             (F.col("reached") + F.when(counts, 1).otherwise(0)).cast("int").alias("pages_reached"),
             F.col("cur").alias("last_url")))
         visited_parts.append(step.where(~stop_here).select("seed_id", "cur"))
-        chains = _cut(step.where(~stop_here & F.col("next_url").isNotNull())
-                      .select("seed_id", "canton", F.col("next_url").alias("cur"),
-                              (F.col("reached") + 1).alias("reached")))
+        # A filter over the checkpointed step: its lineage is already short.
+        chains = (step.where(~stop_here & F.col("next_url").isNotNull())
+                  .select("seed_id", "canton", F.col("next_url").alias("cur"),
+                          (F.col("reached") + 1).alias("reached")))
     out = seeds.where(F.lit(False)).select(
         "seed_id", "canton", F.lit(0).alias("pages_reached"), F.col("url").alias("last_url"))
     return _union_all([out] + done_parts).select("canton", "pages_reached", "last_url")
