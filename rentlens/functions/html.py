@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rentlens.session import ensure_on_workers
+
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
 SKIP_BODY = frozenset(("script", "style"))
 # Start tags that end an open <p> (HTML's implied end of a paragraph).
@@ -174,6 +176,7 @@ def with_xml(df: DataFrame, html_col: str = "html", out_col: str = "xml") -> Dat
 
     Runs as one ``mapInPandas`` pass over Arrow batches, a plan boundary
     that filters are not pushed through, so each page is tidied once."""
+    ensure_on_workers(df.sparkSession)
     df = spread(df)
     keep = [f for f in df.schema.fields if f.name != html_col]
     schema = StructType(keep + [StructField(out_col, StringType(), True)])

@@ -21,6 +21,7 @@ from rentlens.functions.text import (AREA, CURRENCY, ROOMS, SEPARATORS, decimal_
                                      drop_thousands_mark, non_empty, pick_element, pick_token,
                                      strip_chars)
 from rentlens.functions.urls import strip_query
+from rentlens.session import ensure_on_workers
 
 RAW_FIELDS = ("address", "zip_code", "city", "canton", "rooms", "area_m2", "price_chf",
               "date_scraped", "date_available", "date_last_seen", "floor", "utilities_chf",
@@ -202,6 +203,7 @@ def _labelled_udf(html: pd.Series) -> pd.Series:
 
 def labelled_values(pages: DataFrame) -> DataFrame:
     """Label/value rows of detail and price pages, ``pos`` in page order."""
+    ensure_on_workers(pages.sparkSession)
     src = spread(pages.where((F.col("status") == 200) & F.col("kind").isin("detail", "price"))
                  .select("page_id", "html"))
     # posexplode_outer: the inner form adds a size filter that the optimizer

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.text import int_or_null
 from rentlens.functions.urls import strip_query
+from rentlens.session import ensure_on_workers
 
 PRICE_LOG_SCHEMA = "url string, date date, price_chf bigint, seq bigint"
 
@@ -175,6 +176,7 @@ def log_price_changes(candidates: DataFrame, prices: DataFrame,
     into chunks walked in parallel and repaired exactly at the chunk
     boundaries (see :mod:`rentlens.operators.price_log`)."""
     spark = candidates.sparkSession
+    ensure_on_workers(spark)
     seeds = latest_price(prices).select(
         "url", F.col("date").alias("seed_date"), F.col("seq").alias("seed_seq"),
         F.col("price_chf").alias("seed_price"))

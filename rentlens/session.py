@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,31 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_on_workers(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Steps that run Python on executors (page tidying, link resolution, the
+    price-log walk, streaming state) are sent to workers by reference to
+    their module. The package is zipped once per SparkContext and added
+    with ``addPyFile``, as ``--py-files`` would do; the driver serves the
+    archive to every executor."""
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="rentlens-pyfiles-"), "rentlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

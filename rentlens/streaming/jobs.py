@@ -24,7 +24,7 @@ from rentlens.operators import campaign as C
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
 from rentlens.operators import listings as L
-from rentlens.session import checkpoint_root
+from rentlens.session import checkpoint_root, ensure_on_workers
 from rentlens.sources import store as S
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,6 +54,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _run(writer, checkpoint: str) -> None:
+    ensure_on_workers(SparkSession.getActiveSession())
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 

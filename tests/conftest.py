@@ -6,13 +6,14 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from rentlens.session import build_session
+from rentlens.session import build_session, ensure_on_workers
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="rentlens-tests", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
+    ensure_on_workers(s)
     if not s.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="rentlens-test-")
         s.conf.set("spark.checkpoint.dir", root)
