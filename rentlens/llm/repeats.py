@@ -26,7 +26,7 @@ from rentlens.llm.words import WHITE_SPACE, chunks, grams, split_words, whole
 
 WINDOW = 20
 BLOCK = WINDOW // 2
-CHUNK = 16 << 20
+CHUNK = 4 << 20
 # Text bytes whose hashes one task compares at a time.
 GROUP_BYTES = 16 << 20
 SENT = "part int, hashes binary, ids binary, marks binary, sizes binary, places binary"
