@@ -103,15 +103,16 @@ def shingle_frequencies(docs: DataFrame) -> Frequencies:
 
     def candidates(frames):
         for frame in frames:
-            s = shingles_of(list(frame["text"]))
-            if not len(s.hashes):
-                continue
-            _, once = _distinct_openings(s)
-            sizes = np.diff(np.append(s.first, len(s.hashes)))
-            kept = np.repeat(np.isin(np.arange(len(s.first)), once), sizes)
-            hashes, n = np.unique(s.hashes[kept], return_counts=True)
-            often = n >= max(1, COMMON / 2 * len(frame))
-            yield pd.DataFrame({"hash": hashes[often].view(np.int64), "n": n[often]})
+            for cut in chunks(list(frame["text"])):
+                s = shingles_of(list(frame["text"][cut]))
+                if not len(s.hashes):
+                    continue
+                _, once = _distinct_openings(s)
+                sizes = np.diff(np.append(s.first, len(s.hashes)))
+                kept = np.repeat(np.isin(np.arange(len(s.first)), once), sizes)
+                hashes, n = np.unique(s.hashes[kept], return_counts=True)
+                often = n >= max(1, COMMON / 2 * (cut.stop - cut.start))
+                yield pd.DataFrame({"hash": hashes[often].view(np.int64), "n": n[often]})
 
     total = texts.count()
     rows = (texts.mapInPandas(candidates, "hash long, n long").groupBy("hash")
