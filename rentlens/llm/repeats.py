@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.stored import store
-from rentlens.llm.words import WHITE_SPACE, chunks, grams, split_words, whole
+from rentlens.llm.words import WHITE_SPACE, chunks, grams, mix, split_words, whole
 
 WINDOW = 20
 BLOCK = WINDOW // 2
@@ -30,7 +30,7 @@ CHUNK = 4 << 20
 # Text bytes whose hashes one task compares at a time.
 GROUP_BYTES = 16 << 20
 SENT = "part int, hashes binary, ids binary, marks binary, sizes binary, places binary"
-FOUND = "id long, mark long, places array<int>"
+FOUND = "id long, mark long, near array<int>"
 LAST = (1 << 63) - 1
 
 
@@ -51,6 +51,15 @@ def _row(part: int, hashes: bytes | None, doc, place, ids, marks) -> tuple:
             sizes.tobytes(), _planes(place))
 
 
+def _deal(part, tags, doc, place, ids, marks):
+    """One row for each part that occurs; entries must come document by document."""
+    order = np.argsort(part, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(at):
+            yield _row(int(part[at[0]]), None if tags is None else tags[at].tobytes(),
+                       doc[at], place[at], ids, marks)
+
+
 def _send(hashes, doc, place, ids, marks, parts: int, blocks: bool):
     """Entries of one chunk as rows for each part, and those settled here.
 
@@ -73,11 +82,7 @@ def _send(hashes, doc, place, ids, marks, parts: int, blocks: bool):
         flags[order] = any_aligned[group]
         tags = ((tags << np.uint64(1)) | flags).astype("<u4")
     part = (hashes % np.uint64(parts)).astype(np.int64)[sent]
-    by_part = np.argsort(part, kind="stable")
-    for cut in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
-        if len(cut):
-            at = sent[cut]
-            yield _row(int(part[cut[0]]), tags[at].tobytes(), doc[at], place[at], ids, marks)
+    yield from _deal(part, tags[sent], doc[sent], place[sent], ids, marks)
     if len(settled):
         yield _row(int(hashes[0] % np.uint64(parts)), None, doc[settled], place[settled],
                    ids, marks)
@@ -90,14 +95,18 @@ def _not_first(same: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndar
     return same & ((ids != ids[begin]) | (places != places[begin]))
 
 
-def _meet(rows: list[dict], blocks: bool):
-    """Compare all entries of one part; yields (id, mark, places) columns."""
-    ids, marks, sizes = (np.concatenate([np.frombuffer(r[k], t) for r in rows])
+def _unpack(rows: pd.DataFrame):
+    """Ids and marks of the documents in ``rows``; document and place of each entry."""
+    ids, marks, sizes = (np.frombuffer(b"".join(rows[k]), t)
                          for k, t in (("ids", "<i8"), ("marks", "<i8"), ("sizes", "<u4")))
-    places = np.concatenate([_places(r["places"]) for r in rows])
-    doc = np.repeat(np.arange(len(ids)), sizes)
-    kind = "<u4" if blocks else "<u8"
-    tags = np.concatenate([np.frombuffer(r["hashes"], kind) for r in rows])
+    places = np.concatenate([_places(p) for p in rows["places"]])
+    return ids, marks, np.repeat(np.arange(len(ids)), sizes), places
+
+
+def _meet(rows: pd.DataFrame, parts: int, blocks: bool):
+    """Compare all entries of one part and send the hits on, by document."""
+    ids, marks, doc, places = _unpack(rows)
+    tags = np.frombuffer(b"".join(rows["hashes"]), "<u4" if blocks else "<u8")
     if blocks:
         order = np.argsort(tags, kind="stable")
         key = tags[order] >> 1
@@ -108,19 +117,27 @@ def _meet(rows: list[dict], blocks: bool):
     if blocks:
         group = np.cumsum(~same) - 1
         hit = (np.bincount(group) > 1) & (np.bincount(group, tags[order] & 1) > 0)
-        found = order[hit[group]]
+        found = np.sort(order[hit[group]])
     else:
-        found = order[_not_first(same, ids[doc][order], places[order])]
-    return _grouped(np.sort(found), doc, places, ids, marks)
+        found = np.sort(order[_not_first(same, ids[doc][order], places[order])])
+    return _return(doc[found], places[found], ids, marks, parts)
 
 
-def _grouped(at, doc, places, ids, marks) -> pa.RecordBatch:
-    first = np.flatnonzero(np.diff(doc[at], prepend=-1))
-    owner = doc[at][first]
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()),
-                                     pa.array(places[at].astype(np.int32)))
-    return pa.record_batch([pa.array(ids[owner]), pa.array(marks[owner]), lists],
-                           names=["id", "mark", "places"])
+def _return(doc, places, ids, marks, parts: int):
+    part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return _deal(part[doc], None, doc, places, ids, marks)
+
+
+def _gather(rows: pd.DataFrame) -> pa.RecordBatch:
+    """All hits of each document as one list."""
+    ids, marks, doc, places = _unpack(rows)
+    order = np.lexsort((marks[doc], ids[doc]))
+    id_, mark = ids[doc][order], marks[doc][order]
+    first = np.flatnonzero(np.append(True, (id_[1:] != id_[:-1]) | (mark[1:] != mark[:-1])))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()),
+                                     pa.array(places[order].astype(np.int32)))
+    return pa.record_batch([pa.array(id_[first]), pa.array(mark[first]), lists],
+                           names=["id", "mark", "near"])
 
 
 def _compare(docs: DataFrame, parts: int, blocks: bool) -> DataFrame:
@@ -148,24 +165,25 @@ def _compare(docs: DataFrame, parts: int, blocks: bool) -> DataFrame:
                         hashes, doc[at], at - words.first[doc[at]], ids[cut], marks[cut],
                         parts, blocks)), columns=columns)
 
-    def meet(batches):
-        rows = []
-        for batch in batches:
-            for r in batch.to_pylist():
-                if r["hashes"] is not None:
-                    rows.append(r)
-                else:
-                    sizes = np.frombuffer(r["sizes"], "<u4")
-                    places = _places(r["places"])
-                    yield _grouped(np.arange(len(places)), np.repeat(np.arange(len(sizes)), sizes),
-                                   places, np.frombuffer(r["ids"], "<i8"),
-                                   np.frombuffer(r["marks"], "<i8"))
-        if rows:
-            yield _meet(rows, blocks)
+    def meet(frames):
+        waiting = []
+        for frame in frames:
+            settled = frame["hashes"].isna()
+            for _, row in frame[settled].groupby(level=0):
+                ids, marks, doc, places = _unpack(row)
+                yield pd.DataFrame(list(_return(doc, places, ids, marks, parts)), columns=columns)
+            waiting.append(frame[~settled])
+        if waiting and len(rows := pd.concat(waiting)):
+            yield pd.DataFrame(list(_meet(rows, parts, blocks)), columns=columns)
+
+    def gather(batches):
+        frames = [b.to_pandas() for b in batches if b.num_rows]
+        if frames:
+            yield _gather(pd.concat(frames))
 
     return (docs.mapInPandas(send, SENT).repartitionById(parts, F.col("part"))
-            .mapInArrow(meet, FOUND).groupBy("id", "mark")
-            .agg(F.flatten(F.collect_list("places")).alias("near")))
+            .mapInPandas(meet, SENT).repartitionById(parts, F.col("part"))
+            .mapInArrow(gather, FOUND))
 
 
 def _around(first: np.ndarray, near: pd.Series, n: int) -> np.ndarray:
