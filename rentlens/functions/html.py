@@ -127,7 +127,7 @@ class _Tidier(HTMLParser):
 
     def handle_comment(self, data):
         if not self.skip:
-            body = _BAD_XML_CHARS.sub("", data).replace("--", "- -")
+            body = re.sub("-(?=-)", "- ", _BAD_XML_CHARS.sub("", data))
             if body.endswith("-"):
                 body += " "
             self.out.append(f"<!--{body}-->")
@@ -161,23 +161,12 @@ def tidy_html(col: Column | str) -> Column:
     return _tidy_udf(F.col(col) if isinstance(col, str) else col)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's parallelism when it has fewer
-    partitions than cores (a few large files hold many pages), so CPU-heavy
-    per-page work runs in parallel; a frame with enough splits is unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def with_xml(df: DataFrame, html_col: str = "html", out_col: str = "xml") -> DataFrame:
     """Replace ``html_col`` by ``out_col`` holding the tidied XML.
 
     Runs as one ``mapInPandas`` pass over Arrow batches, a plan boundary
     that filters are not pushed through, so each page is tidied once."""
     ensure_on_workers(df.sparkSession)
-    df = spread(df)
     keep = [f for f in df.schema.fields if f.name != html_col]
     schema = StructType(keep + [StructField(out_col, StringType(), True)])
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from rentlens.functions.html import spread, tidy, with_xml, xpath_values
+from rentlens.functions.html import tidy, with_xml, xpath_values
 from rentlens.functions.text import (AREA, CURRENCY, ROOMS, SEPARATORS, decimal_comma,
                                      drop_thousands_mark, non_empty, pick_element, pick_token,
                                      strip_chars)
@@ -204,8 +204,8 @@ def _labelled_udf(html: pd.Series) -> pd.Series:
 def labelled_values(pages: DataFrame) -> DataFrame:
     """Label/value rows of detail and price pages, ``pos`` in page order."""
     ensure_on_workers(pages.sparkSession)
-    src = spread(pages.where((F.col("status") == 200) & F.col("kind").isin("detail", "price"))
-                 .select("page_id", "html"))
+    src = (pages.where((F.col("status") == 200) & F.col("kind").isin("detail", "price"))
+           .select("page_id", "html"))
     # posexplode_outer: the inner form adds a size filter that the optimizer
     # would push below the projection, running the parser twice per page.
     return (src.select("page_id", F.posexplode_outer(_labelled_udf("html")).alias("pos", "p"))

@@ -89,11 +89,11 @@ def _walker(probe_rows: int):
                         run["min_after"] = (d, s)
                 run["i"] += 1
             if out:
-                yield pd.DataFrame(out, columns=_COLS)
+                yield pd.DataFrame(out, columns=_COLS, dtype=object)
                 out = []
         close()
         if out:
-            yield pd.DataFrame(out, columns=_COLS)
+            yield pd.DataFrame(out, columns=_COLS, dtype=object)
 
     return walk
 

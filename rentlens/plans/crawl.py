@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rentlens.operators import extract as X
 from rentlens.operators import frontier as U
 from rentlens.operators import listings as L
+from rentlens.plans import jobs
+from rentlens.session import run_dir
+from rentlens.sources import store as S
 from rentlens.sources.tables import read_table
 
 
@@ -54,14 +57,20 @@ def expand_result_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- plan_frontier --------------------------------------------------------
 def plan_frontier(spark: SparkSession, folder: str) -> DataFrame:
-    """One crawl round: URLs to fetch next from the fetched result pages."""
-    return U.plan_frontier(_pages(spark, folder), _listings(spark, folder))
+    """Run one crawl round into a new store; return the URLs to fetch next."""
+    store = run_dir(spark, "plan-frontier")
+    jobs.run_plan_frontier(spark, _pages(spark, folder), _listings(spark, folder), store, 1)
+    return jobs.frontier_view(spark, store)
 
 
 # -- touch_last_seen ------------------------------------------------------
 def touch_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings with last-seen dates moved to the latest page linking them."""
-    return U.touch_last_seen(_listings(spark, folder), U.sightings(_pages(spark, folder)))
+    """Record the adverts seen on result pages in a new store; return the
+    listings with last-seen dates moved to the latest page linking them."""
+    store, run = run_dir(spark, "touch-last-seen"), S.run_name("touch_last_seen", 1)
+    S.write_run(U.sightings(_pages(spark, folder)), store, "sightings", run)
+    S.commit_run(spark, store, run)
+    return jobs.listings_view(spark, _listings(spark, folder), store)
 
 
 # -- reachable_pages ------------------------------------------------------

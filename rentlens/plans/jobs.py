@@ -15,36 +15,48 @@ from pyspark.sql import functions as F
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
 from rentlens.sources import store as S
-from rentlens.streaming.jobs import FRONTIER_SCHEMA, PRICE_SCHEMA, SIGHTING_SCHEMA, ingest_batch
+from rentlens.streaming.jobs import (FRONTIER_SCHEMA, LISTING_SCHEMA, PRICE_SCHEMA,
+                                     SIGHTING_SCHEMA, ingest_batch)
 
 REJECT_SCHEMA = "seq bigint, url string, date date, price_chf string, reason string"
+CHECKED_SCHEMA = "seq bigint"
 EPOCH = datetime.date(1970, 1, 1)
 
 
 def stored_prices(spark: SparkSession, prices: DataFrame, store: str,
-                  before: int | None = None) -> DataFrame:
+                  other_than: str | None = None) -> DataFrame:
     """The price log: the base table plus every committed appended run."""
-    appended = S.read_runs(spark, store, "prices", PRICE_SCHEMA, before=before)
+    appended = S.read_runs(spark, store, "prices", PRICE_SCHEMA, other_than)
     return prices.select("url", "date", "price_chf", "seq").unionByName(appended)
 
 
+def _check(spark: SparkSession, candidates: DataFrame, prices: DataFrame, store: str,
+           run: str, note: str) -> None:
+    """Log the changes among ``candidates`` and keep the rejects. Observations
+    that an earlier finished run has checked are left out."""
+    checked = S.read_runs(spark, store, "checked", CHECKED_SCHEMA, run)
+    cand = candidates.join(checked, "seq", "left_anti").persist()
+    history = stored_prices(spark, prices, store, run)
+    valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
+    S.write_run(H.log_price_changes(valid, history), store, "prices", run)
+    S.write_run(H.price_check_rejects(cand, history), store, "price_rejects", run)
+    S.write_run(cand.select("seq"), store, "checked", run)
+    S.commit_run(spark, store, run, note=note)
+    cand.unpersist()
+
+
 def run_ingest_listings(spark: SparkSession, raw: DataFrame, listings: DataFrame,
                         prices: DataFrame, store: str, run_id: int) -> None:
     """Validate extracted adverts; store new ones with a first price, keep rejects."""
-    ingest_batch(spark, raw, listings, prices, store, run_id)
+    ingest_batch(spark, raw, listings, prices, store, S.run_name("ingest_listings", run_id))
 
 
 def run_check_prices(spark: SparkSession, observations: DataFrame, listings: DataFrame,
                      prices: DataFrame, store: str, run_id: int, as_of: str) -> None:
     """The price check of ``as_of``: append changes to the log and write
     rejects ('bad_price', 'no_history'), then commit the run."""
-    history = stored_prices(spark, prices, store, before=run_id)
-    cand = H.price_check_candidates(observations, listings, as_of).persist()
-    valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
-    S.write_run(H.log_price_changes(valid, history), store, "prices", run_id)
-    S.write_run(H.price_check_rejects(cand, history), store, "price_rejects", run_id)
-    S.commit_run(spark, store, run_id, note=f"check_prices {as_of}")
-    cand.unpersist()
+    _check(spark, H.price_check_candidates(observations, listings, as_of), prices, store,
+           S.run_name("check_prices", run_id), as_of)
 
 
 def run_backfill(spark: SparkSession, observations: DataFrame, listings: DataFrame,
@@ -52,27 +64,24 @@ def run_backfill(spark: SparkSession, observations: DataFrame, listings: DataFra
     """Run the daily price check for every observation day in date order.
 
     Day D checks the observations dated D whose URL is active on D against
-    the log including all earlier days. Run ids are day numbers; days already
+    the log including all earlier days. Runs are numbered by day; days already
     committed are skipped, so a restart resumes after the last finished day.
     The day list is one row per distinct date (bounded by the calendar)."""
     days = [r.d for r in observations.select(F.col("date").alias("d")).distinct()
             .orderBy("d").collect()]
-    done = {r.run_id for r in S.committed_runs(spark, store).collect()}
+    done = {r.run for r in S.committed_runs(spark, store).where("run LIKE 'backfill-%'").collect()}
     ran = []
     obs = H.dedupe_by_seq(observations)
     active = H.last_seen_by_cut_url(listings)
     for day in days:
-        run_id = (day - EPOCH).days
-        if run_id in done:
+        run = S.run_name("backfill", (day - EPOCH).days)
+        if run in done:
             continue
         today = obs.where(F.col("date") == F.lit(day))
         cand = (today.join(active, "url")
                 .where(F.col("last_seen") > F.date_sub(F.col("date"), 7))
                 .select("seq", "url", "date", "price_chf"))
-        history = stored_prices(spark, prices, store, before=run_id)
-        valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
-        S.write_run(H.log_price_changes(valid, history), store, "prices", run_id)
-        S.commit_run(spark, store, run_id, note=f"backfill {day}")
+        _check(spark, cand, prices, store, run, str(day))
         ran.append(str(day))
     return ran
 
@@ -81,9 +90,10 @@ def run_plan_frontier(spark: SparkSession, pages: DataFrame, listings: DataFrame
                       store: str, run_id: int) -> None:
     """One crawl round: write the frontier and the sightings that move
     stored adverts' last-seen dates (applied on read by :func:`listings_view`)."""
-    S.write_run(U.plan_frontier(pages, listings), store, "frontier", run_id)
-    S.write_run(U.sightings(pages), store, "sightings", run_id)
-    S.commit_run(spark, store, run_id, note="plan_frontier")
+    run = S.run_name("plan_frontier", run_id)
+    S.write_run(U.plan_frontier(pages, listings), store, "frontier", run)
+    S.write_run(U.sightings(pages), store, "sightings", run)
+    S.commit_run(spark, store, run)
 
 
 def listings_view(spark: SparkSession, listings: DataFrame, store: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import blank_to_null, dmy_date_or_null, int_or_null
 from rentlens.operators import history as H
 from rentlens.operators import listings as L
+from rentlens.plans import jobs
 from rentlens.plans.sql import dmy_date, host, int_text
+from rentlens.session import run_dir
+from rentlens.sources import store as S
 from rentlens.sources.tables import read_table
 
 
@@ -103,9 +106,12 @@ WHERE url NOT IN (SELECT url FROM listings) GROUP BY url
 
 # -- ingest_listings ------------------------------------------------------
 def ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """New valid adverts in listing form: one per URL not stored yet."""
-    valid, _ = L.split_valid(_raw(spark, folder))
-    return L.new_listings(valid, _listings(spark, folder))
+    """Ingest the extracted adverts into a new store; return the new listings,
+    one per URL that was not stored yet."""
+    store = run_dir(spark, "ingest-listings")
+    jobs.run_ingest_listings(spark, _raw(spark, folder), _listings(spark, folder),
+                             read_table(spark, folder, "price_history"), store, 1)
+    return S.read_runs(spark, store, "listings", jobs.LISTING_SCHEMA)
 
 
 INGEST_LISTINGS_SQL = f"""
@@ -243,3 +249,84 @@ def rent_estimate_model(spark: SparkSession, folder: str, split_date: str = "202
     model trained on earlier adverts (see :mod:`rentlens.operators.models`)."""
     from rentlens.operators.models import rent_estimates
     return rent_estimates(_listings(spark, folder), split_date)
+
+
+# -- rental_study_table ---------------------------------------------------
+def rental_study_table(spark: SparkSession, folder: str, as_of: str = "2024-05-31") -> DataFrame:
+    """Every stored advert once, with its flat, its time online and its price
+    course; written to a new folder and returned from there.
+
+    The price course is the change log's own: a price counts as a change if it
+    differs from the one before it in order of (date, seq)."""
+    adverts = _listings(spark, folder).groupBy("url").agg(
+        F.min("canton").alias("canton"),
+        F.min(F.struct(F.isnull("area_m2"), F.isnull("rooms"), "zip", "rooms", "area_m2"))
+        .alias("flat"),
+        F.min("date_scraped").alias("first_seen"), F.max("date_last_seen").alias("last_seen"))
+    log = read_table(spark, folder, "price_history")
+    ends = log.groupBy("url").agg(
+        F.min(F.struct("date", "seq", "price_chf")).alias("first"),
+        F.max(F.struct("date", "seq", "price_chf")).alias("last"))
+    changes = H.change_events(log).groupBy("url").agg(F.count(F.lit(1)).alias("price_changes"))
+    rooms = F.regexp_replace("flat.rooms", ",", ".")
+    table = (adverts.join(ends, "url", "left").join(changes, "url", "left").select(
+        "url", "canton", "flat.zip", rooms.try_cast("double").alias("rooms"), "flat.area_m2",
+        "first_seen", "last_seen",
+        (F.col("last_seen") > F.date_sub(F.lit(as_of).cast("date"), 7)).alias("online"),
+        F.col("first.price_chf").alias("first_price"), F.col("last.price_chf").alias("current_price"),
+        F.coalesce("price_changes", F.lit(0)).cast("bigint").alias("price_changes")))
+    path = f"{run_dir(spark, 'rental-study')}/table"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+RENTAL_STUDY_TABLE_SQL = """
+WITH a AS (SELECT url, min(canton) AS canton, min({'a': area_m2 IS NULL,
+             'b': rooms IS NULL, 'z': zip, 'r': rooms, 'm': area_m2}) AS flat,
+             min(date_scraped) AS first_seen, max(date_last_seen) AS last_seen
+           FROM listings GROUP BY url),
+p AS (SELECT url, arg_min(price_chf, (date, seq)) AS first_price,
+        arg_max(price_chf, (date, seq)) AS current_price,
+        count(*) FILTER (prev <> price_chf) AS price_changes
+      FROM (SELECT *, lag(price_chf) OVER (PARTITION BY url ORDER BY date, seq) AS prev
+            FROM price_history) GROUP BY url)
+SELECT url, canton, flat.z AS zip, TRY_CAST(replace(flat.r, ',', '.') AS DOUBLE) AS rooms,
+  flat.m AS area_m2, first_seen, last_seen,
+  last_seen > DATE '2024-05-31' - INTERVAL 7 DAY AS online, first_price, current_price,
+  coalesce(price_changes, 0) AS price_changes
+FROM a LEFT JOIN p USING (url)
+"""
+
+
+# -- time_to_let ----------------------------------------------------------
+def time_to_let(spark: SparkSession, folder: str, as_of: str = "2024-05-31") -> DataFrame:
+    """Per canton, the share of adverts still online after each number of days
+    (the Kaplan-Meier estimate): adverts that have not ended count as at risk
+    for as long as they have been seen, so they do not bias the result."""
+    adverts = _listings(spark, folder).groupBy("url").agg(
+        F.min("canton").alias("canton"), F.min("date_scraped").alias("start"),
+        F.max("date_last_seen").alias("end"))
+    per_day = (adverts.withColumn("days", F.datediff("end", "start") + 1)
+               .groupBy("canton", "days").agg(
+                   F.count(F.lit(1)).alias("adverts"),
+                   F.count_if(F.col("end") <= F.date_sub(F.lit(as_of).cast("date"), 7))
+                   .alias("ended")))
+    # One row per canton and day is left, so these windows stay small.
+    later = Window.partitionBy("canton").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("canton").orderBy("days")
+    at_risk = per_day.withColumn("at_risk", F.sum("adverts").over(later)).where("ended > 0")
+    share = F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far)
+    return at_risk.select("canton", "days", "at_risk", "ended", share.alias("share_online"))
+
+
+TIME_TO_LET_SQL = """
+WITH a AS (SELECT min(canton) AS canton,
+             datediff('day', min(date_scraped), max(date_last_seen)) + 1 AS days,
+             max(date_last_seen) <= DATE '2024-05-31' - INTERVAL 7 DAY AS over
+           FROM listings GROUP BY url),
+d AS (SELECT canton, days, sum(count(*)) OVER (PARTITION BY canton ORDER BY days DESC) AS at_risk,
+        count(*) FILTER (over) AS ended FROM a GROUP BY canton, days)
+SELECT canton, CAST(days AS INT) AS days, CAST(at_risk AS BIGINT) AS at_risk, ended,
+  product(1 - ended / at_risk) OVER (PARTITION BY canton ORDER BY days) AS share_online
+FROM d WHERE ended > 0
+"""

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.operators import history as H
+from rentlens.plans import jobs
 from rentlens.plans.sql import int_text
+from rentlens.session import run_dir
+from rentlens.sources import store as S
 from rentlens.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-05-31"
@@ -175,19 +178,23 @@ ORDER BY observations DESC, url LIMIT 10
 
 
 # -- heavy_hitter_urls ----------------------------------------------------
+TRACKED_URLS = 10_000
+
+
 def heavy_hitter_urls(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """URLs taking at least ``share`` of all observations.
 
-    Per-URL counts are combined map-side, so the one shuffle carries one row
-    per URL per partition. N is the sum of those counts, joined back as a
-    single row. The counts are exact, which is within any error bound."""
-    counts = (H.dedupe_by_seq(_obs(spark, folder)).groupBy("url")
-              .agg(F.count(F.lit(1)).alias("approx_count")))
-    total = counts.agg(F.sum("approx_count").alias("n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("approx_count") >= F.lit(share) * F.col("n"))
-            .select("url", "approx_count",
-                    (F.col("approx_count") / F.col("n")).alias("share_est")))
+    One pass over the observations keeps a frequent-items sketch of
+    ``TRACKED_URLS`` URLs per partition, so no row per URL is shuffled. Its
+    counts are off by less than a thousandth of all observations, and the
+    limit is lowered by half of that so that no URL is missed."""
+    found = H.dedupe_by_seq(_obs(spark, folder)).agg(
+        F.expr(f"approx_top_k(url, {int(1 / share) + 10}, {TRACKED_URLS})").alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("url"), F.col("t.count").alias("approx_count"),
+                    (F.col("t.count") / F.col("n")).alias("share_est"))
+            .where(F.col("share_est") >= share - 0.0005))
 
 
 HEAVY_HITTER_URLS_SQL = """
@@ -253,11 +260,11 @@ def replay_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- check_prices ---------------------------------------------------------
 def check_prices(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Price changes of adverts active on ``as_of``, against the stored log."""
-    cand = H.price_check_candidates(_obs(spark, folder),
-                                    read_table(spark, folder, "listings"), as_of)
-    valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
-    return H.log_price_changes(valid, _hist(spark, folder))
+    """Run the price check of ``as_of`` into a new store; return the logged changes."""
+    store = run_dir(spark, "check-prices")
+    jobs.run_check_prices(spark, _obs(spark, folder), read_table(spark, folder, "listings"),
+                          _hist(spark, folder), store, 1, as_of)
+    return S.read_runs(spark, store, "prices", jobs.PRICE_SCHEMA)
 
 
 # -- price_check_rejects --------------------------------------------------
@@ -284,6 +291,10 @@ WHERE {int_text('price_chf')} IS NULL OR url NOT IN (SELECT url FROM price_histo
 
 # -- backfill_price_checks ------------------------------------------------
 def backfill_price_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row daily price checks would append, day by day in date order."""
-    return H.backfill_changes(_obs(spark, folder), read_table(spark, folder, "listings"),
-                              _hist(spark, folder))
+    """Append to a new store every row that daily price checks would, day by
+    day in date order, and return them."""
+    store, run = run_dir(spark, "backfill"), S.run_name("backfill", 0)
+    S.write_run(H.backfill_changes(_obs(spark, folder), read_table(spark, folder, "listings"),
+                                   _hist(spark, folder)), store, "prices", run)
+    S.commit_run(spark, store, run)
+    return S.read_runs(spark, store, "prices", jobs.PRICE_SCHEMA)

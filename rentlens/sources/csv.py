@@ -23,7 +23,9 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "multiLine": "false",
+    # Text may hold line breaks. Such files cannot be split, so they stay moderate.
+    "multiLine": "true",
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -37,11 +39,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str,
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     as_text = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
-    text = spark.read.options(**_OPTIONS).schema(as_text).csv(path)
+    # Spark takes text equal to this option for null. As no text is, only a field
+    # without quotes and content comes as null, and "" as empty text.
+    text = spark.read.options(**_OPTIONS, nullValue="\0").schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        c = F.when(~c.isin(list(null_tokens)), c)
+        if null_tokens:
+            c = F.when(~c.isin(list(null_tokens)), c)
         if isinstance(f.dataType, BooleanType):
             c = F.when(c == "True", True).when(c == "False", False)
         elif not isinstance(f.dataType, StringType):
@@ -77,7 +82,7 @@ def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, st
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the original schema."""
-    return read_csv(spark, path, schema, null_tokens=("",))
+    return read_csv(spark, path, schema, null_tokens=())
 
 
 def compare_round_trip(spark: SparkSession, tables: dict[str, DataFrame],

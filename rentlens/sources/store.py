@@ -1,7 +1,8 @@
 """Append-only store of Parquet tables with idempotent, all-or-nothing runs.
 
 Plain Parquet has no transactions across tables, so each table is
-partitioned by ``run_id`` (a job run or a stream's batch id):
+partitioned by ``run``, the name of a job and the number of its run or stream
+batch. Jobs may share a store and number their runs as they like:
 
 * a run writes its partitions with dynamic partition overwrite, so a retry
   of the same run replaces its own output and never doubles it;
@@ -32,55 +33,46 @@ def table_dir(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
 
-def write_run(df: DataFrame, store: str, table: str, run_id: int) -> None:
-    """Write ``df`` as run ``run_id`` of ``table``, replacing an earlier attempt."""
-    (df.withColumn("run_id", F.lit(run_id).cast("bigint"))
+def run_name(job: str, number: int) -> str:
+    return f"{job}-{number}"
+
+
+def write_run(df: DataFrame, store: str, table: str, run: str) -> None:
+    """Write ``df`` as ``run`` of ``table``, replacing an earlier attempt."""
+    (df.withColumn("run", F.lit(run))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(table_dir(store, table)))
+     .partitionBy("run").parquet(table_dir(store, table)))
 
 
-def commit_run(spark: SparkSession, store: str, run_id: int, note: str = "") -> None:
-    """Record ``run_id`` as finished; its partitions become visible."""
-    write_run(spark.createDataFrame([(note,)], "note string"), store, RUNS, run_id)
+def commit_run(spark: SparkSession, store: str, run: str, note: str = "") -> None:
+    """Record ``run`` as finished; its partitions become visible."""
+    write_run(spark.createDataFrame([(note,)], "note string"), store, RUNS, run)
 
 
 def committed_runs(spark: SparkSession, store: str) -> DataFrame:
     path = table_dir(store, RUNS)
     if not _fs_exists(spark, path):
-        return spark.createDataFrame([], "run_id bigint")
-    return spark.read.parquet(path).select("run_id").distinct()
+        return spark.createDataFrame([], "run string")
+    return spark.read.schema("note string, run string").parquet(path).select("run").distinct()
 
 
 def read_runs(spark: SparkSession, store: str, table: str, schema: StructType | str,
-              before: int | None = None) -> DataFrame:
-    """Rows of committed runs of ``table`` (only runs below ``before`` when given),
-    or an empty frame of ``schema`` when nothing was written yet."""
+              other_than: str | None = None) -> DataFrame:
+    """Rows of all committed runs of ``table``, or of all but one: a run that is
+    repeated must not see what its first attempt wrote. The frame is empty
+    when nothing was written yet."""
     path = table_dir(store, table)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not _fs_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    # The schema is given, because a run without rows leaves no file to infer it from.
+    stored = StructType([f for f in schema.fields]).add("run", "string")
     runs = committed_runs(spark, store)
-    if before is not None:
-        df = df.where(F.col("run_id") < before)
-        runs = runs.where(F.col("run_id") < before)
-    return df.join(F.broadcast(runs) if before is not None else runs, "run_id",
-                   "left_semi").select(*schema.fieldNames())
-
-
-def read_partitions(spark: SparkSession, path: str, schema: StructType | str,
-                    before: int | None = None) -> DataFrame:
-    """All rows under a run-partitioned folder (no commit marker), optionally
-    only partitions below ``before``; empty when the folder does not exist."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not _fs_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("run_id") < before)
-    return df.select(*schema.fieldNames())
+    if other_than is not None:
+        runs = runs.where(F.col("run") != other_than)
+    return (spark.read.schema(stored).parquet(path).join(runs, "run", "left_semi")
+            .select(*schema.fieldNames()))
 
 
 def with_sequence(df: DataFrame, start: DataFrame | int, order: list[str],

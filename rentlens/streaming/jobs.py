@@ -99,6 +99,7 @@ def campaign_clean(spark: SparkSession, source: DataFrame, store: str, checkpoin
     (sharing a row_id), and quarantine failing rows with their first reason."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        run = S.run_name("campaign_clean", batch_id)
         tagged = (batch.withColumn("reason", C.first_failure(batch, year))
                   .withColumn("row_id", F.concat_ws(":", F.lit(batch_id).cast("string"),
                                                     F.monotonically_increasing_id()
@@ -107,10 +108,10 @@ def campaign_clean(spark: SparkSession, source: DataFrame, store: str, checkpoin
         good = tagged.where(F.col("reason").isNull())
         recoded = good.withColumns(C.recode_columns(year))
         for name in CAMPAIGN_TABLES:
-            S.write_run(recoded.select("row_id", *C.TABLE_COLUMNS[name]), store, name, batch_id)
+            S.write_run(recoded.select("row_id", *C.TABLE_COLUMNS[name]), store, name, run)
         S.write_run(tagged.where(F.col("reason").isNotNull()).drop("row_id"), store,
-                    "quarantine", batch_id)
-        S.commit_run(spark, store, batch_id)
+                    "quarantine", run)
+        S.commit_run(spark, store, run)
         tagged.unpersist()
 
     _run(source.writeStream.foreachBatch(write), checkpoint)
@@ -142,27 +143,27 @@ PRICE_SCHEMA = ("url string, date date, price_chf bigint, seq bigint")
 
 
 def ingest_batch(spark: SparkSession, raw: DataFrame, listings: DataFrame, prices: DataFrame,
-                 store: str, run_id: int) -> None:
+                 store: str, run: str) -> None:
     """One ingest run: new valid adverts become listings and first prices.
 
     Known URLs are the store at start plus every committed earlier run. New
     first prices get seq numbers after the greatest stored or appended seq,
-    in date_scraped order. Listings, prices and rejects are written as run
-    ``run_id`` and then committed together."""
+    in date_scraped order. Listings, prices and rejects are written as ``run``
+    and then committed together."""
     raw = raw.persist()
     valid, rejects = L.split_valid(raw)
-    earlier = S.read_runs(spark, store, "listings", LISTING_SCHEMA, before=run_id)
+    earlier = S.read_runs(spark, store, "listings", LISTING_SCHEMA, other_than=run)
     known = listings.select("url").unionByName(earlier.select("url"))
     fresh = L.new_listings(valid, known)
-    earlier_prices = S.read_runs(spark, store, "prices", PRICE_SCHEMA, before=run_id)
+    earlier_prices = S.read_runs(spark, store, "prices", PRICE_SCHEMA, other_than=run)
     top = (prices.select("seq").unionByName(earlier_prices.select("seq"))
            .agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")))
     first = fresh.select("url", F.col("date_scraped").alias("date"), "price_chf")
     first = S.with_sequence(first, top, ["date", "url"])
-    S.write_run(fresh, store, "listings", run_id)
-    S.write_run(first.select("url", "date", "price_chf", "seq"), store, "prices", run_id)
-    S.write_run(rejects, store, "rejects", run_id)
-    S.commit_run(spark, store, run_id)
+    S.write_run(fresh, store, "listings", run)
+    S.write_run(first.select("url", "date", "price_chf", "seq"), store, "prices", run)
+    S.write_run(rejects, store, "rejects", run)
+    S.commit_run(spark, store, run)
     raw.unpersist()
 
 
@@ -172,7 +173,8 @@ def stream_listings(spark: SparkSession, source: DataFrame, listings: DataFrame,
     A URL stored by an earlier micro-batch is never stored again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, listings, prices, store, batch_id)
+        ingest_batch(spark, batch, listings, prices, store,
+                     S.run_name("stream_listings", batch_id))
 
     _run(source.writeStream.foreachBatch(write), checkpoint)
     return store
@@ -193,14 +195,14 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState
     order = pdf["seq"].to_numpy().argsort(kind="stable")
     seqs = pdf["seq"].to_numpy()[order].tolist()
     days = pdf["day"].to_numpy()[order].tolist()
-    price_col = pdf["price_int"].to_numpy(dtype=float, na_value=float("nan"))[order]
+    price_col = pdf["price_int"].to_numpy()[order].tolist()
+    valid = pdf["valid"].to_numpy()[order].tolist()
     if state.exists:
         has_seed, day, seq, price, max_seq = state.get
     else:
-        seed_seq = pdf["seed_seq"].iloc[0]
-        has_seed = not pd.isna(seed_seq)
+        has_seed = bool(pdf["has_seed"].iloc[0])
         day = int(pdf["seed_day"].iloc[0]) if has_seed else None
-        seq = int(seed_seq) if has_seed else None
+        seq = int(pdf["seed_seq"].iloc[0]) if has_seed else None
         price = int(pdf["seed_price"].iloc[0]) if has_seed else None
         max_seq = None
     out_day, out_price, out_seq, out_kind = [], [], [], []
@@ -209,13 +211,12 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState
             continue
         max_seq = s
         p = price_col[i]
-        if not has_seed or p != p:
+        if not has_seed or not valid[i]:
             out_day.append(days[i])
             out_price.append(None)
             out_seq.append(s)
-            out_kind.append("no_history" if not has_seed else "bad_price")
+            out_kind.append("no_history" if valid[i] else "bad_price")
             continue
-        p = int(p)
         if p != price:
             out_day.append(days[i])
             out_price.append(p)
@@ -244,18 +245,23 @@ def stream_price_changes(spark: SparkSession, source: DataFrame, prices: DataFra
         F.col("price_chf").alias("seed_price")).checkpoint(eager=True)
     rows = (source.select("url", "seq", F.datediff("date", epoch).alias("day"),
                           int_or_null("price_chf").alias("price_int"))
-            .join(seeds, "url", "left"))
+            .join(seeds, "url", "left")
+            .withColumns({"valid": F.col("price_int").isNotNull(),
+                          "has_seed": F.col("seed_seq").isNotNull()})
+            # Without nulls these columns stay integers in pandas, exact to 64 bits.
+            .na.fill(0, ["price_int", "seed_day", "seed_seq", "seed_price"]))
     changes = rows.groupBy("url").applyInPandasWithState(
         _apply_changes, CHANGE_OUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        run = S.run_name("stream_price_changes", batch_id)
         batch = batch.withColumn("date", F.date_add(epoch, F.col("day"))).persist()
         S.write_run(batch.where(F.col("outcome") == "change")
-                    .select("url", "date", "price_chf", "seq"), store, "changes", batch_id)
+                    .select("url", "date", "price_chf", "seq"), store, "prices", run)
         S.write_run(batch.where(F.col("outcome") != "change")
                     .select("url", "date", "seq", F.col("outcome").alias("reason")),
-                    store, "rejects", batch_id)
-        S.commit_run(spark, store, batch_id)
+                    store, "rejects", run)
+        S.commit_run(spark, store, run)
         batch.unpersist()
 
     _run(changes.writeStream.outputMode("append").foreachBatch(write), checkpoint)
@@ -272,8 +278,9 @@ def stream_sightings(spark: SparkSession, source: DataFrame, store: str,
     """Record (url, date) sightings of advert links per batch of result pages."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        S.write_run(U.sightings(batch), store, "sightings", batch_id)
-        S.commit_run(spark, store, batch_id)
+        run = S.run_name("stream_sightings", batch_id)
+        S.write_run(U.sightings(batch), store, "sightings", run)
+        S.commit_run(spark, store, run)
 
     _run(source.writeStream.foreachBatch(write), checkpoint)
     return store
@@ -284,11 +291,12 @@ def stream_frontier(spark: SparkSession, source: DataFrame, listings: DataFrame,
     """Emit each batch's frontier URLs not emitted by an earlier batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        run = S.run_name("stream_frontier", batch_id)
         plan = U.plan_frontier(batch, listings)
-        earlier = S.read_runs(spark, store, "frontier", FRONTIER_SCHEMA, before=batch_id)
+        earlier = S.read_runs(spark, store, "frontier", FRONTIER_SCHEMA, other_than=run)
         S.write_run(plan.join(earlier.select("url"), "url", "left_anti"), store, "frontier",
-                    batch_id)
-        S.commit_run(spark, store, batch_id)
+                    run)
+        S.commit_run(spark, store, run)
 
     _run(source.writeStream.foreachBatch(write), checkpoint)
     return store

@@ -58,7 +58,7 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = J.stream_price_changes(spark, _stream(spark, folder, "price_observations"),
                                    read_table(spark, folder, "price_history"),
                                    f"{base}/store", f"{base}/checkpoint")
-    return S.read_runs(spark, store, "changes", J.PRICE_SCHEMA)
+    return S.read_runs(spark, store, "prices", J.PRICE_SCHEMA)
 
 
 def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:

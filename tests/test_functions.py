@@ -112,7 +112,7 @@ def test_pick_and_strip_helpers(spark):
 
 markup = st.lists(st.one_of(
     st.sampled_from(["<p>", "</p>", "<br>", "<div data-x='1'>", "</div>", "<td>", "<tr>",
-                     "<table>", "</table>", "<!-- c -->", "<!-- a--b -->", "&nbsp;", "&amp;",
+                     "<table>", "</table>", "<!-- c -->", "<!-- a--b -->", "<!-- --- nav --- -->", "<!------>", "&nbsp;", "&amp;",
                      "&bogus;", "<script>x</p>y</script>", "<a href=\"/q?a=1&b=2\">",
                      "</a>", "<dt>", "<dd>", "<x:y>", "<!DOCTYPE html>", "</br>", "<?pi?>",
                      "\x01", "<li>", "</span>"]),

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from rentlens.operators.frontier import plan_frontier
 from rentlens.plans import campaign, crawl, listings, prices
+from rentlens.sources.tables import read_table
 
 PYTHON_NODE = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas")
 
@@ -51,6 +53,7 @@ def test_python_only_in_page_and_price_steps(spark, sf01):
         assert "ExistingRDD" in _plan(prices.replay_price_history(spark, sf01))
     finally:
         spark.conf.unset("spark.rentlens.priceLog.chunkRows")
-    plan = _plan(crawl.plan_frontier(spark, sf01))
+    pages, stored = read_table(spark, sf01, "crawl_pages"), read_table(spark, sf01, "listings")
+    plan = _plan(plan_frontier(pages, stored))
     assert plan.count("MapInPandas") == 1          # pages tidied once
     assert plan.count("FileScan parquet") == 2     # pages and listings, each read once

@@ -43,6 +43,8 @@ PAIRS = {
     "new_listings_per_day": (listings.new_listings_per_day, listings.NEW_LISTINGS_PER_DAY_SQL),
     "price_change_rate_by_canton_month": (listings.price_change_rate_by_canton_month,
                                           listings.PRICE_CHANGE_RATE_BY_CANTON_MONTH_SQL),
+    "rental_study_table": (listings.rental_study_table, listings.RENTAL_STUDY_TABLE_SQL),
+    "time_to_let": (listings.time_to_let, listings.TIME_TO_LET_SQL),
     "recode_campaign": (campaign.recode_campaign, campaign.RECODE_CAMPAIGN_SQL),
     "campaign_checks": (campaign.campaign_checks, campaign.CAMPAIGN_CHECKS_SQL),
     "campaign_quarantine": (campaign.campaign_quarantine, campaign.CAMPAIGN_QUARANTINE_SQL),

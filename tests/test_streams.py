@@ -71,7 +71,7 @@ def test_stream_price_changes_equals_replay(spark, sf01, scratch):
     prices = read_table(spark, sf01, "price_history")
     store, ck = f"{scratch}/store", f"{scratch}/ck"
     _run_twice(add, stream, lambda s: J.stream_price_changes(spark, s, prices, store, ck))
-    got = S.read_runs(spark, store, "changes", J.PRICE_SCHEMA)
+    got = S.read_runs(spark, store, "prices", J.PRICE_SCHEMA)
     obs = H.parse_prices(H.dedupe_by_seq(read_table(spark, sf01, "price_observations")))
     expected = H.log_price_changes(obs.select("url", "date", "price_chf", "seq"), prices)
     assert _rows(got) == _rows(expected)
