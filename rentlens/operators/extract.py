@@ -131,12 +131,12 @@ def extract_gate(pages: DataFrame) -> DataFrame:
     return _extract(pages, "gate", GATE_PATHS, GATE_RULES, True, False)
 
 
-PAGE_PRICE_PATH = "(//article)[1]//div//h2/text()"
+PAGE_PRICE_PATH = "//article[1]/div/h2/text()"
 
 
 def extract_prices(pages: DataFrame) -> DataFrame:
-    """Raw price text of price-check pages: first h2 text node inside a div
-    of the page's first article, currency characters stripped from both
+    """Raw price text of price-check pages: first text of an h2 right
+    inside a div right inside the first article among its siblings, currency characters stripped from both
     ends; null when absent or empty."""
     src = pages.where(F.col("kind") == "price")
     nodes = select_nodes(tidy_pages(src, "page_id", "url", "fetch_date"),

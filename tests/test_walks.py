@@ -117,20 +117,11 @@ def test_page_prices_match_python(spark, sf01):
     expected = {}
     for r in rows:
         root = _tree(tidy(r.html))
-        first = next(root.iter("article"), None)
-        value = None
-        if first is not None:
-            h2s, seen = [], set()
-            for div in first.iter("div"):
-                for h2 in div.iter("h2"):
-                    if id(h2) not in seen:
-                        seen.add(id(h2))
-                        h2s.append(h2)
-            order = {id(e): i for i, e in enumerate(first.iter())}
-            h2s.sort(key=lambda e: order[id(e)])
-            texts = [t for h in h2s for t in _direct_texts(h)]
-            if texts:
-                value = texts[0].strip(CURRENCY) or None
+        firsts = [[c for c in parent if c.tag == "article"][:1] for parent in root.iter()]
+        texts = [t for found in firsts for article in found
+                 for div in article if div.tag == "div"
+                 for h2 in div if h2.tag == "h2" for t in _direct_texts(h2)]
+        value = texts[0].strip(CURRENCY) or None if texts else None
         expected[r.page_id] = value
     got = {r.page_id: r.price_chf for r in X.extract_prices(pages).collect()}
     assert got == expected
