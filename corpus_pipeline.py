@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.decontamination import find_contamination
-from rentlens.llm.near_duplicates import group_near_duplicates
+from rentlens.llm.near_duplicates import without_near_duplicates
 from rentlens.llm.packing import pack_documents
 from rentlens.llm.queries import END_TOKEN, MAX_TOKENS, documents, fold, tokenizer
 from rentlens.llm.repeats import remove_repeats
@@ -29,10 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates,
-    and documents without an id."""
-    copies = group_near_duplicates(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates."""
+    return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.components import connected_components
@@ -33,6 +33,10 @@ CHUNK = 1 << 20
 ONE = float(1 << 64)
 
 
+def digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
 @dataclass
 class Shingles:
     """Distinct shingles of several texts, ordered by text, with their counts."""
@@ -238,18 +242,12 @@ def _links(bands: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
     return links
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group_id``, the least ``doc_id`` of its group, per row.
-
-    Texts belong together if they are equal, or if a chain of texts leads from
-    one to the other whose neighbours have a similarity of SIMILARITY or more.
-    Case and punctuation do not count. A text without words, empty or null, is
-    no one's duplicate: its ``group_id`` is its own ``doc_id``. A row whose id
-    is null takes part and gets the id of its group, if that has any."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` (the digest of the text) and ``root`` (the digest that
+    stands for the group) per row; a text without words has neither digest."""
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text")
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(rows))
-    node = F.unhex(F.md5("text"))
 
     @F.pandas_udf("array<long>")
     def sample(texts: pd.Series) -> pd.Series:
@@ -264,17 +262,46 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             out += found
         return pd.Series(out)
 
-    drawn = store(rows.select("doc_id", node.alias("node"),
+    drawn = store(rows.select("doc_id", digest("text").alias("node"),
                               sample.asNondeterministic()("text").alias("bands")), "samples")
     # Equal texts are one node, so a text copied a million times is compared once.
     bands = drawn.where("bands IS NOT NULL").groupBy("node").agg(F.first("bands").alias("bands"))
-    texts = rows.withColumn("node", node).groupBy("node").agg(F.first("text").alias("text"))
+    texts = (rows.withColumn("node", digest("text")).groupBy("node")
+             .agg(F.first("text").alias("text")))
     links = _links(store(bands, "distinct-texts"), texts, frequencies)
 
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     groups = drawn.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("node")).alias("node"))
-    groups = store(groups.join(roots, "node", "left")
-                   .select("doc_id", F.coalesce("root", "node").alias("root")), "groups")
+    return store(groups.join(roots, "node", "left")
+                 .select("doc_id", "node", F.coalesce("root", "node").alias("root")), "groups")
+
+
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group_id``, the least ``doc_id`` of its group, per row.
+
+    Texts belong together if they are equal, or if a chain of texts leads from
+    one to the other whose neighbours have a similarity of SIMILARITY or more.
+    Case and punctuation do not count. A text without words, empty or null, is
+    no one's duplicate: its ``group_id`` is its own ``doc_id``. A row whose id
+    is null takes part and gets the id of its group, if that has any."""
+    groups = _grouped(docs)
     least = groups.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return groups.join(least, "root", "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    The row with the least ``doc_id`` stays; a null id comes last. Rows are told
+    apart by id and text together, so a repeated id costs no other text its
+    place, and rows that agree in both count as one. Texts without words stay."""
+    groups = _grouped(docs)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
+    first = groups.where("root IS NOT NULL").groupBy("root").agg(F.min(place).alias("first"))
+    copies = (groups.join(first, "root").where(place != F.col("first"))
+              .select(F.col("doc_id").alias("_id"), F.col("node").alias("_copy")).distinct())
+    known = docs.withColumn("_node", digest("text"))
+    return (known.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))
+                       & (F.col("_node") == F.col("_copy")), "left_anti")
+            .dropDuplicates(["doc_id", "_node"]).select(docs.columns))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rentlens.llm import queries as Q
+from rentlens.llm.near_duplicates import without_near_duplicates
 
 PASSAGE = " ".join(f"shared{k}" for k in range(30))
 LONG = " ".join(f"word{k % 701} x{k}" for k in range(6000))
@@ -152,6 +153,15 @@ def test_near_duplicates_meet_in_one_group(spark, folder):
     assert all(group[i] == i for i, t in texts().items() if not re.search(r"\w", t))
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, PASSAGE, "a"), (1, PASSAGE, "a"), (2, PASSAGE.upper(), "b"), (2, "a text of its own", "c"),
+            (None, PASSAGE, "d"), (None, "no id", "e"), (3, None, "f"), (4, "", "g"), (5, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, node string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.node for r in kept.collect()) == list("acefgh")
+
+
 def test_fingerprints_follow_the_text(spark, folder):
     got = rows_by_id(Q.document_fingerprints(spark, folder))
     order = sorted(got, reverse=True)
