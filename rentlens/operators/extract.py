@@ -105,45 +105,64 @@ def select_nodes(xml_pages: DataFrame, paths: dict[str, str], *keep: str) -> Dat
                                      for k, p in paths.items()])
 
 
-def _extract(pages: DataFrame, site: str, paths, rules, canton_from_page: bool,
-             cut_query: bool) -> DataFrame:
-    src = pages.where((F.col("site") == site) & (F.col("kind") == "detail"))
+LAYOUTS = {"scout": (SCOUT_PATHS, SCOUT_RULES), "gate": (GATE_PATHS, GATE_RULES)}
+
+
+def extract_listings(pages: DataFrame, *sites: str) -> DataFrame:
+    """Detail pages of ``sites`` (default: both) to raw listing rows.
+
+    Pages are read and tidied once; each is then read by the rules of its own
+    site. Scout URLs lose their query; gate rows take the canton of the page's
+    context."""
+    sites = sites or tuple(LAYOUTS)
+    src = pages.where((F.col("kind") == "detail") & F.col("site").isin(*sites))
     keep = ("page_id", "site", "url", "canton", "fetch_date", "fetched_at")
-    nodes = select_nodes(tidy_pages(src, *keep), paths, *keep)
-    arrays = {k: F.col(f"_x_{k}") for k in paths}
-    fields = {name: apply_rule(arrays, rule) for name, rule in rules.items()}
-    if canton_from_page:
-        fields["canton"] = F.col("canton")
-    fields["date_scraped"] = F.col("fetch_date")
-    fields["date_last_seen"] = F.col("fetch_date")
-    fields["url"] = strip_query("url") if cut_query else F.col("url")
+    nodes = tidy_pages(src, *keep).select(*keep, *[
+        F.when(F.col("site") == site, xpath_values("xml", path)).alias(f"_{site}_{key}")
+        for site in sites for key, path in LAYOUTS[site][0].items()])
+
+    def field(name: str) -> Column:
+        found = []
+        for site in sites:
+            paths, rules = LAYOUTS[site]
+            if name in rules:
+                arrays = {key: F.col(f"_{site}_{key}") for key in paths}
+                found.append(F.when(F.col("site") == site, apply_rule(arrays, rules[name])))
+        return F.coalesce(*found) if found else F.lit(None).cast("string")
+
+    fields = {name: field(name) for name in RAW_FIELDS}
+    fields["canton"] = F.when(F.col("site") == "gate", F.col("canton")).otherwise(fields["canton"])
+    fields["date_scraped"] = fields["date_last_seen"] = F.col("fetch_date")
+    fields["url"] = F.when(F.col("site") == "scout", strip_query("url")).otherwise(F.col("url"))
     return nodes.select("page_id", "site", *[fields[f].alias(f) for f in RAW_FIELDS],
                         "fetched_at")
 
 
 def extract_scout(pages: DataFrame) -> DataFrame:
-    """Scout detail pages to raw listing rows; the URL loses its query."""
-    return _extract(pages, "scout", SCOUT_PATHS, SCOUT_RULES, False, True)
+    """Scout detail pages to raw listing rows."""
+    return extract_listings(pages, "scout")
 
 
 def extract_gate(pages: DataFrame) -> DataFrame:
-    """Gate detail pages to raw listing rows; canton from the page's context."""
-    return _extract(pages, "gate", GATE_PATHS, GATE_RULES, True, False)
+    """Gate detail pages to raw listing rows."""
+    return extract_listings(pages, "gate")
 
 
 PAGE_PRICE_PATH = "//article[1]/div/h2/text()"
 
 
-def extract_prices(pages: DataFrame) -> DataFrame:
-    """Raw price text of price-check pages: first text of an h2 right
-    inside a div right inside the first article among its siblings, currency characters stripped from both
+def extract_prices(pages: DataFrame, *more: str) -> DataFrame:
+    """Raw price text of price-check pages, and the columns named in ``more``.
+
+    The price is the first text of an h2 right inside a div right inside the
+    first article among its siblings, without currency characters at both
     ends; null when absent or empty."""
-    src = pages.where(F.col("kind") == "price")
-    nodes = select_nodes(tidy_pages(src, "page_id", "url", "fetch_date"),
-                         {"price": PAGE_PRICE_PATH}, "page_id", "url", "fetch_date")
+    keep = ("page_id", "url", "fetch_date", *more)
+    nodes = select_nodes(tidy_pages(pages.where(F.col("kind") == "price"), *keep),
+                         {"price": PAGE_PRICE_PATH}, *keep)
     price = non_empty(strip_chars(F.get(F.col("_x_price"), F.lit(0)), CURRENCY))
     return nodes.select("page_id", strip_query("url").alias("url"),
-                        F.col("fetch_date").alias("date"), price.alias("price_chf"))
+                        F.col("fetch_date").alias("date"), price.alias("price_chf"), *more)
 
 
 # -- labelled values ------------------------------------------------------

@@ -8,7 +8,7 @@ a result page get their last-seen date moved forward.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.html import xpath_text, xpath_values
@@ -231,42 +231,121 @@ def reachable(seeds: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def pagination_depth(seeds: DataFrame, pages: DataFrame) -> DataFrame:
-    """Walk each gate seed's next-page chain through the fetched pages.
+    """How far each gate seed's next-page chain leads through the fetched pages.
 
-    A URL's next link comes from its fetch with the greatest page_id. At each
-    step a URL that was not fetched, or was already visited on this chain,
-    ends the walk; a fetched URL counts as reached and, if it has a next
-    link, the walk moves on. All chains advance together, one Spark job per
-    step, with visited pairs kept as a table (not a growing array)."""
+    A URL's next link comes from its fetch with the greatest page_id. A walk
+    ends at a URL that was not fetched, has no next link, or was visited
+    before; ``last_url`` is that URL and ``pages_reached`` counts the fetched
+    ones. Links are joined with themselves each round, so known stretches
+    double in length and a chain of n pages takes about log2(n) rounds."""
     rp = result_pages(pages.where(F.col("site") == "gate"))
     latest = (rp.groupBy("url")
               .agg(F.max_by(F.struct("page_id", "next_href"), "page_id").alias("p")))
-    nxt = _cut(latest.select("url", F.get(resolve_urls(F.col("url"), F.array("p.next_href")), 0)
-                             .alias("next_url"), F.lit(True).alias("is_fetched")))
-    chains = _cut(seeds.where(F.col("site") == "gate").select(
-        "seed_id", "canton", F.col("url").alias("cur"), F.lit(0).alias("reached")))
-    visited_parts = []
-    done_parts = []
-    while not chains.isEmpty():
-        step = chains.join(nxt, chains.cur == nxt.url, "left").drop("url")
-        if visited_parts:
-            seen = _union_all(visited_parts).withColumn("seen", F.lit(True))
-            step = step.join(seen, ["seed_id", "cur"], "left")
-        else:
-            step = step.withColumn("seen", F.lit(None).cast("boolean"))
-        step = _cut(step)
-        stop_here = F.col("is_fetched").isNull() | F.col("seen").isNotNull()
-        counts = ~stop_here
-        done_parts.append(step.where(stop_here | F.col("next_url").isNull()).select(
-            "seed_id", "canton",
-            (F.col("reached") + F.when(counts, 1).otherwise(0)).cast("int").alias("pages_reached"),
-            F.col("cur").alias("last_url")))
-        visited_parts.append(step.where(~stop_here).select("seed_id", "cur"))
-        # A filter over the checkpointed step: its lineage is already short.
-        chains = (step.where(~stop_here & F.col("next_url").isNotNull())
-                  .select("seed_id", "canton", F.col("next_url").alias("cur"),
-                          (F.col("reached") + 1).alias("reached")))
-    out = seeds.where(F.lit(False)).select(
-        "seed_id", "canton", F.lit(0).alias("pages_reached"), F.col("url").alias("last_url"))
-    return _union_all([out] + done_parts).select("canton", "pages_reached", "last_url")
-
+    fetched = _cut(latest.select("url", F.get(resolve_urls(F.col("url"), F.array("p.next_href")), 0)
+                                 .alias("next_url")))
+    jumps = fetched.where("next_url IS NOT NULL").select("url", F.col("next_url").alias("to"))
+    chain = _cut(seeds.where(F.col("site") == "gate")
+                 .select("seed_id", "canton", "url", F.lit(0).cast("bigint").alias("pos")))
+    step = 1
+    while True:
+        ahead = _cut(chain.join(jumps, "url").select(
+            "seed_id", "canton", F.col("to").alias("url"), (F.col("pos") + step).alias("pos")))
+        closed = ahead.join(chain, ["seed_id", "url"], "left_anti").isEmpty()
+        chain = chain.union(ahead)
+        if closed:
+            break
+        onward = jumps.select(F.col("url").alias("to"), F.col("to").alias("_end"))
+        jumps = _cut(jumps.join(onward, "to").select("url", F.col("_end").alias("to")))
+        step *= 2
+
+    known = fetched.select("url", F.lit(True).alias("is_fetched"))
+    # A URL visited twice closes a loop: the walk ends where it comes back.
+    places = (chain.join(known, "url", "left").groupBy("seed_id", "canton", "url")
+              .agg(F.min("pos").alias("pos"), F.max("is_fetched").alias("is_fetched")))
+    reached = places.groupBy("seed_id", "canton").agg(
+        F.count("is_fetched").cast("int").alias("pages_reached"), F.count("*").alias("_n"))
+    return (chain.drop("canton").join(reached, "seed_id").where(F.col("pos") <= F.col("_n"))
+            .groupBy("seed_id", "canton", "pages_reached")
+            .agg(F.max_by("url", "pos").alias("last_url"))
+            .select("canton", "pages_reached", "last_url"))
+
+
+def attach_context(seeds: DataFrame, pages: DataFrame) -> DataFrame:
+    """The context of each result and detail page's request: its ``depth`` from
+    the seeds, and the ``canton`` and ``url_template`` that it carried.
+
+    Requests start with the seeds and go on through the links of fetched result
+    pages. Links on gate pages hand the canton on; scout links carry nothing, so
+    only seeds have a template. Of several requests for a URL the one of least
+    depth counts, then the one linked from the smallest page_id. Adverts are
+    matched without their query. All three columns are null for a page that no
+    link leads to. Each depth is one Spark job over links read once."""
+    first = seed_requests(seeds).groupBy("url").agg(
+        F.min(F.struct("canton", "url_template")).alias("s"))
+    first = first.select("url", "s.canton", "s.url_template")
+    templates = first.select("url", "url_template")
+    rp = result_pages(pages).drop("url_template").join(F.broadcast(templates), "url", "left")
+    links = _cut(page_links(rp).select("page_id", "page_url", "site", "kind", "url").distinct())
+    results = links.where("kind = 'results'")
+
+    def requested(by: DataFrame, links: DataFrame, target: Column) -> DataFrame:
+        """The request for each linked target, from requests ``by`` for the pages."""
+        source = by.select(F.col("url").alias("page_url"), "depth", F.col("canton").alias("_canton"))
+        handed = F.when(F.col("site") == "gate", F.col("_canton")).alias("canton")
+        return (links.join(source, "page_url").groupBy(target.alias("url"))
+                .agg(F.min(F.struct((F.col("depth") + 1).alias("depth"), "page_id", handed))
+                     .alias("r"))
+                .select("url", "r.depth", "r.canton",
+                        F.lit(None).cast("string").alias("url_template")))
+
+    levels = [_cut(first.select("url", F.lit(0).alias("depth"), "canton", "url_template"))]
+    while not levels[-1].isEmpty():
+        visited = _union_all(levels).select("url")
+        levels.append(_cut(requested(levels[-1], results, F.col("url"))
+                           .join(visited, "url", "left_anti")))
+    reached = _union_all(levels)
+    key = F.substring_index("url", "?", 1)
+    adverts = requested(reached, links.where("kind = 'detail'"), key)
+    requests = (reached.withColumn("kind", F.lit("results"))
+                .unionByName(adverts.withColumn("kind", F.lit("detail"))))
+    return (pages.where(F.col("kind").isin("results", "detail"))
+            .select("page_id", "kind", F.when(F.col("kind") == "results", F.col("url"))
+                    .otherwise(key).alias("url"))
+            .join(requests, ["kind", "url"], "left")
+            .select("page_id", "depth", "canton", "url_template"))
+
+
+def last_status(pages: DataFrame) -> DataFrame:
+    """``status`` (200 or 404) and ``fetched_at`` of the latest detail or price
+    fetch of each advert; ``key`` is its URL without the query."""
+    return (pages.where(F.col("kind").isin("detail", "price") & F.col("status").isin(200, 404))
+            .groupBy(F.substring_index("url", "?", 1).alias("key"))
+            .agg(F.max(F.struct("fetched_at", "page_id", "status")).alias("m"))
+            .select("key", "m.status", "m.fetched_at"))
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The most recent successful fetch of each URL."""
+    last = F.max(F.struct("fetched_at", "page_id", "kind", "fetch_date")).alias("m")
+    return (pages.where(F.col("status") == 200).groupBy("url").agg(last)
+            .select("url", "m.page_id", "m.kind", "m.fetch_date", "m.fetched_at"))
+
+
+def plan_refetch(urls: DataFrame, pages: DataFrame, headers: DataFrame, as_of: str) -> DataFrame:
+    """Requests for ``urls`` whose last fetch is no longer fresh at the end of
+    ``as_of``, with the validators that let a server answer "not modified".
+
+    A fetch is fresh for the smallest max-age of its Cache-Control header,
+    unless that also says no-cache or no-store."""
+    said = F.transform(F.split(F.lower("cache_control"), ","),
+                       lambda d: F.regexp_replace(d, r"^\s+|\s+$", ""))
+    ages = F.filter(F.transform(said, lambda d: F.regexp_extract(d, r"^max-age=([0-9]{1,9})\z", 1)
+                                .try_cast("bigint")), lambda n: n.isNotNull())
+    until = F.unix_timestamp("fetched_at") + F.array_min(ages)
+    midnight = F.unix_timestamp(F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp"))
+    fresh = (until > midnight) & ~F.arrays_overlap(said, F.array(F.lit("no-cache"), F.lit("no-store")))
+    last = latest_pages(pages).select("url", "page_id", "fetched_at")
+    return (urls.select("url").join(last, "url", "left").join(headers, "page_id", "left")
+            .where(~F.coalesce(fresh, F.lit(False)))
+            .select("url", F.col("etag").alias("if_none_match"),
+                    F.col("last_modified").alias("if_modified_since")))

@@ -237,13 +237,17 @@ def last_seen_by_cut_url(listings: DataFrame) -> DataFrame:
 
 def price_check_candidates(observations: DataFrame, listings: DataFrame,
                            as_of: str, days: int = 7) -> DataFrame:
-    """Observations (one per seq) of URLs active on ``as_of``: a listing URL,
-    cut at its first '?', equals the observed URL."""
-    as_of_c = F.lit(as_of).cast("date")
+    """Observations (one per seq) of URLs active on ``as_of``."""
+    return of_active_urls(dedupe_by_seq(observations), listings, as_of, days)
+
+
+def of_active_urls(rows: DataFrame, listings: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """``rows`` whose URL equals that of an advert active on ``as_of``, cut at
+    its first '?'."""
     active = (last_seen_by_cut_url(listings)
-              .where(F.col("last_seen") > F.date_sub(as_of_c, days))
+              .where(F.col("last_seen") > F.date_sub(F.lit(as_of).cast("date"), days))
               .select("url"))
-    return dedupe_by_seq(observations).join(active, "url", "left_semi")
+    return rows.join(active, "url", "left_semi")
 
 
 def price_check_rejects(candidates: DataFrame, prices: DataFrame) -> DataFrame:

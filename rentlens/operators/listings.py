@@ -7,7 +7,7 @@ Valid plus rejected rows always equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import (blank_to_null, dmy_date_or_null, int_or_null,
@@ -182,3 +182,40 @@ def new_listing_rent_index(listings: DataFrame, accuracy: int = 10000) -> DataFr
             .agg(F.count(F.lit(1)).alias("adverts"),
                  F.percentile_approx("price_chf", 0.5, accuracy).alias("median_rent"),
                  F.avg("price_chf").alias("avg_rent")))
+
+
+def relisted_adverts(listings: DataFrame, gone: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Adverts that disappeared and the first later advert of the same flat.
+
+    An advert disappeared if it was last seen ``days`` or more before ``as_of``
+    or its URL, cut at the query, is among ``gone`` (key). Flats are told apart
+    by address (case and white space aside), zip and rooms.
+
+    Only the smallest new URL per flat and day can succeed another advert, and
+    adverts last seen on one day share their successor, so the ordered pass sees
+    at most two rows per flat and day, however many adverts a flat has."""
+    key = F.substring_index("url", "?", 1)
+    place = F.regexp_replace(F.lower("address"), r"(?U)\s+", "")
+    rows = listings.select(key.alias("key"), place.alias("place"), "zip", "rooms",
+                           "date_scraped", "date_last_seen")
+    adverts = rows.groupBy("key").agg(F.min("date_scraped").alias("first_seen"),
+                                      F.max("date_last_seen").alias("last_seen"))
+    flat = ["place", "zip", "rooms"]
+    offers = rows.select("key", *flat).dropna().distinct().join(adverts, "key")
+    old = (adverts.join(gone.select("key", F.lit(True).alias("_gone")), "key", "left")
+           .where((F.col("last_seen") <= F.date_sub(F.lit(as_of).cast("date"), days))
+                  | F.col("_gone")).select("key"))
+    lost = offers.join(old, "key", "left_semi")
+    new = F.struct(F.col("first_seen").alias("day"), F.col("key").alias("url"))
+    events = (offers.groupBy(*flat, F.col("first_seen").alias("day")).agg(F.min(new).alias("new"))
+              .unionByName(lost.select(*flat, F.col("last_seen").alias("day")).distinct()
+                           .withColumn("new", F.lit(None)), allowMissingColumns=True))
+    later = (Window.partitionBy(*flat).orderBy(-F.unix_date("day"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    successors = (events.withColumn("next", F.min("new").over(later))
+                  .where("new IS NULL AND next IS NOT NULL")
+                  .select(*flat, F.col("day").alias("last_seen"), "next"))
+    return (lost.join(successors, [*flat, "last_seen"]).groupBy("key", "last_seen")
+            .agg(F.min("next").alias("next"))
+            .select(F.col("key").alias("old_url"), "last_seen", F.col("next.url").alias("new_url"),
+                    F.col("next.day").alias("relisted_on")))

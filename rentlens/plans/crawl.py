@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import extract as X
 from rentlens.operators import frontier as U
+from rentlens.operators import history as H
 from rentlens.operators import listings as L
 from rentlens.plans import jobs
 from rentlens.session import run_dir
@@ -112,8 +113,7 @@ def page_labelled_values(spark: SparkSession, folder: str) -> DataFrame:
 def extracted_listings(pages: DataFrame) -> DataFrame:
     """Raw listing rows of both sites, keyed like extracted rows (item_id is
     the page_id, fetched_at the page's fetch time)."""
-    raw = X.extract_scout(pages).unionByName(X.extract_gate(pages))
-    return raw.withColumnRenamed("page_id", "item_id")
+    return X.extract_listings(pages).withColumnRenamed("page_id", "item_id")
 
 
 def ingest_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +146,7 @@ def ingest_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 # -- latest_page_per_url --------------------------------------------------
 def latest_page_per_url(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent successful fetch of each URL."""
-    ok = _pages(spark, folder).where(F.col("status") == 200)
-    last = F.max(F.struct("fetched_at", "page_id", "kind", "fetch_date")).alias("m")
-    return ok.groupBy("url").agg(last).select("url", "m.page_id", "m.kind", "m.fetch_date",
-                                              "m.fetched_at")
+    return U.latest_pages(_pages(spark, folder))
 
 
 LATEST_PAGE_PER_URL_SQL = """
@@ -162,17 +159,10 @@ SELECT url, page_id, kind, fetch_date, fetched_at FROM (
 # -- gone_listings --------------------------------------------------------
 def gone_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Stored adverts whose latest detail or price fetch returned 404."""
-    fetches = (_pages(spark, folder)
-               .where(F.col("kind").isin("detail", "price") & F.col("status").isin(200, 404))
-               .select(F.substring_index("url", "?", 1).alias("key"), "fetched_at",
-                       "page_id", "status"))
-    last = (fetches.groupBy("key")
-            .agg(F.max(F.struct("fetched_at", "page_id", "status")).alias("m")))
     urls = _listings(spark, folder).select("url").distinct().withColumn(
         "key", F.substring_index("url", "?", 1))
-    return (urls.join(last, "key")
-            .where(F.col("m.status") == 404)
-            .select("url", F.col("m.fetched_at").alias("gone_at")))
+    return (urls.join(U.last_status(_pages(spark, folder)), "key").where("status = 404")
+            .select("url", F.col("fetched_at").alias("gone_at")))
 
 
 GONE_LISTINGS_SQL = """
@@ -186,3 +176,65 @@ FROM (SELECT DISTINCT url FROM listings) u JOIN l ON split_part(u.url, '?', 1) =
 WHERE l.status = 404
 """
 
+
+
+# -- attach_context -------------------------------------------------------
+def attach_context(spark: SparkSession, folder: str) -> DataFrame:
+    """The request context of every fetched result and detail page, carried from
+    the canton seeds through pagination to the advert."""
+    return U.attach_context(read_table(spark, folder, "canton_seeds"), _pages(spark, folder))
+
+
+# -- plan_refetch ---------------------------------------------------------
+def plan_refetch(spark: SparkSession, folder: str, as_of: str = "2024-05-31") -> DataFrame:
+    """Conditional requests for the next price check, without fresh pages."""
+    return U.plan_refetch(H.active_urls(_listings(spark, folder), as_of), _pages(spark, folder),
+                          read_table(spark, folder, "page_headers"), as_of)
+
+
+PLAN_REFETCH_SQL = """
+WITH urls AS (SELECT url FROM listings GROUP BY url
+              HAVING max(date_last_seen) > DATE '2024-05-31' - 7),
+f AS (SELECT url, page_id, fetched_at FROM crawl_pages WHERE status = 200
+      QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1),
+said AS (SELECT page_id, trim(lower(unnest(string_split(cache_control, ',')))) AS d
+         FROM page_headers),
+fresh AS (SELECT url FROM f JOIN said USING (page_id) GROUP BY url, fetched_at
+  HAVING NOT bool_or(d IN ('no-cache', 'no-store')) AND epoch(fetched_at) + min(
+    CASE WHEN regexp_full_match(d, 'max-age=[0-9]{1,9}') THEN CAST(d[9:] AS BIGINT) END)
+    > epoch(TIMESTAMP '2024-06-01'))
+SELECT url, etag AS if_none_match, last_modified AS if_modified_since
+FROM urls LEFT JOIN f USING (url) LEFT JOIN page_headers USING (page_id)
+WHERE url NOT IN (SELECT url FROM fresh)
+"""
+
+
+# -- relisted_adverts -----------------------------------------------------
+def relisted_adverts(spark: SparkSession, folder: str, as_of: str = "2024-06-15",
+                     days: int = 30) -> DataFrame:
+    """Adverts that disappeared and came back under a new URL for the same flat."""
+    rows = _listings(spark, folder).unionByName(read_table(spark, folder, "june_listings"),
+                                                allowMissingColumns=True)
+    gone = U.last_status(_pages(spark, folder)).where("status = 404")
+    return L.relisted_adverts(rows, gone, as_of, days)
+
+
+RELISTED_ADVERTS_SQL = """
+WITH r AS (
+  SELECT split_part(url, '?', 1) AS key, regexp_replace(lower(address), '\\s+', '', 'g') AS place,
+    zip, rooms, date_scraped, date_last_seen
+  FROM (SELECT url, address, zip, rooms, date_scraped, date_last_seen FROM listings UNION ALL
+        SELECT url, address, zip, rooms, date_scraped, date_last_seen FROM june_listings)),
+a AS (SELECT key, min(date_scraped) AS first_seen, max(date_last_seen) AS last_seen
+      FROM r GROUP BY key),
+f AS (SELECT split_part(url, '?', 1) AS key, status FROM crawl_pages
+      WHERE kind IN ('detail', 'price') AND status IN (200, 404)
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, page_id DESC) = 1),
+o AS (SELECT * FROM a WHERE last_seen <= DATE '2024-06-15' - 30
+      OR key IN (SELECT key FROM f WHERE status = 404))
+SELECT o.key AS old_url, o.last_seen, n.key AS new_url, n.first_seen AS relisted_on
+FROM o JOIN r x ON x.key = o.key
+JOIN r y ON y.place = x.place AND y.zip = x.zip AND y.rooms = x.rooms AND y.key <> x.key
+JOIN a n ON n.key = y.key AND n.first_seen > o.last_seen
+QUALIFY row_number() OVER (PARTITION BY o.key ORDER BY n.first_seen, n.key) = 1
+"""

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
+from rentlens.operators.extract import extract_prices
 from rentlens.sources import store as S
 from rentlens.streaming.jobs import (FRONTIER_SCHEMA, LISTING_SCHEMA, PRICE_SCHEMA,
                                      SIGHTING_SCHEMA, ingest_batch)
 
 REJECT_SCHEMA = "seq bigint, url string, date date, price_chf string, reason string"
 CHECKED_SCHEMA = "seq bigint"
+CHECKED_PAGE_SCHEMA = "page_id bigint"
+PAGE_PRICE_SCHEMA = "page_id bigint, url string, date date, price_chf bigint"
 EPOCH = datetime.date(1970, 1, 1)
 
 
@@ -59,6 +62,26 @@ def run_check_prices(spark: SparkSession, observations: DataFrame, listings: Dat
            S.run_name("check_prices", run_id), as_of)
 
 
+def run_check_price_pages(spark: SparkSession, pages: DataFrame, listings: DataFrame,
+                          prices: DataFrame, store: str, run_id: int, as_of: str) -> None:
+    """Log the price changes found on fetched price-check pages, in the order of
+    their fetches, and write rejects. Pages that an earlier finished run has
+    checked are left out. Logged rows also keep their ``page_id``."""
+    run = S.run_name("check_price_pages", run_id)
+    checked = S.read_runs(spark, store, "checked_pages", CHECKED_PAGE_SCHEMA, run)
+    found = H.of_active_urls(extract_prices(pages, "fetched_at"), listings, as_of)
+    history = stored_prices(spark, prices, store, run)
+    last = history.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq"))
+    cand = S.with_sequence(found.join(checked, "page_id", "left_anti"), last,
+                           ["fetched_at", "page_id"])
+    valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
+    changes = H.log_price_changes(valid, history).join(cand.select("seq", "page_id"), "seq")
+    S.write_run(changes, store, "prices", run)
+    S.write_run(H.price_check_rejects(cand, history), store, "price_rejects", run)
+    S.write_run(cand.select("page_id"), store, "checked_pages", run)
+    S.commit_run(spark, store, run, note=as_of)
+
+
 def run_backfill(spark: SparkSession, observations: DataFrame, listings: DataFrame,
                  prices: DataFrame, store: str) -> list[str]:
     """Run the daily price check for every observation day in date order.

@@ -267,6 +267,17 @@ def check_prices(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -
     return S.read_runs(spark, store, "prices", jobs.PRICE_SCHEMA)
 
 
+# -- check_price_pages ----------------------------------------------------
+def check_price_pages(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Check the fetched price pages of recently seen adverts into a new store;
+    return the logged changes with the page each was found on."""
+    store = run_dir(spark, "check-price-pages")
+    jobs.run_check_price_pages(spark, read_table(spark, folder, "crawl_pages"),
+                               read_table(spark, folder, "listings"), _hist(spark, folder),
+                               store, 1, as_of)
+    return S.read_runs(spark, store, "prices", jobs.PAGE_PRICE_SCHEMA)
+
+
 # -- price_check_rejects --------------------------------------------------
 def price_check_rejects(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
                         ) -> DataFrame:

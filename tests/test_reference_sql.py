@@ -11,7 +11,7 @@ from rentlens.plans import campaign, crawl, listings, prices
 from rentlens.streaming import queries as streams
 
 TABLES = ("canton_seeds", "listings", "price_history", "price_observations", "crawl_pages",
-          "raw_listings", "bank_marketing")
+          "raw_listings", "bank_marketing", "june_listings", "page_headers")
 
 PAIRS = {
     "latest_price": (prices.latest_price, prices.LATEST_PRICE_SQL),
@@ -57,6 +57,8 @@ PAIRS = {
     "seed_urls": (crawl.seed_urls, crawl.SEED_URLS_SQL),
     "latest_page_per_url": (crawl.latest_page_per_url, crawl.LATEST_PAGE_PER_URL_SQL),
     "gone_listings": (crawl.gone_listings, crawl.GONE_LISTINGS_SQL),
+    "plan_refetch": (crawl.plan_refetch, crawl.PLAN_REFETCH_SQL),
+    "relisted_adverts": (crawl.relisted_adverts, crawl.RELISTED_ADVERTS_SQL),
     "stream_dedupe_observations": (streams.stream_dedupe_observations,
                                    prices.DEDUPE_OBSERVATIONS_SQL),
     "stream_listings": (streams.stream_listings, listings.INGEST_LISTINGS_SQL),
