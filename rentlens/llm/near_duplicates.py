@@ -27,6 +27,8 @@ from rentlens.llm.words import NOT_ALPHANUMERIC, chunks, grams, mix, split_words
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 5
+# Finer buckets join so many bands, taken so many places apart.
+DEPTHS, STEPS = (2, 3, 4), (1, 3)
 # Shingles in fewer than one text in a hundred all get the full weight.
 COMMON = 0.01
 CHUNK = 1 << 20
@@ -220,21 +222,24 @@ def _links(bands: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
     tried = store(pairs.select("node", "leader").distinct(), "pairs")
     links = _verified(tried, near, frequencies)
 
-    # Texts without a link meet others in buckets of two and three bands.
+    # Texts without a link meet others in buckets of two bands and more. Each has
+    # two leaders, its ends in a random order, so no text is left with only itself.
     deep = bands.join(central, "node", "left_semi")
-    for depth in (2, 3):
+    for depth in DEPTHS:
         linked = links.select("node").union(links.select("leader")).distinct()
-        alone = tried.select("node").distinct().join(linked, "node", "left_anti")
-        keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(*[
-            F.get("bands", (i + k) % BANDS) for k in range(depth)]))
+        alone = central.select("node").join(linked, "node", "left_anti")
+        keys = F.array(*[F.xxhash64(*[F.get("bands", F.lit((i + k * step) % BANDS))
+                                      for k in range(depth)])
+                         for step in STEPS for i in range(BANDS)])
         finer = deep.select("node", F.posexplode(keys).alias("band", "key"))
-        waiting = finer.join(alone, "node")
+        waiting = store(finer.join(alone, "node"), "waiting-texts")
+        place = F.xxhash64("node", "band")
         leaders = (finer.join(waiting.select("band", "key").distinct(), ["band", "key"])
                    .groupBy("band", "key")
-                   .agg(F.min_by("node", F.xxhash64("node", "band")).alias("leader")))
-        more = store(waiting.join(leaders, ["band", "key"]).where("node != leader")
-                     .select("node", "leader").distinct()
-                     .join(tried, ["node", "leader"], "left_anti"), "pairs")
+                   .agg(F.array(F.min_by("node", place), F.max_by("node", place)).alias("ends")))
+        more = store(waiting.join(leaders, ["band", "key"])
+                     .select("node", F.explode("ends").alias("leader")).where("node != leader")
+                     .distinct().join(tried, ["node", "leader"], "left_anti"), "pairs")
         if more.isEmpty():
             break
         tried = tried.union(more)
