@@ -205,8 +205,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     Uses at most about ``per_label`` texts of each label, chosen by a hash of
-    their id. Null labels and texts teach nothing. Without any labelled text,
-    every score is one half."""
+    their id. Null labels and texts teach nothing. Without any text labelled
+    harmless, all weights are zero and every score is one half."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_label / max(1, sizes.get(1, 0))).otherwise(
@@ -224,7 +224,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
                                 "toxic": frame["toxic"]})
 
     rows = sample.mapInPandas(signs, "signs array<double>, toxic int").toPandas()
-    if not len(rows):
+    if rows["toxic"].all():
         return ToxicityModel(lexicon, np.zeros(6))
     return ToxicityModel(lexicon, fit_logistic(np.stack(rows["signs"]),
                                                rows["toxic"].to_numpy(float)))

@@ -210,3 +210,11 @@ def test_pipeline_keeps_the_columns_of_documents(spark, folder):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     first = 10 * TEXTS.index(LONG)
     assert first in ids and first + 10 not in ids and 10 * TEXTS.index(PASSAGE) not in ids
+
+
+@pytest.mark.parametrize("marks", [[], [(10, None)], [(-1, 1)], [(10 * i, 1) for i in range(26)]])
+def test_no_document_is_dropped_if_labels_teach_nothing(spark, folder, tmp_path, marks):
+    spark.createDataFrame(marks, "doc_id bigint, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(TEXTS)
