@@ -205,12 +205,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     Uses at most about ``per_label`` texts of each label, chosen by a hash of
-    their id. Null labels and texts teach nothing. Without any text labelled
+    their id; scores still follow the ratio of the labels in the whole table. Null labels and texts teach nothing. Without any text labelled
     harmless, all weights are zero and every score is one half."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, per_label / max(1, sizes.get(1, 0))).otherwise(
-        per_label / max(1, sizes.get(0, 0)))
+    kept = [min(1.0, per_label / max(1, sizes.get(k, 0))) for k in (0, 1)]
+    share = F.when(F.col("toxic") == 1, kept[1]).otherwise(kept[0])
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
     # At most a few times per_label pairs of numbers, whatever the tables' size.
     chosen = F.broadcast(known.where(ticket < share))
@@ -226,8 +226,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
     rows = sample.mapInPandas(signs, "signs array<double>, toxic int").toPandas()
     if rows["toxic"].all():
         return ToxicityModel(lexicon, np.zeros(6))
-    return ToxicityModel(lexicon, fit_logistic(np.stack(rows["signs"]),
-                                               rows["toxic"].to_numpy(float)))
+    weights = fit_logistic(np.stack(rows["signs"]), rows["toxic"].to_numpy(float))
+    weights[-1] += np.log(kept[0] / kept[1])
+    return ToxicityModel(lexicon, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> Column:

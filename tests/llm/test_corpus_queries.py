@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rentlens.llm import queries as Q
 from rentlens.llm.near_duplicates import without_near_duplicates
+from rentlens.llm.toxicity import fit_toxicity_model
 
 PASSAGE = " ".join(f"shared{k}" for k in range(30))
 LONG = " ".join(f"word{k % 701} x{k}" for k in range(6000))
@@ -218,3 +219,12 @@ def test_no_document_is_dropped_if_labels_teach_nothing(spark, folder, tmp_path,
         f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(TEXTS)
+
+
+def test_a_sample_of_the_labels_does_not_move_the_scores(spark):
+    # Invented texts: one in nine is toxic, and none says why.
+    docs = spark.range(1800).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 9 = 0) AS toxic")
+    for per_label in (6000, 150):
+        score = fit_toxicity_model(docs, labels, per_label).score("any text")
+        assert abs(score - 1 / 9) < 0.03
