@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that also catches misspelled terms.
 
-The lexicon is learned: word stems that occur again and again in texts marked
-toxic and hardly ever elsewhere. Its terms form a trie, and a Levenshtein
+The lexicon is learned: words and stems that occur again and again in texts
+marked toxic and clearly less often elsewhere. Its terms form a trie, and a Levenshtein
 automaton runs over the trie, so one walk along a word compares it with every
 term at once, with one slip allowed in longer terms. Each match is judged in
 the window of words around it: quotation marks speak for a report about abuse,
@@ -136,36 +136,46 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.weights @ np.append(self.lexicon.signs(text), 1))))
 
 
-def learn_terms(sample: DataFrame, min_texts: int = 5, max_terms: int = 5000) -> list[str]:
+def learn_terms(sample: DataFrame, min_texts: int = 5) -> list[str]:
     """Stems and words that mark toxic texts in ``sample`` (text, toxic).
 
-    A term counts once per text, and texts that share their least word triple
-    count as one, so that copies of a text do not make its words suspicious."""
+    A term is at least e times as frequent in toxic texts as in others, and so
+    clearly that chance would bring up less than one such term in all. Whether
+    it is only quoted is for the other signs to tell. A term counts once per
+    text, and texts that share their least word triple count as one, so that
+    copies of a text do not make its words suspicious."""
     def stems(frames):
         for frame in frames:
             rows = []
             for text, toxic in zip(frame["text"], frame["toxic"]):
                 words = words_of(text)
                 triples = zip(words, words[1:], words[2:])
-                copy = min((hash_text(" ".join(t)) for t in triples), default=0)
-                found = {w[:n] for w in {w + END for w in words if len(w) <= 40}
-                         for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)}
+                copy = min((hash_text(" ".join(t)) for t in triples),
+                           default=hash_text(" ".join(words)))
+                ended = {w + END for w in words if len(w) <= 40}
+                found = {w[:n] for w in ended for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)}
+                found |= {w for w in ended if len(w) > MAX_STEM}
                 rows.append((copy, int(toxic), list(found)))
             yield pd.DataFrame(rows, columns=["copy", "toxic", "terms"])
 
     seen = sample.mapInPandas(stems, "copy long, toxic int, terms array<string>")
     once = store(seen.dropDuplicates(["copy", "toxic"]), "toxicity-terms")
-    toxic = F.sum("toxic")
-    counts = (once.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-              .agg(toxic.alias("bad"), (F.count("*") - toxic).alias("good"))
-              .where(F.col("bad") >= min_texts))
     total = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
-    bad, good = total.get(1, 0), total.get(0, 0)
-    odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    least = max(min_texts, bad // 100)
-    rows = (counts.where((odds > 3) & (F.col("bad") >= least))
-            .orderBy(F.desc("bad"), F.length("term"), "term").limit(max_terms).collect())
-    return shortest_terms({r["term"]: r["bad"] for r in rows})
+    if len(total) < 2:
+        return []
+    toxic = F.sum("toxic")
+    counts = store(once.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+                   .agg(toxic.alias("bad"), (F.count("*") - toxic).alias("good"))
+                   .where(F.col("bad") >= min_texts), "toxicity-counts")
+    bad, good, both = F.col("bad"), F.col("good"), F.col("bad") + F.col("good")
+    share = total[1] / (total[0] + total[1])
+    odds = F.log((bad + 0.5) / (total[1] + 1)) - F.log((good + 0.5) / (total[0] + 1))
+    # Twice the log likelihood ratio; chance exceeds x with a probability below exp(-x / 2).
+    proof = 2 * (bad * F.log(bad / (both * share))
+                 + good * F.log(F.greatest(good, F.lit(1)) / (both * (1 - share))))
+    rows = (counts.withColumn("proof", proof)
+            .where((odds > 1) & (F.col("proof") > 2 * np.log(max(1, counts.count())))).collect())
+    return choose_terms({r["term"]: (r["bad"], r["proof"]) for r in rows})
 
 
 def hash_text(text: str) -> int:
@@ -174,20 +184,25 @@ def hash_text(text: str) -> int:
     return zlib.crc32(raw) << 31 | zlib.adler32(raw) >> 1
 
 
-def shortest_terms(counts: dict[str, int]) -> list[str]:
-    """Drop terms that a shorter one covers; then spell each as far as nearly
-    all of its texts agree, so that ``idio`` becomes ``idiot``."""
+def choose_terms(found: dict[str, tuple[int, float]]) -> list[str]:
+    """All whole words, and of the stems that contain each other the one with
+    the best proof. ``found`` has the number of texts and the proof of each.
+
+    A stem is spelled as far as nearly all of its texts agree, so that ``idio``
+    becomes ``idiot``."""
     below: dict[str, list[str]] = {}
-    for term in counts:
-        below.setdefault(term[:-1], []).append(term)
-    out = []
-    for term in sorted(counts, key=lambda t: (len(t), t)):
-        if any(term[:n] in counts for n in range(MIN_STEM, len(term))):
+    for term in found:
+        below.setdefault(term[:-1][:MAX_STEM], []).append(term)
+    out = {term for term in found if term[-1] == END}
+    stems, passed = set(), set()
+    for term in sorted(found.keys() - out, key=lambda t: (-found[t][1], len(t), t)):
+        if term in passed or any(term[:n] in stems for n in range(MIN_STEM, len(term))):
             continue
-        while longer := [t for t in below.get(term, ()) if counts[t] >= 0.95 * counts[term]]:
+        while longer := [t for t in below.get(term, ()) if found[t][0] >= 0.95 * found[term][0]]:
             term = longer[0]
-        out.append(term)
-    return out
+        stems.add(term)
+        passed.update(term[:n] for n in range(MIN_STEM, len(term)))
+    return sorted(out | stems)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:

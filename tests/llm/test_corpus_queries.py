@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rentlens.llm import queries as Q
 from rentlens.llm.near_duplicates import without_near_duplicates
-from rentlens.llm.toxicity import fit_toxicity_model
+from rentlens.llm.toxicity import fit_toxicity_model, learn_terms
 
 PASSAGE = " ".join(f"shared{k}" for k in range(30))
 LONG = " ".join(f"word{k % 701} x{k}" for k in range(6000))
@@ -228,3 +228,15 @@ def test_a_sample_of_the_labels_does_not_move_the_scores(spark):
     for per_label in (6000, 150):
         score = fit_toxicity_model(docs, labels, per_label).score("any text")
         assert abs(score - 1 / 9) < 0.03
+
+
+def test_rare_quoted_and_single_words_are_learned(spark):
+    # Invented texts: "vilename" is rare, "badword" also quoted, "slurry" stands alone.
+    rows = [(f"note {k} calls him a {'vilename' if k < 20 else 'badword'} n{k}", 1)
+            for k in range(3000)]
+    rows += [(f"note {k} reports {'the word badword' if k % 10 == 0 else 'nothing'} n{k}", 0)
+             for k in range(3000)]
+    rows += [(f"slurry s{k}", 1) for k in range(30)]
+    terms = learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"vilename$", "badword$", "slurry$"} <= set(terms)
+    assert not {"note$", "nothing$", "word$"} & set(terms)
