@@ -74,10 +74,7 @@ class Lexicon:
         return frozenset(out)
 
     def match(self, word: str) -> int:
-        """2 for a term as written, 1 for a whole word with one slip after its
-        first letter, else 0."""
-        if word[:1] not in self.trie[0]:
-            return 0
+        """2 for a term as written, 1 for a longer term with one slip, else 0."""
         if (found := self._known.get(word)) is None:
             if len(self._known) >= MEMORY:
                 self._known.clear()
@@ -85,8 +82,8 @@ class Lexicon:
         return found
 
     def _walk(self, word: str) -> int:
-        states, best = frozenset([(self.trie[0][word[0]], 0)]), 0
-        for ch in word[1:] + END:
+        states, best = frozenset([(0, 0)]), 0
+        for ch in word + END:
             key = states, ch
             if (after := self._steps.get(key)) is None:
                 if len(self._steps) >= MEMORY:
@@ -98,7 +95,7 @@ class Lexicon:
                     term = self.ends[node]
                     if not slips:
                         return 2
-                    if ch == END and term[-1] == END and len(term) > FUZZY_FROM:
+                    if len(term) > FUZZY_FROM:
                         best = 1
             if not states:
                 break

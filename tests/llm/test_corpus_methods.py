@@ -49,10 +49,13 @@ def test_only_the_first_piece_is_short():
     assert cut(1024, 1024) == [(0, 1024)] and cut(1, 1024) == [(0, 1)]
 
 
-def test_lexicon_allows_one_slip_in_whole_words():
-    lexicon = Lexicon(["idiot$", "scum$", "lowei"])
+def test_lexicon_allows_one_slip_in_longer_terms():
+    # Invented misspellings, also of first letters, stems and long words.
+    lexicon = Lexicon(["idiot$", "scum$", "lowei", "pathet", "goodfornothing$"])
     for word, kind in (("idiot", 2), ("idio", 1), ("idxot", 1), ("iddiot", 1), ("idiots", 1),
-                       ("ixxot", 0), ("scun", 0), ("loweinder", 2), ("lowen", 0), ("ediot", 0)):
+                       ("ixxot", 0), ("scun", 0), ("loweinder", 2), ("lowen", 0), ("ediot", 1),
+                       ("diot", 1), ("patetically", 1), ("bathetic", 1), ("patent", 0),
+                       ("goodfornothing", 2), ("goodfornothng", 1), ("goodfornothings", 1), ("goodfor", 0)):
         assert lexicon.match(word) == kind, word
 
 
