@@ -7,8 +7,9 @@ Jaccard similarity. Bands of samples bring similar texts together, and the
 similarity itself decides.
 
 Texts meet in buckets, of which some hold a large part of the corpus. There
-each text is compared with the one that has most in common with all, not with
-every other; texts left over try again in ever finer buckets.
+each text is first compared with the one that has most in common with all.
+Where a bucket still holds several groups, its texts are joined on their rarest
+shingles, of which any two similar texts share one.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from rentlens.llm.words import NOT_ALPHANUMERIC, chunks, grams, mix, split_words
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 5
-# Finer buckets join so many bands, taken so many places apart.
-DEPTHS, STEPS = (2, 3, 4), (1, 3)
+# Shingles are counted in so many cells to tell rare ones.
+CELLS = 1 << 20
 # Shingles in fewer than one text in a hundred all get the full weight.
 COMMON = 0.01
 CHUNK = 1 << 20
@@ -222,29 +223,92 @@ def _links(bands: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
     tried = store(pairs.select("node", "leader").distinct(), "pairs")
     links = _verified(tried, near, frequencies)
 
-    # Texts without a link meet others in buckets of two bands and more. Each has
-    # two leaders, its ends in a random order, so no text is left with only itself.
-    deep = bands.join(central, "node", "left_semi")
-    for depth in DEPTHS:
-        linked = links.select("node").union(links.select("leader")).distinct()
-        alone = central.select("node").join(linked, "node", "left_anti")
-        keys = F.array(*[F.xxhash64(*[F.get("bands", F.lit((i + k * step) % BANDS))
-                                      for k in range(depth)])
-                         for step in STEPS for i in range(BANDS)])
-        finer = deep.select("node", F.posexplode(keys).alias("band", "key"))
-        waiting = store(finer.join(alone, "node"), "waiting-texts")
-        place = F.xxhash64("node", "band")
-        leaders = (finer.join(waiting.select("band", "key").distinct(), ["band", "key"])
-                   .groupBy("band", "key")
-                   .agg(F.array(F.min_by("node", place), F.max_by("node", place)).alias("ends")))
-        more = store(waiting.join(leaders, ["band", "key"])
-                     .select("node", F.explode("ends").alias("leader")).where("node != leader")
-                     .distinct().join(tried, ["node", "leader"], "left_anti"), "pairs")
-        if more.isEmpty():
-            break
-        tried = tried.union(more)
-        links = links.union(_verified(more, near, frequencies))
-    return links
+    # A bucket whose texts form several groups may hide links between them.
+    roots = _roots(central, links)
+    mixed = (crowded.where("size > 2").join(roots, "node").groupBy("band", "key")
+             .agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed"))
+    members = crowded.join(mixed, ["band", "key"], "left_semi").select("node").distinct()
+    waiting = store(near.join(members, "node").join(roots, "node"), "waiting-texts")
+    pairs = store(_rare_pairs(waiting, frequencies), "pairs")
+    # One link joins two groups, so each text first tries its best partner in each.
+    best = store(pairs.groupBy("node", "root").agg(F.max_by("leader", "shared").alias("leader"))
+                 .select("node", "leader"), "pairs")
+    links = links.union(_verified(best, near, frequencies))
+    roots = store(_roots(central, links), "roots")
+    others = roots.select(F.col("node").alias("leader"), F.col("root").alias("other"))
+    left = (pairs.select("node", "leader").join(best, ["node", "leader"], "left_anti")
+            .join(roots, "node").join(others, "leader").where("root != other")
+            .select(F.least("node", "leader").alias("node"),
+                    F.greatest("node", "leader").alias("leader")).distinct())
+    return links.union(_verified(left, near, frequencies))
+
+
+def _roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and the ``root`` of its group, which is itself if it has no link."""
+    linked = connected_components(links.select(F.col("node").alias("a"),
+                                               F.col("leader").alias("b")))
+    return nodes.select("node").join(linked, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"))
+
+
+def _rare_pairs(texts: DataFrame, frequencies) -> DataFrame:
+    """All pairs of ``texts`` (node, root, text) with different roots that may be
+    similar: ``node``, ``leader``, the leader's ``root`` and the number of rare
+    shingles they have ``shared``.
+
+    Similar texts share SIMILARITY / (1 + SIMILARITY) of their joint weight. With
+    the shingles of every text in one order, rare ones first, all they share lies
+    at or behind the first shared one; so that one comes early in both texts, and
+    earlier still in the lighter one. The order decides only how many pairs meet."""
+    part = SIMILARITY / (1 + SIMILARITY) * (1 - 1e-9)
+
+    def count(frames):
+        for frame in frames:
+            for cut in chunks(list(frame["text"])):
+                cells = shingles_of(list(frame["text"][cut])).hashes % np.uint64(CELLS)
+                cell, n = np.unique(cells.astype(np.int64), return_counts=True)
+                yield pd.DataFrame({"cell": cell, "n": n})
+
+    counted = (texts.select("text").mapInPandas(count, "cell long, n long").groupBy("cell")
+               .agg(F.sum("n").alias("n")).toPandas())
+    usual = np.zeros(CELLS, np.int64)
+    usual[counted["cell"].to_numpy(np.int64)] = counted["n"]
+    sent = texts.sparkSession.sparkContext.broadcast(usual)
+
+    def rarest(frames):
+        for frame in frames:
+            for cut in chunks(list(frame["text"])):
+                s = shingles_of(list(frame["text"][cut]))
+                often = sent.value[(s.hashes % np.uint64(CELLS)).astype(np.int64)]
+                order = np.lexsort((s.hashes, often, s.text))
+                w = frequencies.value.weights(s)[order]
+                sizes = np.diff(np.append(s.first, len(w)))
+                total = np.repeat(np.add.reduceat(w, s.first), sizes)
+                before = np.cumsum(w) - w
+                rest = total - before + np.repeat(before[s.first], sizes)
+                early = rest >= SIMILARITY * (1 - 1e-9) * total
+                rows = frame[["node", "root"]][cut].iloc[s.text[early]]
+                yield rows.assign(hash=s.hashes[order][early].view(np.int64),
+                                  total=total[early], rest=rest[early])
+
+    rows = store(texts.mapInPandas(
+        rarest, "node binary, root binary, hash long, total double, rest double"), "rare-shingles")
+    # Texts of the largest group around a shingle need not meet each other.
+    groups = (rows.groupBy("hash", "root").count().groupBy("hash")
+              .agg(F.max_by("root", "count").alias("top"), F.count("*").alias("groups"))
+              .where("groups > 1").select("hash", "top"))
+    rows = store(rows.join(groups, "hash").withColumn(
+        "light", F.col("rest") >= 2 * part * F.col("total")), "shared-shingles")
+    ours = rows.where("root != top").select("hash", "node", "light", F.col("root").alias("_root"),
+                                            F.col("total").alias("_total"),
+                                            F.col("rest").alias("_rest"))
+    theirs = rows.select("hash", F.col("node").alias("leader"), "root", "total", "rest",
+                         F.col("light").alias("_light"))
+    fits = ((F.col("root") != F.col("_root"))
+            & (F.least("rest", "_rest") >= part * (F.col("total") + F.col("_total"))))
+    met = (ours.where("light").join(theirs, "hash").where(fits)
+           .union(ours.where("NOT light").join(theirs.where("_light"), "hash").where(fits)))
+    return met.groupBy("node", "leader", "root").agg(F.count("*").alias("shared"))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rentlens.llm import queries as Q
-from rentlens.llm.near_duplicates import without_near_duplicates
+from rentlens.llm.near_duplicates import (SIMILARITY, group_near_duplicates,
+                                          shingle_frequencies, similarity, without_near_duplicates)
 from rentlens.llm.toxicity import fit_toxicity_model, learn_terms
 
 PASSAGE = " ".join(f"shared{k}" for k in range(30))
@@ -240,3 +241,24 @@ def test_rare_quoted_and_single_words_are_learned(spark):
     terms = learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
     assert {"vilename$", "badword$", "slurry$"} <= set(terms)
     assert not {"note$", "nothing$", "word$"} & set(terms)
+
+
+@pytest.mark.parametrize("own", [12, 20, 30])
+def test_no_link_is_lost_in_a_family_of_texts(spark, own):
+    # Invented texts from one template; neighbours also share some of their own words.
+    rng = np.random.default_rng(own)
+    base = [f"base{k}" for k in range(100)]
+    family = []
+    for k in range(150):
+        shared = rng.integers(0, own)
+        family.append(" ".join(base + [f"pair{k // 2}x{j}" for j in range(shared)]
+                               + [f"own{k}x{j}" for j in range(own - shared)]))
+    docs = spark.createDataFrame(list(enumerate(family)), "doc_id bigint, text string")
+    a, b = np.triu_indices(len(family), 1)
+    alike = similarity([family[i] for i in a], [family[i] for i in b],
+                       shingle_frequencies(docs)) >= SIMILARITY
+    group = list(range(len(family)))
+    for i, j in zip(a[alike], b[alike]):
+        group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = {r.doc_id: r.group_id for r in group_near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(family))] == group
