@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.decontamination import find_contamination
 from rentlens.llm.fingerprints import fingerprint_documents
 from rentlens.llm.language import fit_language_model, identify_language
+from rentlens.llm.mixture import pack_mixture
 from rentlens.llm.near_duplicates import group_near_duplicates
 from rentlens.llm.packing import pack_documents
 from rentlens.llm.repeats import remove_repeats
@@ -100,6 +101,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(documents(spark, folder), tokenizer(), MAX_TOKENS, END_TOKEN)
 
 
+def mixed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document and its place in a sequence of 1024 tokens
+    that holds all sources in proportion."""
+    return pack_mixture(documents(spark, folder), tokenizer(), MAX_TOKENS, end=0)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates."""
     return group_near_duplicates(documents(spark, folder))
