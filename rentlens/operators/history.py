@@ -263,15 +263,20 @@ def price_check_rejects(candidates: DataFrame, prices: DataFrame) -> DataFrame:
             .select("seq", "url", "date", "price_chf", "reason"))
 
 
+def backfill_candidates(observations: DataFrame, listings: DataFrame,
+                        days: int = 7) -> DataFrame:
+    """What daily price checks would read: the observations of each day (one per
+    seq) whose URL is active on that day."""
+    return (dedupe_by_seq(observations).join(last_seen_by_cut_url(listings), "url")
+            .where(F.col("last_seen") > F.date_sub(F.col("date"), days))
+            .select("url", "date", "price_chf", "seq"))
+
+
 def backfill_changes(observations: DataFrame, listings: DataFrame, prices: DataFrame,
                      days: int = 7) -> DataFrame:
     """What daily price checks over the whole observation span would append.
 
-    On day D the candidates are the observations dated D whose URL is active
-    on D; days run in order and each sees the rows appended before it, so
-    the span is one ordered pass by (date, seq) over all days' candidates."""
-    obs = dedupe_by_seq(observations)
-    cand = (obs.join(last_seen_by_cut_url(listings), "url")
-            .where(F.col("last_seen") > F.date_sub(F.col("date"), days))
-            .select("url", "date", "price_chf", "seq"))
+    Days run in order and each sees the rows appended before it, so the span is
+    one ordered pass by (date, seq) over all days' candidates."""
+    cand = backfill_candidates(observations, listings, days)
     return log_price_changes(parse_prices(cand), prices, date_first=True)

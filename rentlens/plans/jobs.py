@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
 from rentlens.operators.extract import extract_prices
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
-from rentlens.streaming.jobs import (FRONTIER_SCHEMA, LISTING_SCHEMA, PRICE_SCHEMA,
-                                     SIGHTING_SCHEMA, ingest_batch)
+from rentlens.streaming.jobs import (FRONTIER_SCHEMA, LISTING_SCHEMA, SIGHTING_SCHEMA,
+                                     ingest_batch)
 
 REJECT_SCHEMA = "seq bigint, url string, date date, price_chf string, reason string"
 CHECKED_SCHEMA = "seq bigint"
@@ -26,22 +27,16 @@ PAGE_PRICE_SCHEMA = "page_id bigint, url string, date date, price_chf bigint"
 EPOCH = datetime.date(1970, 1, 1)
 
 
-def stored_prices(spark: SparkSession, prices: DataFrame, store: str,
-                  other_than: str | None = None) -> DataFrame:
-    """The price log: the base table plus every committed appended run."""
-    appended = S.read_runs(spark, store, "prices", PRICE_SCHEMA, other_than)
-    return prices.select("url", "date", "price_chf", "seq").unionByName(appended)
-
-
 def _check(spark: SparkSession, candidates: DataFrame, prices: DataFrame, store: str,
            run: str, note: str) -> None:
     """Log the changes among ``candidates`` and keep the rejects. Observations
     that an earlier finished run has checked are left out."""
     checked = S.read_runs(spark, store, "checked", CHECKED_SCHEMA, run)
     cand = candidates.join(checked, "seq", "left_anti").persist()
-    history = stored_prices(spark, prices, store, run)
+    history = P.stored_prices(spark, prices, store, run)
     valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
-    S.write_run(H.log_price_changes(valid, history), store, "prices", run)
+    changes = H.log_price_changes(valid, P.latest_stored(history))
+    S.write_run(P.number_changes(changes, history, cand), store, "prices", run)
     S.write_run(H.price_check_rejects(cand, history), store, "price_rejects", run)
     S.write_run(cand.select("seq"), store, "checked", run)
     S.commit_run(spark, store, run, note=note)
@@ -69,44 +64,52 @@ def run_check_price_pages(spark: SparkSession, pages: DataFrame, listings: DataF
     checked are left out. Logged rows also keep their ``page_id``."""
     run = S.run_name("check_price_pages", run_id)
     checked = S.read_runs(spark, store, "checked_pages", CHECKED_PAGE_SCHEMA, run)
-    found = H.of_active_urls(extract_prices(pages, "fetched_at"), listings, as_of)
-    history = stored_prices(spark, prices, store, run)
-    last = history.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq"))
-    cand = S.with_sequence(found.join(checked, "page_id", "left_anti"), last,
-                           ["fetched_at", "page_id"])
+    # Kept, because numbering reads its input twice and pages are slow to read.
+    found = (H.of_active_urls(extract_prices(pages, "fetched_at"), listings, as_of)
+             .join(checked, "page_id", "left_anti").persist())
+    history = P.stored_prices(spark, prices, store, run)
+    cand = S.with_sequence(found, P.last_number(history), ["fetched_at", "page_id"])
     valid = H.parse_prices(cand).select("url", "date", "price_chf", "seq")
-    changes = H.log_price_changes(valid, history).join(cand.select("seq", "page_id"), "seq")
+    changes = (H.log_price_changes(valid, P.latest_stored(history))
+               .join(cand.select("seq", "page_id"), "seq"))
     S.write_run(changes, store, "prices", run)
     S.write_run(H.price_check_rejects(cand, history), store, "price_rejects", run)
     S.write_run(cand.select("page_id"), store, "checked_pages", run)
     S.commit_run(spark, store, run, note=as_of)
+    found.unpersist()
 
 
 def run_backfill(spark: SparkSession, observations: DataFrame, listings: DataFrame,
-                 prices: DataFrame, store: str) -> list[str]:
+                 prices: DataFrame, store: str, days_at_once: int = 31) -> list[str]:
     """Run the daily price check for every observation day in date order.
 
-    Day D checks the observations dated D whose URL is active on D against
-    the log including all earlier days. Runs are numbered by day; days already
-    committed are skipped, so a restart resumes after the last finished day.
-    The day list is one row per distinct date (bounded by the calendar)."""
-    days = [r.d for r in observations.select(F.col("date").alias("d")).distinct()
-            .orderBy("d").collect()]
-    done = {r.run for r in S.committed_runs(spark, store).where("run LIKE 'backfill-%'").collect()}
-    ran = []
-    obs = H.dedupe_by_seq(observations)
-    active = H.last_seen_by_cut_url(listings)
-    for day in days:
-        run = S.run_name("backfill", (day - EPOCH).days)
-        if run in done:
-            continue
-        today = obs.where(F.col("date") == F.lit(day))
-        cand = (today.join(active, "url")
-                .where(F.col("last_seen") > F.date_sub(F.col("date"), 7))
-                .select("seq", "url", "date", "price_chf"))
-        _check(spark, cand, prices, store, run, str(day))
-        ran.append(str(day))
-    return ran
+    Day D checks the observations dated D whose URL is active on D against the
+    log including all earlier days. ``days_at_once`` days are settled in one
+    ordered pass, which gives the same rows as one job a day, and are then
+    recorded as finished. A restart resumes after the last finished day. Returns
+    the days that were run; there is one row per date, bounded by the calendar."""
+    days = [r.date for r in observations.select("date").distinct().orderBy("date").collect()]
+    done = S.last_note(spark, store, "backfill")
+    days = [d for d in days if done is None or str(d) > done]
+    for at in range(0, len(days), days_at_once):
+        span = days[at:at + days_at_once]
+        run = S.run_name("backfill", (span[0] - EPOCH).days)
+        checked = S.read_runs(spark, store, "checked", CHECKED_SCHEMA, run)
+        cand = (H.backfill_candidates(observations.where(F.col("date").between(span[0], span[-1])),
+                                      listings).join(checked, "seq", "left_anti").persist())
+        history = P.stored_prices(spark, prices, store, run)
+        changes = H.log_price_changes(H.parse_prices(cand), P.latest_stored(history),
+                                      date_first=True)
+        # By day first: a late row of an earlier day was appended on that day.
+        read = changes.withColumn("observation_seq", F.col("seq")).drop("seq").persist()
+        numbered = S.with_sequence(read, P.last_number(history), ["date", "observation_seq"])
+        S.write_run(numbered, store, "prices", run)
+        S.write_run(H.price_check_rejects(cand, history), store, "price_rejects", run)
+        S.write_run(cand.select("seq"), store, "checked", run)
+        S.commit_run(spark, store, run, note=str(span[-1]))
+        cand.unpersist()
+        read.unpersist()
+    return [str(d) for d in days]
 
 
 def run_plan_frontier(spark: SparkSession, pages: DataFrame, listings: DataFrame,

@@ -14,6 +14,7 @@ from rentlens.operators import history as H
 from rentlens.plans import jobs
 from rentlens.plans.sql import int_text
 from rentlens.session import run_dir
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
 from rentlens.sources.tables import read_table
 
@@ -264,7 +265,7 @@ def check_prices(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -
     store = run_dir(spark, "check-prices")
     jobs.run_check_prices(spark, _obs(spark, folder), read_table(spark, folder, "listings"),
                           _hist(spark, folder), store, 1, as_of)
-    return S.read_runs(spark, store, "prices", jobs.PRICE_SCHEMA)
+    return P.checked_prices(spark, store)
 
 
 # -- check_price_pages ----------------------------------------------------
@@ -302,10 +303,9 @@ WHERE {int_text('price_chf')} IS NULL OR url NOT IN (SELECT url FROM price_histo
 
 # -- backfill_price_checks ------------------------------------------------
 def backfill_price_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Append to a new store every row that daily price checks would, day by
-    day in date order, and return them."""
-    store, run = run_dir(spark, "backfill"), S.run_name("backfill", 0)
-    S.write_run(H.backfill_changes(_obs(spark, folder), read_table(spark, folder, "listings"),
-                                   _hist(spark, folder)), store, "prices", run)
-    S.commit_run(spark, store, run)
-    return S.read_runs(spark, store, "prices", jobs.PRICE_SCHEMA)
+    """Append to a new store every row that daily price checks would, in date
+    order, and return them."""
+    store = run_dir(spark, "backfill")
+    jobs.run_backfill(spark, _obs(spark, folder), read_table(spark, folder, "listings"),
+                      _hist(spark, folder), store)
+    return P.checked_prices(spark, store)

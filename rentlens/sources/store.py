@@ -56,6 +56,15 @@ def committed_runs(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema("note string, run string").parquet(path).select("run").distinct()
 
 
+def last_note(spark: SparkSession, store: str, job: str) -> str | None:
+    """The greatest note among the finished runs of ``job``, such as its last day."""
+    path = table_dir(store, RUNS)
+    if not _fs_exists(spark, path):
+        return None
+    runs = spark.read.schema("note string, run string").parquet(path)
+    return runs.where(F.substring_index("run", "-", 1) == job).agg(F.max("note")).first()[0]
+
+
 def read_runs(spark: SparkSession, store: str, table: str, schema: StructType | str,
               other_than: str | None = None) -> DataFrame:
     """Rows of all committed runs of ``table``, or of all but one: a run that is

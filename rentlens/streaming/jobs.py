@@ -16,7 +16,7 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from rentlens.functions.text import int_or_null, is_integer_text
@@ -25,6 +25,7 @@ from rentlens.operators import frontier as U
 from rentlens.operators import history as H
 from rentlens.operators import listings as L
 from rentlens.session import checkpoint_root, ensure_on_workers
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -139,7 +140,6 @@ def _schema_of(spark, store, table, cols) -> StructType:
 LISTING_SCHEMA = ("url string, address string, zip string, city string, canton string, price_chf bigint, "
     "rooms string, area_m2 bigint, floor string, utilities_chf bigint, date_available date, "
     "date_scraped date, date_last_seen date")
-PRICE_SCHEMA = ("url string, date date, price_chf bigint, seq bigint")
 
 
 def ingest_batch(spark: SparkSession, raw: DataFrame, listings: DataFrame, prices: DataFrame,
@@ -155,11 +155,9 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, listings: DataFrame, price
     earlier = S.read_runs(spark, store, "listings", LISTING_SCHEMA, other_than=run)
     known = listings.select("url").unionByName(earlier.select("url"))
     fresh = L.new_listings(valid, known)
-    earlier_prices = S.read_runs(spark, store, "prices", PRICE_SCHEMA, other_than=run)
-    top = (prices.select("seq").unionByName(earlier_prices.select("seq"))
-           .agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")))
     first = fresh.select("url", F.col("date_scraped").alias("date"), "price_chf")
-    first = S.with_sequence(first, top, ["date", "url"])
+    first = S.with_sequence(first, P.last_number(P.stored_prices(spark, prices, store, run)),
+                            ["date", "url"])
     S.write_run(fresh, store, "listings", run)
     S.write_run(first.select("url", "date", "price_chf", "seq"), store, "prices", run)
     S.write_run(rejects, store, "rejects", run)
@@ -182,53 +180,57 @@ def stream_listings(spark: SparkSession, source: DataFrame, listings: DataFrame,
 
 # -- price changes --------------------------------------------------------
 CHANGE_OUT = ("url string, day int, price_chf bigint, seq bigint, outcome string")
-CHANGE_STATE = ("has_seed boolean, day int, seq bigint, price bigint, max_seq bigint")
-
-
-def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    """Per URL: skip seqs already applied, reject URLs without history and
-    invalid prices, append a price that differs from the latest stored or
-    appended one (latest by (date, seq))."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    order = pdf["seq"].to_numpy().argsort(kind="stable")
-    seqs = pdf["seq"].to_numpy()[order].tolist()
-    days = pdf["day"].to_numpy()[order].tolist()
-    price_col = pdf["price_int"].to_numpy()[order].tolist()
-    valid = pdf["valid"].to_numpy()[order].tolist()
-    if state.exists:
-        has_seed, day, seq, price, max_seq = state.get
-    else:
-        has_seed = bool(pdf["has_seed"].iloc[0])
-        day = int(pdf["seed_day"].iloc[0]) if has_seed else None
-        seq = int(pdf["seed_seq"].iloc[0]) if has_seed else None
-        price = int(pdf["seed_price"].iloc[0]) if has_seed else None
-        max_seq = None
-    out_day, out_price, out_seq, out_kind = [], [], [], []
-    for i, s in enumerate(seqs):
-        if max_seq is not None and s <= max_seq:
-            continue
-        max_seq = s
-        p = price_col[i]
-        if not has_seed or not valid[i]:
-            out_day.append(days[i])
-            out_price.append(None)
-            out_seq.append(s)
-            out_kind.append("no_history" if valid[i] else "bad_price")
-            continue
-        if p != price:
-            out_day.append(days[i])
-            out_price.append(p)
-            out_seq.append(s)
-            out_kind.append("change")
-            if (days[i], s) > (day, seq):
-                day, seq, price = days[i], s, p
-    state.update((has_seed, day, seq, price, max_seq))
-    if out_seq:
-        yield pd.DataFrame({"url": key[0], "day": out_day,
-                            "price_chf": pd.array(out_price, dtype="Int64"),
-                            "seq": out_seq, "outcome": out_kind})
+CHANGE_STATE = ("day int, seq bigint, price bigint, max_seq bigint")
+BUCKETS = 256
+
+
+class PriceLog(StatefulProcessor):
+    """The price rule for one bucket of adverts.
+
+    The state maps each URL to its latest price with day and order, and to the
+    greatest ``seq`` applied. One call handles all rows of a bucket, so the
+    number of calls does not grow with the adverts. A URL without stored prices
+    has no latest price, and its rows are rejected."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.urls = handle.getMapState("urls", "url string", CHANGE_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["url", "seq"], kind="stable")
+        columns = [pdf[c].tolist() for c in ("url", "seq", "day", "price_int", "valid", "has_seed",
+                                             "seed_day", "seed_price")]
+        out, url = [], None
+        for u, s, d, p, valid, seeded, seed_day, seed_price in zip(*columns):
+            if u != url:
+                if url is not None:
+                    self._keep(url, latest, max_seq)
+                url, found = u, self.urls.getValue((u,))
+                if found is None:
+                    latest = (seed_day, P.BEFORE_ALL, seed_price) if seeded else None
+                    max_seq = None
+                else:
+                    latest = None if found[1] is None else tuple(found[:3])
+                    max_seq = found[3]
+            if max_seq is not None and s <= max_seq:
+                continue
+            max_seq = s
+            if latest is None or not valid:
+                out.append((u, d, None, s, "no_history" if valid else "bad_price"))
+            elif p != latest[2]:
+                out.append((u, d, p, s, "change"))
+                if (d, s) > latest[:2]:
+                    latest = (d, s, p)
+        self._keep(url, latest, max_seq)
+        if out:
+            frame = pd.DataFrame(out, columns=["url", "day", "price_chf", "seq", "outcome"],
+                                 dtype=object)
+            yield frame.astype({"price_chf": "Int64", "seq": "int64", "day": "int32"})
+
+    def _keep(self, url, latest, max_seq) -> None:
+        self.urls.updateValue((url,), (*(latest or (None, None, None)), max_seq))
+
+    def close(self) -> None:
+        pass
 
 
 def stream_price_changes(spark: SparkSession, source: DataFrame, prices: DataFrame,
@@ -240,27 +242,29 @@ def stream_price_changes(spark: SparkSession, source: DataFrame, prices: DataFra
     # Materialised once at start (a reliable checkpoint), so each micro-batch
     # joins one row per URL instead of re-aggregating the whole price log.
     checkpoint_root(spark)
-    seeds = H.latest_price(prices).select(
-        "url", F.datediff("date", epoch).alias("seed_day"), F.col("seq").alias("seed_seq"),
+    seeds = H.latest_price(P.stored_prices(spark, prices, store)).select(
+        "url", F.datediff("date", epoch).alias("seed_day"),
         F.col("price_chf").alias("seed_price")).checkpoint(eager=True)
     rows = (source.select("url", "seq", F.datediff("date", epoch).alias("day"),
                           int_or_null("price_chf").alias("price_int"))
             .join(seeds, "url", "left")
             .withColumns({"valid": F.col("price_int").isNotNull(),
-                          "has_seed": F.col("seed_seq").isNotNull()})
+                          "has_seed": F.col("seed_price").isNotNull(),
+                          "bucket": F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int")})
             # Without nulls these columns stay integers in pandas, exact to 64 bits.
-            .na.fill(0, ["price_int", "seed_day", "seed_seq", "seed_price"]))
-    changes = rows.groupBy("url").applyInPandasWithState(
-        _apply_changes, CHANGE_OUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
+            .na.fill(0, ["price_int", "seed_day", "seed_price"]))
+    changes = rows.groupBy("bucket").transformWithStateInPandas(
+        PriceLog(), CHANGE_OUT, "Append", "None")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         run = S.run_name("stream_price_changes", batch_id)
         batch = batch.withColumn("date", F.date_add(epoch, F.col("day"))).persist()
-        S.write_run(batch.where(F.col("outcome") == "change")
-                    .select("url", "date", "price_chf", "seq"), store, "prices", run)
+        found = batch.where(F.col("outcome") == "change")
+        history = P.stored_prices(spark, prices, store, run)
+        S.write_run(P.number_changes(found, history, found), store, "prices", run)
         S.write_run(batch.where(F.col("outcome") != "change")
                     .select("url", "date", "seq", F.col("outcome").alias("reason")),
-                    store, "rejects", run)
+                    store, "price_rejects", run)
         S.commit_run(spark, store, run)
         batch.unpersist()
 

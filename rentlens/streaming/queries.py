@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import frontier as U
 from rentlens.session import run_dir
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
 from rentlens.sources.tables import read_table, table_path
 from rentlens.streaming import jobs as J
@@ -58,7 +59,7 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = J.stream_price_changes(spark, _stream(spark, folder, "price_observations"),
                                    read_table(spark, folder, "price_history"),
                                    f"{base}/store", f"{base}/checkpoint")
-    return S.read_runs(spark, store, "prices", J.PRICE_SCHEMA)
+    return P.checked_prices(spark, store)
 
 
 def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.html import with_xml, xpath_values
 from rentlens.operators import history as H
+from rentlens.sources import prices as P
 from rentlens.sources.csv import compare_round_trip, read_csv, write_csv_tables
 from rentlens.sources.store import read_runs
 from rentlens.streaming import jobs as J
@@ -18,8 +19,8 @@ def test_large_prices_are_exact_in_every_form_of_the_price_log(spark, scratch):
     prices = [BIG + k for k in (1, 1, 2, 3, 3, 2, 4, 5, 5, 6, 7, 7)]
     rows = [("u", DAY + datetime.timedelta(days=k // 3 - (k == 7)), p, 100 + k)
             for k, p in enumerate(prices)]
-    log = spark.createDataFrame([("u", datetime.date(2024, 1, 1), BIG, 1)], J.PRICE_SCHEMA)
-    cand = spark.createDataFrame(rows, J.PRICE_SCHEMA)
+    log = spark.createDataFrame([("u", datetime.date(2024, 1, 1), BIG, 1)], P.PRICE_SCHEMA)
+    cand = spark.createDataFrame(rows, P.PRICE_SCHEMA)
     state, expected = (datetime.date(2024, 1, 1), 1, BIG), []
     for _, day, price, seq in rows:
         if price != state[2]:
@@ -38,10 +39,10 @@ def test_large_prices_are_exact_in_every_form_of_the_price_log(spark, scratch):
         .write.parquet(source)
     J.stream_price_changes(spark, J.stream_source(spark, source, more.schema), log,
                            f"{scratch}/store", f"{scratch}/checkpoint")
-    got["stream"] = read_runs(spark, f"{scratch}/store", "prices", J.PRICE_SCHEMA).collect()
+    got["stream"] = P.checked_prices(spark, f"{scratch}/store").collect()
     for form, rows in got.items():
         assert sorted((r.seq, r.price_chf) for r in rows) == expected, form
-    rejects = read_runs(spark, f"{scratch}/store", "rejects", "seq bigint, reason string")
+    rejects = read_runs(spark, f"{scratch}/store", "price_rejects", "seq bigint, reason string")
     assert sorted(map(tuple, rejects.collect())) == [(300, "no_history"), (301, "bad_price")]
 
 

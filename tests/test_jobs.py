@@ -5,9 +5,9 @@ import os
 
 from rentlens.operators import history as H
 from rentlens.plans import jobs, prices
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
 from rentlens.sources.tables import read_table
-from rentlens.streaming.jobs import PRICE_SCHEMA
 
 
 def _tables(spark, folder):
@@ -20,7 +20,7 @@ def test_check_prices_job_is_idempotent(spark, data_root, scratch):
     obs, listings, history = _tables(spark, folder)
     for _ in range(2):
         jobs.run_check_prices(spark, obs, listings, history, scratch, 1, "2024-05-31")
-    got = S.read_runs(spark, scratch, "prices", PRICE_SCHEMA)
+    got = P.checked_prices(spark, scratch)
     expected = prices.check_prices(spark, folder)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     rejects = S.read_runs(spark, scratch, "price_rejects", jobs.REJECT_SCHEMA)
@@ -37,7 +37,7 @@ def test_backfill_job_equals_one_pass_and_resumes(spark, data_root, scratch):
     rest = jobs.run_backfill(spark, span, listings, history, scratch)
     assert rest and set(ran).isdisjoint(rest)
     assert jobs.run_backfill(spark, span, listings, history, scratch) == []
-    got = S.read_runs(spark, scratch, "prices", PRICE_SCHEMA)
+    got = P.checked_prices(spark, scratch)
     expected = H.backfill_changes(span, listings, history)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 

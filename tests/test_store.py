@@ -3,16 +3,17 @@
 import datetime
 
 from rentlens.plans import jobs
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
 
 DAY = datetime.date(2024, 5, 30)
 
 
 def test_a_first_run_without_rows_can_be_read(spark, scratch):
-    none = spark.createDataFrame([], jobs.PRICE_SCHEMA)
+    none = spark.createDataFrame([], P.PRICE_SCHEMA)
     S.write_run(none, scratch, "prices", "a-1")
     S.commit_run(spark, scratch, "a-1")
-    got = S.read_runs(spark, scratch, "prices", jobs.PRICE_SCHEMA)
+    got = S.read_runs(spark, scratch, "prices", P.PRICE_SCHEMA)
     assert got.columns == ["url", "date", "price_chf", "seq"] and got.count() == 0
 
 
@@ -33,9 +34,9 @@ def test_a_backfill_after_a_price_check_logs_nothing_twice(spark, scratch):
         [(s, "u", DAY, str(p), None) for s, p in ((10, 5), (11, 6), (12, 5))],
         "seq bigint, url string, date date, price_chf string, fetched_at timestamp")
     stored = spark.createDataFrame([("u", DAY)], "url string, date_last_seen date")
-    log = spark.createDataFrame([("u", datetime.date(2024, 1, 1), 4, 1)], jobs.PRICE_SCHEMA)
+    log = spark.createDataFrame([("u", datetime.date(2024, 1, 1), 4, 1)], P.PRICE_SCHEMA)
     jobs.run_check_prices(spark, obs, stored, log, scratch, 1, "2024-05-31")
     jobs.run_backfill(spark, obs, stored, log, scratch)
     jobs.run_check_prices(spark, obs, stored, log, scratch, 2, "2024-05-31")
-    seqs = [r.seq for r in S.read_runs(spark, scratch, "prices", jobs.PRICE_SCHEMA).collect()]
+    seqs = [r.seq for r in P.checked_prices(spark, scratch).collect()]
     assert sorted(seqs) == [10, 11, 12]

@@ -11,6 +11,7 @@ from rentlens.operators import campaign as C
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
 from rentlens.operators import listings as L
+from rentlens.sources import prices as P
 from rentlens.sources import store as S
 from rentlens.sources.tables import read_table, table_path
 from rentlens.streaming import jobs as J
@@ -71,7 +72,7 @@ def test_stream_price_changes_equals_replay(spark, sf01, scratch):
     prices = read_table(spark, sf01, "price_history")
     store, ck = f"{scratch}/store", f"{scratch}/ck"
     _run_twice(add, stream, lambda s: J.stream_price_changes(spark, s, prices, store, ck))
-    got = S.read_runs(spark, store, "prices", J.PRICE_SCHEMA)
+    got = P.checked_prices(spark, store)
     obs = H.parse_prices(H.dedupe_by_seq(read_table(spark, sf01, "price_observations")))
     expected = H.log_price_changes(obs.select("url", "date", "price_chf", "seq"), prices)
     assert _rows(got) == _rows(expected)
@@ -109,7 +110,7 @@ def test_stream_listings_equals_batch_ingest(spark, sf01, scratch):
     valid, _ = L.split_valid(read_table(spark, sf01, "raw_listings"))
     expected = L.new_listings(valid, listings)
     assert _rows(got) == _rows(expected.select(*got.columns))
-    first = S.read_runs(spark, store, "prices", J.PRICE_SCHEMA)
+    first = S.read_runs(spark, store, "prices", P.PRICE_SCHEMA)
     assert first.count() == got.count() == first.select("url").distinct().count()
     top = prices.agg(F.max("seq")).first()[0]
     assert first.agg(F.min("seq")).first()[0] > top
