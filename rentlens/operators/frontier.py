@@ -315,6 +315,30 @@ def attach_context(seeds: DataFrame, pages: DataFrame) -> DataFrame:
             .select("page_id", "depth", "canton", "url_template"))
 
 
+STAGES = ("linked", "requested", "fetched", "extracted", "valid", "stored")
+
+
+def advert_coverage(pages: DataFrame, raw: DataFrame, valid: DataFrame,
+                    listings: DataFrame) -> DataFrame:
+    """Every advert that result pages link to, with the first day of a link and
+    the furthest of ``STAGES`` it reached. Adverts are URLs without their query.
+
+    Each table marks its adverts with a stage, and one aggregate picks the
+    furthest, so nothing is joined."""
+    details = pages.where("kind = 'detail'").select(
+        "url", F.when(F.col("status") == 200, 2).otherwise(1).alias("stage"))
+    marks = details
+    for table, stage in ((raw, 3), (valid, 4), (listings, 5)):
+        marks = marks.union(table.select("url", F.lit(stage)))
+    links = advert_links(result_pages(pages)).select("url", F.lit(0).alias("stage"), "fetch_date")
+    rows = marks.withColumn("fetch_date", F.lit(None).cast("date")).unionByName(links)
+    names = F.array(*[F.lit(s) for s in STAGES])
+    return (rows.groupBy(F.substring_index("url", "?", 1).alias("advert"))
+            .agg(F.min("fetch_date").alias("first_linked"), F.max("stage").alias("stage"))
+            .where("first_linked IS NOT NULL")
+            .select("advert", "first_linked", F.get(names, "stage").alias("stage")))
+
+
 def last_status(pages: DataFrame) -> DataFrame:
     """``status`` (200 or 404) and ``fetched_at`` of the latest detail or price
     fetch of each advert; ``key`` is its URL without the query."""

@@ -7,12 +7,13 @@ Valid plus rejected rows always equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import (blank_to_null, dmy_date_or_null, int_or_null,
                                      is_four_digits, present)
 from rentlens.functions.urls import host
+from rentlens.operators.groups import linked_groups
 
 LISTING_COLUMNS = ("url", "address", "zip", "city", "canton", "price_chf", "rooms",
                    "area_m2", "floor", "utilities_chf", "date_available",
@@ -22,12 +23,6 @@ RAW_TEXT_FIELDS = ("address", "zip_code", "city", "canton", "rooms", "area_m2",
 REJECT_REASONS = ("bad_price", "bad_zip", "no_rooms", "no_address", "no_city", "no_canton")
 
 
-def ensure_columns(df: DataFrame, schema: dict[str, str]) -> DataFrame:
-    """Add each absent column of ``schema`` as a typed null."""
-    missing = {n: F.lit(None).cast(t) for n, t in schema.items() if n not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
 def reject_reason(df: DataFrame) -> DataFrame:
     """Adds ``reject_reason``: the first failed check, null for a valid row."""
     reason = (F.when(int_or_null("price_chf").isNull(), F.lit("bad_price"))
@@ -184,6 +179,66 @@ def new_listing_rent_index(listings: DataFrame, accuracy: int = 10000) -> DataFr
                  F.avg("price_chf").alias("avg_rent")))
 
 
+def flat_place(address: str = "address") -> Column:
+    """An address without white space and case, to compare flats by."""
+    return F.regexp_replace(F.lower(address), r"(?U)\s+", "")
+
+
+def flat_register(listings: DataFrame) -> DataFrame:
+    """Every advert (URL without its query) with the flat it offers: the smallest
+    advert of that flat, and how many there are. Rows that agree in address, zip
+    and rooms offer one flat, and so do adverts connected by such rows. A row
+    without one of the three says nothing about its flat."""
+    rows = listings.select(F.substring_index("url", "?", 1).alias("name"), F.when(
+        F.col("address").isNotNull() & F.col("zip").isNotNull() & F.col("rooms").isNotNull(),
+        F.struct(flat_place().alias("place"), "zip", "rooms")).alias("trait"))
+    rows = rows.withColumn("trait", F.coalesce("trait", F.struct(
+        F.lit("").alias("place"), F.lit("").alias("zip"), F.col("name").alias("rooms")))).distinct()
+    flats = linked_groups(rows)
+    sizes = flats.groupBy("first").agg(F.count(F.lit(1)).alias("adverts"))
+    return flats.join(sizes, "first").select(
+        F.col("name").alias("advert"), F.col("first").alias("flat"), "adverts")
+
+
+def offer_by_day(listings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per canton and day: adverts on offer, those first seen that day, those with
+    a price and the exact median of these prices.
+
+    No advert is repeated for each of its days. Adverts are counted where they
+    begin and end to have a price, and running totals per canton and price give
+    the days between, so the work after that depends on the calendar and the
+    number of different prices only."""
+    adverts = listings.groupBy("url").agg(
+        F.min("canton").alias("canton"), F.min("date_scraped").alias("first"),
+        F.max("date_last_seen").alias("last"))
+    log = prices.groupBy("url", "date").agg(F.max_by("price_chf", "seq").alias("price"))
+    until = F.lead("date").over(Window.partitionBy("url").orderBy("date"))
+    priced = (log.withColumn("until", until).join(adverts, "url").select(
+        "canton", "price", F.greatest("date", "first").alias("begin"),
+        F.least(F.date_sub("until", 1), "last").alias("end")).where("begin <= end"))
+
+    def daily(spans: DataFrame, *keys: str) -> DataFrame:
+        """``n`` spans (begin, end) on each day that has any, by ``keys``."""
+        steps = F.array(F.struct(F.col("begin").alias("day"), F.lit(1).alias("step")),
+                        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("step")))
+        order = Window.partitionBy(*keys).orderBy("day")
+        totals = (spans.select(*keys, F.inline(steps)).groupBy(*keys, "day")
+                  .agg(F.sum("step").alias("step"))
+                  .select(*keys, "day", F.sum("step").over(order).alias("n"),
+                          F.date_sub(F.lead("day").over(order), 1).alias("to")))
+        return totals.where("n > 0").select(*keys, "n", F.explode(F.sequence("day", "to")).alias("day"))
+
+    offer = daily(adverts.select("canton", F.col("first").alias("begin"), F.col("last").alias("end"))
+                  .where("begin <= end"), "canton")
+    new = adverts.groupBy("canton", F.col("first").alias("day")).agg(F.count(F.lit(1)).alias("new"))
+    rents = daily(priced, "canton", "price").groupBy("canton", "day").agg(
+        F.sum("n").alias("priced"), F.percentile("price", 0.5, F.col("n")).alias("median_price"))
+    none = F.lit(0).cast("bigint")
+    return (offer.join(new, ["canton", "day"], "left").join(rents, ["canton", "day"], "left").select(
+        "canton", "day", F.col("n").alias("adverts"), F.coalesce("new", none).alias("new_adverts"),
+        F.coalesce("priced", none).alias("priced"), "median_price"))
+
+
 def relisted_adverts(listings: DataFrame, gone: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Adverts that disappeared and the first later advert of the same flat.
 
@@ -195,8 +250,7 @@ def relisted_adverts(listings: DataFrame, gone: DataFrame, as_of: str, days: int
     adverts last seen on one day share their successor, so the ordered pass sees
     at most two rows per flat and day, however many adverts a flat has."""
     key = F.substring_index("url", "?", 1)
-    place = F.regexp_replace(F.lower("address"), r"(?U)\s+", "")
-    rows = listings.select(key.alias("key"), place.alias("place"), "zip", "rooms",
+    rows = listings.select(key.alias("key"), flat_place().alias("place"), "zip", "rooms",
                            "date_scraped", "date_last_seen")
     adverts = rows.groupBy("key").agg(F.min("date_scraped").alias("first_seen"),
                                       F.max("date_last_seen").alias("last_seen"))

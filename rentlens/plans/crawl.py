@@ -238,3 +238,11 @@ JOIN r y ON y.place = x.place AND y.zip = x.zip AND y.rooms = x.rooms AND y.key
 JOIN a n ON n.key = y.key AND n.first_seen > o.last_seen
 QUALIFY row_number() OVER (PARTITION BY o.key ORDER BY n.first_seen, n.key) = 1
 """
+
+
+# -- advert_coverage ------------------------------------------------------
+def advert_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each advert seen on result pages came through the crawl."""
+    raw = read_table(spark, folder, "raw_listings")
+    return U.advert_coverage(_pages(spark, folder), raw, L.validate_listings(raw),
+                             _listings(spark, folder))

@@ -34,8 +34,18 @@ def stored_listings(spark: SparkSession, store: str, other_than: str | None = No
                              S.read_runs(spark, store, "sightings", SIGHTING_SCHEMA, other_than))
 
 
+def whole_store(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored advert and price as one table; ``table_name`` tells them apart."""
+    listings = stored_listings(spark, store).withColumn("table_name", F.lit("listings"))
+    prices = S.read_runs(spark, store, "prices", P.PRICE_SCHEMA).withColumn(
+        "table_name", F.lit("price_history"))
+    columns = [c.split()[0] for c in LISTING_SCHEMA.split(", ")]
+    return listings.unionByName(prices, allowMissingColumns=True).select(
+        "table_name", *columns, "date", "seq")
+
+
 def run_days(spark: SparkSession, seen: DataFrame, raw: DataFrame, observations: DataFrame,
-             store: str, days_at_once: int = 31) -> list[str]:
+             store: str, days_at_once: int = 100) -> list[str]:
     """Run the routine for every day after the last finished one; return the days.
 
     ``seen`` (url, date) are adverts linked on result pages, ``raw`` extracted
@@ -57,7 +67,8 @@ def run_days(spark: SparkSession, seen: DataFrame, raw: DataFrame, observations:
             seen.where(F.col("date").between(first, last)),
             raw.where(F.col("date_scraped").between(first, last)),
             observations.where(F.col("date").between(first, last)), stored, H.latest_price(history))
-        new = span.prices.drop("day").persist()
+        # Every other result builds on the new adverts, and numbering reads twice.
+        fresh, new = span.listings.persist(), span.prices.drop("day").persist()
         numbered = S.with_sequence(new, P.last_number(history), ["date", "observation_seq", "url"])
         S.write_run(span.listings.drop("day"), store, "listings", run)
         S.write_run(span.rejects.drop("day"), store, "rejects", run)
@@ -65,7 +76,7 @@ def run_days(spark: SparkSession, seen: DataFrame, raw: DataFrame, observations:
         S.write_run(numbered, store, "prices", run)
         S.write_run(span.price_rejects.drop("day"), store, "price_rejects", run)
         S.commit_run(spark, store, run, note=str(last))
-        for df in (history, stored, new):
+        for df in (history, stored, fresh, new):
             df.unpersist()
     return [str(d) for d in days]
 
@@ -83,12 +94,11 @@ def run_daily_crawl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_store(spark: SparkSession, pages: DataFrame, store: str,
-                  days_at_once: int = 31) -> list[str]:
+                  days_at_once: int = 100) -> list[str]:
     """Rebuild listings, sightings and prices in ``store`` from archived pages.
 
     Extraction rules that have changed since then apply to all pages. Every page
-    is tidied once; what was read is kept beside the store's own scratch space.
-    A second call goes on after the last finished day."""
+    is tidied once, and what was read is written to the shared scratch folder. A second call goes on after the last finished day."""
     read = run_dir(spark, "read-pages")
     U.sightings(pages).write.parquet(f"{read}/seen")
     extract_listings(pages).withColumnRenamed("page_id", "item_id").write.parquet(f"{read}/adverts")

@@ -80,7 +80,7 @@ def run_check_price_pages(spark: SparkSession, pages: DataFrame, listings: DataF
 
 
 def run_backfill(spark: SparkSession, observations: DataFrame, listings: DataFrame,
-                 prices: DataFrame, store: str, days_at_once: int = 31) -> list[str]:
+                 prices: DataFrame, store: str, days_at_once: int = 100) -> list[str]:
     """Run the daily price check for every observation day in date order.
 
     Day D checks the observations dated D whose URL is active on D against the

@@ -330,3 +330,41 @@ SELECT canton, CAST(days AS INT) AS days, CAST(at_risk AS BIGINT) AS at_risk, en
   product(1 - ended / at_risk) OVER (PARTITION BY canton ORDER BY days) AS share_online
 FROM d WHERE ended > 0
 """
+
+
+# -- flat_register --------------------------------------------------------
+def flat_register(spark: SparkSession, folder: str) -> DataFrame:
+    """All adverts of both portals grouped by the flat they offer."""
+    columns = ("url", "address", "zip", "rooms")
+    return L.flat_register(_listings(spark, folder).select(*columns).union(
+        read_table(spark, folder, "june_listings").select(*columns)))
+
+
+FLAT_REGISTER_SQL = """
+WITH RECURSIVE r AS (
+  SELECT DISTINCT split_part(url, '?', 1) AS advert, regexp_replace(lower(address), '\\s+', '', 'g') AS p,
+    zip, rooms FROM (SELECT url, address, zip, rooms FROM listings
+                     UNION ALL SELECT url, address, zip, rooms FROM june_listings)),
+e AS (SELECT DISTINCT a.advert AS a, b.advert AS b FROM r a JOIN r b USING (p, zip, rooms)),
+walk AS (SELECT advert AS a, advert AS b FROM r
+         UNION SELECT walk.a, e.b FROM walk JOIN e ON walk.b = e.a)
+SELECT a AS advert, min(b) AS flat, count(DISTINCT b) AS adverts FROM walk GROUP BY a
+"""
+
+
+# -- rental_offer_by_day --------------------------------------------------
+def rental_offer_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Adverts on offer and their median rent, per canton and day."""
+    return L.offer_by_day(_listings(spark, folder), read_table(spark, folder, "price_history"))
+
+
+RENTAL_OFFER_BY_DAY_SQL = """
+WITH a AS (SELECT url, min(canton) AS canton, min(date_scraped) AS first, max(date_last_seen) AS last
+           FROM listings GROUP BY url),
+d AS (SELECT url, canton, first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM a),
+p AS (SELECT url, date, arg_max(price_chf, seq) AS price FROM price_history GROUP BY url, date)
+SELECT d.canton, d.day, count(*) AS adverts, count(*) FILTER (d.day = d.first) AS new_adverts,
+  count(p.price) AS priced, quantile_cont(CAST(p.price AS DOUBLE), 0.5) AS median_price
+FROM d ASOF LEFT JOIN p ON d.url = p.url AND d.day >= p.date GROUP BY ALL
+"""

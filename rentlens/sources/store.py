@@ -13,6 +13,9 @@ batch. Jobs may share a store and number their runs as they like:
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +23,8 @@ from pyspark.sql.types import StructType
 from rentlens.session import checkpoint_root
 
 RUNS = "runs"
+RECORD = "note string, merged string"
+SNAPSHOT = "snapshot"
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -46,23 +51,66 @@ def write_run(df: DataFrame, store: str, table: str, run: str) -> None:
 
 def commit_run(spark: SparkSession, store: str, run: str, note: str = "") -> None:
     """Record ``run`` as finished; its partitions become visible."""
-    write_run(spark.createDataFrame([(note,)], "note string"), store, RUNS, run)
+    write_run(spark.createDataFrame([(note, None)], RECORD), store, RUNS, run)
 
 
-def committed_runs(spark: SparkSession, store: str) -> DataFrame:
+def _records(spark: SparkSession, store: str) -> DataFrame:
     path = table_dir(store, RUNS)
+    schema = RECORD + ", run string"
     if not _fs_exists(spark, path):
-        return spark.createDataFrame([], "run string")
-    return spark.read.schema("note string, run string").parquet(path).select("run").distinct()
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def committed_runs(spark: SparkSession, store: str) -> DataFrame:
+    """Names of the finished runs, without those that a snapshot stands for."""
+    records = _records(spark, store)
+    merged = records.select(F.col("merged").alias("run"))
+    return records.select("run").distinct().join(merged, "run", "left_anti")
 
 
 def last_note(spark: SparkSession, store: str, job: str) -> str | None:
     """The greatest note among the finished runs of ``job``, such as its last day."""
-    path = table_dir(store, RUNS)
-    if not _fs_exists(spark, path):
-        return None
-    runs = spark.read.schema("note string, run string").parquet(path)
-    return runs.where(F.substring_index("run", "-", 1) == job).agg(F.max("note")).first()[0]
+    run = F.coalesce("merged", "run")
+    return (_records(spark, store).where(F.substring_index(run, "-", 1) == job)
+            .agg(F.max("note")).first()[0])
+
+
+def merge_runs(spark: SparkSession, store: str) -> list[str]:
+    """Merge all finished runs into one snapshot; return the runs it stands for.
+
+    The snapshot is a run of its own. Its record names the merged runs, and
+    writing that record is what makes readers switch, in all tables at once. A
+    merge that stops before leaves the runs as they are, and runs that finish
+    meanwhile are not named, so they stay readable. The folders of the runs
+    returned, ``<table>/run=<name>``, may be removed once no reader that started
+    earlier is left; this function removes nothing."""
+    runs = sorted(r.run for r in committed_runs(spark, store).collect())
+    if len(runs) < 2:
+        return []
+    snapshot = f"{SNAPSHOT}-{uuid.uuid4().hex[:12]}"
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    named = spark.createDataFrame([(r,) for r in runs], "run string")
+    for status in fs.listStatus(root):
+        table = status.getPath().getName()
+        if table == RUNS or not status.isDirectory():
+            continue
+        # Jobs may add columns of their own to a shared table.
+        reader = spark.read.option("mergeSchema", "true")
+        try:
+            rows = reader.parquet(table_dir(store, table))
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            continue        # no run has written a row
+        rows = rows.withColumn("run", F.col("run").cast("string"))
+        write_run(rows.join(named, "run", "left_semi"), store, table, snapshot)
+    earlier = _records(spark, store).join(named, "run", "left_semi").select("note", F.coalesce(
+        "merged", "run").alias("merged"))
+    also = named.select(F.lit(None).cast("string").alias("note"), F.col("run").alias("merged"))
+    write_run(earlier.union(also).distinct().coalesce(1), store, RUNS, snapshot)
+    return runs
 
 
 def read_runs(spark: SparkSession, store: str, table: str, schema: StructType | str,

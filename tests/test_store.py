@@ -40,3 +40,29 @@ def test_a_backfill_after_a_price_check_logs_nothing_twice(spark, scratch):
     jobs.run_check_prices(spark, obs, stored, log, scratch, 2, "2024-05-31")
     seqs = [r.seq for r in P.checked_prices(spark, scratch).collect()]
     assert sorted(seqs) == [10, 11, 12]
+
+
+def test_a_snapshot_replaces_its_runs_at_once(spark, scratch):
+    """Jobs write different columns; one run is empty and one never finished."""
+    def write(run, rows, schema="url string, seq bigint"):
+        S.write_run(spark.createDataFrame(rows, schema), scratch, "prices", run)
+
+    def read():
+        rows = S.read_runs(spark, scratch, "prices", "url string, seq bigint, page_id bigint")
+        return sorted(map(tuple, rows.collect()), key=repr)
+
+    write("a-1", [("u", 1), ("u", 1)])
+    write("a-2", [("v", 2, 7)], "url string, seq bigint, page_id bigint")
+    write("a-3", [])
+    write("stopped-1", [("w", 9)])
+    for run, note in (("a-1", "x"), ("a-2", "z"), ("a-3", "y")):
+        S.commit_run(spark, scratch, run, note)
+    before = read()
+    assert before == [("u", 1, None), ("u", 1, None), ("v", 2, 7)]
+    assert S.merge_runs(spark, scratch) == ["a-1", "a-2", "a-3"]
+    assert read() == before and S.merge_runs(spark, scratch) == []
+    write("a-4", [("x", 3)])
+    S.commit_run(spark, scratch, "a-4", "w")
+    assert len(S.merge_runs(spark, scratch)) == 2
+    assert read() == sorted([*before, ("x", 3, None)], key=repr)
+    assert S.last_note(spark, scratch, "a") == "z" and S.last_note(spark, scratch, "b") is None
