@@ -2,7 +2,7 @@
 
 Fetched pages are HTML, not XML: they carry ``&nbsp;``, unclosed ``<br>``,
 a doctype and script bodies holding markup. Spark's ``xpath`` family needs
-well-formed XML. :func:`tidy_html` re-emits each page as balanced, escaped
+well-formed XML. :func:`tidy` re-emits each page as balanced, escaped
 markup using the standard library's ``html.parser`` (an event tokenizer);
 the XPath evaluation itself stays in the JVM.
 
@@ -23,7 +23,6 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -147,20 +146,6 @@ def tidy(html: str | None) -> str | None:
     return parser.result()
 
 
-@F.pandas_udf(StringType())
-def _tidy_udf(html: pd.Series) -> pd.Series:
-    return html.map(tidy, na_action="ignore")
-
-
-def tidy_html(col: Column | str) -> Column:
-    """Column expression: the page's HTML as well-formed XML (Arrow-batched).
-
-    Prefer :func:`with_xml` when later steps filter on values derived from
-    the XML: the optimizer may copy an expression into a pushed-down filter
-    and so tidy a page twice, while an operator boundary cannot be crossed."""
-    return _tidy_udf(F.col(col) if isinstance(col, str) else col)
-
-
 def with_xml(df: DataFrame, html_col: str = "html", out_col: str = "xml") -> DataFrame:
     """Replace ``html_col`` by ``out_col`` holding the tidied XML.
 

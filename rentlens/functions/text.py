@@ -126,12 +126,6 @@ def month_number(s: Column | str) -> Column:
     return F.try_element_at(mapping, _c(s))
 
 
-def recode_values(s: Column | str, mapping: dict[str, str]) -> Column:
-    """Map values through ``mapping``; unmapped values pass through."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(m, _c(s)), _c(s))
-
-
 def to_boolean(s: Column | str, true_values, false_values) -> Column:
     """Exact-match recoding: listed true values give true, listed false values
     false, anything else (null included) null."""

@@ -202,32 +202,46 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def depths(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """``url`` and ``depth``, the fewest ``steps`` (src, dst) from a start, of
+    every URL that can be reached.
+
+    Steps are joined with themselves each round, so what is known doubles in
+    depth and a chain of n pages takes about log2(n) rounds."""
+    parts = [_cut(starts.select("url").distinct().withColumn("depth", F.lit(0)))]
+    jumps, length = _cut(steps.select("src", "dst").distinct()), 1
+    while True:
+        known = _union_all(parts)
+        ahead = _cut(known.join(jumps, F.col("url") == F.col("src"))
+                     .groupBy("dst").agg((F.min("depth") + length).alias("depth"))
+                     .withColumnRenamed("dst", "url").join(known.select("url"), "url", "left_anti"))
+        if ahead.isEmpty():
+            return known
+        parts.append(ahead)
+        onward = jumps.select(F.col("src").alias("dst"), F.col("dst").alias("_end"))
+        jumps = _cut(jumps.join(onward, "dst").select("src", F.col("_end").alias("dst")).distinct())
+        length *= 2
+
+
 def reachable(seeds: DataFrame, pages: DataFrame) -> DataFrame:
-    """Breadth-first walk from the seeds through fetched result pages.
+    """All URLs that lead from the seeds through fetched result pages, with the
+    fewest links to each and whether it was fetched.
 
-    Edges come from every successful fetch of a results URL (advert, next
-    and further-page links, off-host links dropped); links on pages never
-    fetched do not exist. Each depth is one Spark job: the new level is the
-    previous level joined with the edges, anti-joined with all earlier
-    levels, and checkpointed, so every round reads short, flat lineage."""
+    Links come from every successful fetch of a results URL (advert, next and
+    further-page links, off-host links dropped); links on pages never fetched do
+    not exist. Only pages with links of their own can lead on."""
     edges = _cut(page_links(result_pages(pages))
                  .select(F.col("page_url").alias("src"), F.col("url").alias("dst"))
                  .distinct())
-    levels = [_cut(seeds.select("url").distinct().withColumn("depth", F.lit(0)))]
-    while True:
-        visited = _union_all(levels).select("url")
-        nxt = _cut(levels[-1].join(edges, levels[-1].url == edges.src)
-                   .select(F.col("dst").alias("url")).distinct()
-                   .join(visited, "url", "left_anti")
-                   .withColumn("depth", F.lit(len(levels))))
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
+    onward = edges.select(F.col("src").alias("dst")).distinct()
+    inner = depths(seeds, edges.join(onward, "dst", "left_semi"))
+    ends = edges.join(inner, F.col("src") == F.col("url")).select(
+        F.col("dst").alias("url"), (F.col("depth") + 1).alias("depth"))
     fetched = (pages.where(F.col("status") == 200).select("url").distinct()
                .withColumn("fetched", F.lit(True)))
-    return (_union_all(levels).join(fetched, "url", "left")
-            .select("url", F.col("depth").cast("int").alias("depth"),
-                    F.coalesce("fetched", F.lit(False)).alias("fetched")))
+    return (inner.union(ends).groupBy("url").agg(F.min("depth").cast("int").alias("depth"))
+            .join(fetched, "url", "left")
+            .select("url", "depth", F.coalesce("fetched", F.lit(False)).alias("fetched")))
 
 
 def pagination_depth(seeds: DataFrame, pages: DataFrame) -> DataFrame:
@@ -279,12 +293,16 @@ def attach_context(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     only seeds have a template. Of several requests for a URL the one of least
     depth counts, then the one linked from the smallest page_id. Adverts are
     matched without their query. All three columns are null for a page that no
-    link leads to. Each depth is one Spark job over links read once."""
+    link leads to.
+
+    Depths are found first. They leave one request above each URL, and following
+    these upwards, twice as far each round, finds the seed and tells whether all
+    pages on the way handed the canton on."""
     first = seed_requests(seeds).groupBy("url").agg(
         F.min(F.struct("canton", "url_template")).alias("s"))
     first = first.select("url", "s.canton", "s.url_template")
     templates = first.select("url", "url_template")
-    rp = result_pages(pages).drop("url_template").join(F.broadcast(templates), "url", "left")
+    rp = result_pages(pages).drop("url_template").join(templates, "url", "left")
     links = _cut(page_links(rp).select("page_id", "page_url", "site", "kind", "url").distinct())
     results = links.where("kind = 'results'")
 
@@ -298,12 +316,21 @@ def attach_context(seeds: DataFrame, pages: DataFrame) -> DataFrame:
                 .select("url", "r.depth", "r.canton",
                         F.lit(None).cast("string").alias("url_template")))
 
-    levels = [_cut(first.select("url", F.lit(0).alias("depth"), "canton", "url_template"))]
-    while not levels[-1].isEmpty():
-        visited = _union_all(levels).select("url")
-        levels.append(_cut(requested(levels[-1], results, F.col("url"))
-                           .join(visited, "url", "left_anti")))
-    reached = _union_all(levels)
+    depth = _cut(depths(first, results.select(F.col("page_url").alias("src"), F.col("url").alias("dst"))))
+    source = depth.select(F.col("url").alias("page_url"), (F.col("depth") + 1).alias("depth"))
+    above = (results.join(source, "page_url").join(depth, ["url", "depth"]).groupBy("url")
+             .agg(F.min(F.struct("page_id", "page_url", "site")).alias("p"))
+             .select("url", F.col("p.page_url").alias("top"), (F.col("p.site") == "gate").alias("handed")))
+    above = _cut(above.union(first.select("url", "url", F.lit(True))))
+    for _ in range(int(depth.agg(F.max("depth")).first()[0] or 0).bit_length()):
+        further = above.select(F.col("url").alias("top"), F.col("top").alias("_top"),
+                               F.col("handed").alias("_handed"))
+        above = _cut(above.join(further, "top").select(
+            "url", F.col("_top").alias("top"), (F.col("handed") & F.col("_handed")).alias("handed")))
+    canton = first.select(F.col("url").alias("top"), "canton")
+    reached = (depth.join(above, "url").join(canton, "top").join(templates, "url", "left")
+               .select("url", "depth", F.when(F.col("handed"), F.col("canton")).alias("canton"),
+                       "url_template"))
     key = F.substring_index("url", "?", 1)
     adverts = requested(reached, links.where("kind = 'detail'"), key)
     requests = (reached.withColumn("kind", F.lit("results"))
@@ -365,8 +392,8 @@ def plan_refetch(urls: DataFrame, pages: DataFrame, headers: DataFrame, as_of: s
                        lambda d: F.regexp_replace(d, r"^\s+|\s+$", ""))
     ages = F.filter(F.transform(said, lambda d: F.regexp_extract(d, r"^max-age=([0-9]{1,9})\z", 1)
                                 .try_cast("bigint")), lambda n: n.isNotNull())
-    until = F.unix_timestamp("fetched_at") + F.array_min(ages)
-    midnight = F.unix_timestamp(F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp"))
+    until = F.unix_micros(F.col("fetched_at").cast("timestamp")) + F.array_min(ages) * 1_000_000
+    midnight = F.unix_micros(F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp"))
     fresh = (until > midnight) & ~F.arrays_overlap(said, F.array(F.lit("no-cache"), F.lit("no-store")))
     last = latest_pages(pages).select("url", "page_id", "fetched_at")
     return (urls.select("url").join(last, "url", "left").join(headers, "page_id", "left")

@@ -252,9 +252,11 @@ def rent_estimate_model(spark: SparkSession, folder: str, split_date: str = "202
 
 
 # -- rental_study_table ---------------------------------------------------
-def rental_study_table(spark: SparkSession, folder: str, as_of: str = "2024-05-31") -> DataFrame:
+def rental_study_table(spark: SparkSession, folder: str, as_of: str = "2024-05-31",
+                       store: str | None = None) -> DataFrame:
     """Every stored advert once, with its flat, its time online and its price
-    course; written to a new folder and returned from there.
+    course. The table is written to ``store``, where it replaces the earlier one
+    for all readers, or to a new scratch folder, and returned from there.
 
     The price course is the change log's own: a price counts as a change if it
     differs from the one before it in order of (date, seq)."""
@@ -275,9 +277,7 @@ def rental_study_table(spark: SparkSession, folder: str, as_of: str = "2024-05-3
         (F.col("last_seen") > F.date_sub(F.lit(as_of).cast("date"), 7)).alias("online"),
         F.col("first.price_chf").alias("first_price"), F.col("last.price_chf").alias("current_price"),
         F.coalesce("price_changes", F.lit(0)).cast("bigint").alias("price_changes")))
-    path = f"{run_dir(spark, 'rental-study')}/table"
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return S.replace_table(table, store or run_dir(spark, "rental-study"), "rental_study")
 
 
 RENTAL_STUDY_TABLE_SQL = """

@@ -23,16 +23,18 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    # Text may hold line breaks. Such files cannot be split, so they stay moderate.
-    "multiLine": "true",
+    # Files with line breaks in text cannot be split, so they stay moderate.
     "maxRecordsPerFile": "1000000",
 }
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str,
-             null_tokens=NULL_TOKENS) -> DataFrame:
+             null_tokens=NULL_TOKENS, line_breaks: bool = True) -> DataFrame:
     """Read header CSV files at ``path`` into ``schema``.
 
+    Text may hold line breaks, so each file is read by one task. Without
+    ``line_breaks`` every line is a row, and large files are read in parts.
+
     A field equal to one of ``null_tokens`` becomes null; text fields keep
     leading and trailing spaces; other fields are cast with ``try_cast``,
     so a malformed value becomes null instead of failing the job."""
@@ -41,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str,
     as_text = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
     # Spark takes text equal to this option for null. As no text is, only a field
     # without quotes and content comes as null, and "" as empty text.
-    text = spark.read.options(**_OPTIONS, nullValue="\0").schema(as_text).csv(path)
+    text = spark.read.options(**_OPTIONS, nullValue="\0", multiLine=line_breaks).schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

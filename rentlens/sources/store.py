@@ -76,6 +76,19 @@ def last_note(spark: SparkSession, store: str, job: str) -> str | None:
             .agg(F.max("note")).first()[0])
 
 
+def replace_table(df: DataFrame, store: str, table: str) -> DataFrame:
+    """Write ``df`` as the whole content of a store that holds only ``table``.
+
+    The new run's record names the runs before it, so readers switch at once. As
+    after a merge, their folders are left for the operator to remove."""
+    spark = df.sparkSession
+    earlier = [(None, r.run) for r in committed_runs(spark, store).collect()]
+    run = f"{table}-{uuid.uuid4().hex[:12]}"
+    write_run(df, store, table, run)
+    write_run(spark.createDataFrame([("", None), *earlier], RECORD).coalesce(1), store, RUNS, run)
+    return read_runs(spark, store, table, df.schema)
+
+
 def merge_runs(spark: SparkSession, store: str) -> list[str]:
     """Merge all finished runs into one snapshot; return the runs it stands for.
 

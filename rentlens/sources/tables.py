@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "canton_seeds", "listings", "price_history", "price_observations",
-    "crawl_pages", "raw_listings", "bank_marketing",
-)
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -18,11 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``. Select columns afterwards; the scan
     only reads what the plan uses."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Fetched responses as a table (url, html, site, kind, canton, ...).
-
-    The crawler that fetches pages is outside this library; it saves one row
-    per response in Parquet or JSON lines."""
-    return spark.read.format(fmt).load(path)

@@ -11,7 +11,7 @@ from rentlens.functions.text import int_or_null
 from rentlens.operators import extract as X
 from rentlens.operators import frontier as U
 from rentlens.operators import history as H
-from rentlens.plans import crawl, jobs
+from rentlens.plans import crawl, jobs, listings
 from rentlens.sources import store as S
 from rentlens.sources.tables import read_table
 
@@ -102,3 +102,23 @@ def test_price_pages_are_logged_in_fetch_order_once(spark, sf01, scratch):
         jobs.run_check_price_pages(spark, some, listings, history, scratch, run, "2024-05-31")
     got = S.read_runs(spark, scratch, "prices", jobs.PAGE_PRICE_SCHEMA).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_a_page_fresh_by_half_a_second_is_not_requested(spark):
+    at = dt.datetime(2024, 5, 31, 23, 0, 0, 500_000)
+    urls = spark.createDataFrame([("u",), ("v",)], "url string")
+    pages = spark.createDataFrame(
+        [(1, "u", "price", at.date(), at, 200), (2, "v", "price", at.date(), at.replace(microsecond=0), 200)],
+        "page_id bigint, url string, kind string, fetch_date date, fetched_at timestamp, status int")
+    headers = spark.createDataFrame(
+        [(k, None, None, "max-age=3600") for k in (1, 2)],
+        "page_id bigint, etag string, last_modified string, cache_control string")
+    assert [r.url for r in U.plan_refetch(urls, pages, headers, "2024-05-31").collect()] == ["v"]
+
+
+def test_the_study_table_replaces_the_earlier_one(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    for as_of, online in (("2024-05-31", True), ("2030-01-01", False)):
+        table = listings.rental_study_table(spark, folder, as_of, scratch)
+        assert (table.where("online").count() > 0) == online
+        assert table.count() == table.select("url").distinct().count() > 0
