@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.stored import store
 from rentlens.llm.words import NOT_ALPHANUMERIC, chunks, grams, mix, split_words, whole
 
 RESULT = "n_words long, n_hit long, spans array<long>, items array<string>"
@@ -114,10 +115,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Words are runs of digits, ASCII letters (case ignored) and all characters
     beyond ASCII. Null and empty texts have none; items without words match
     nothing; an item with a null id marks words but is not listed. The
-    benchmark is held by every task in blocks of ``block_bytes`` of text, each
-    compared with all documents in turn. A column called ``name`` is replaced."""
+    benchmark's distinct texts are compared with all documents in blocks of about
+    ``block_bytes``, one after another. A column called ``name`` is replaced."""
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
+    # Items with one text share an entry, however many there are.
+    items = (benchmark.where("text IS NOT NULL").groupBy("text")
+             .agg(F.collect_set(F.col("item_id").cast("string")).alias("names")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     out = docs
@@ -125,21 +128,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         sent = spark.sparkContext.broadcast(
-            ([r["item_id"] for r in part], index_items([r["text"] for r in part], window)))
-
-        @F.pandas_udf(RESULT)
-        def scan(texts: pd.Series, spans: pd.Series, found: pd.Series) -> pd.DataFrame:
-            names, index = sent.value
-            rows = []
-            for cut in chunks(texts):
-                rows += _scan(list(texts[cut]), list(spans[cut]), list(found[cut]), names, index)
-            return pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
-
-        out = out.withColumn(name, scan.asNondeterministic()("text", spans, found))
+            ([r["names"] for r in part], index_items([r["text"] for r in part], window)))
+        out = out.withColumn(name, _scanner(sent).asNondeterministic()("text", spans, found))
+        if blocks > 1:
+            # The result is written, so tasks and executors hold one block at a time.
+            out = store(out, "contamination")
+            sent.unpersist()
         spans, found = F.col(f"{name}.spans"), F.col(f"{name}.items")
     return out
 
 
+def _scanner(sent):
+    """Compare texts with the block ``sent`` and add to what was found before."""
+    @F.pandas_udf(RESULT)
+    def scan(texts: pd.Series, spans: pd.Series, found: pd.Series) -> pd.DataFrame:
+        names, index = sent.value
+        rows = []
+        for cut in chunks(texts):
+            rows += _scan(list(texts[cut]), list(spans[cut]), list(found[cut]), names, index)
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
+    return scan
+
+
 def _scan(texts, spans, found, names, index) -> list[tuple]:
     words = split_words(texts, NOT_ALPHANUMERIC, lower=True)
     hashes, owner = words.hashes(), words.text_of_word()
@@ -162,8 +172,7 @@ def _scan(texts, spans, found, names, index) -> list[tuple]:
                 hits.setdefault(doc, []).append(np.column_stack([at, at + windows.length]))
                 held = {int(i) for w in np.unique(which[cut])
                         for i in windows.items[windows.first[w]:windows.first[w + 1]]}
-                items.setdefault(doc, set()).update(names[i] for i in held
-                                                    if names[i] is not None)
+                items.setdefault(doc, set()).update(n for i in held for n in names[i])
     out = []
     for doc, n in enumerate(np.diff(words.first)):
         all_spans = [np.asarray(spans[doc], np.int64).reshape(-1, 2), *hits.get(doc, [])]

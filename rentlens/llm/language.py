@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 BLOCK_CHARS = 1 << 19
-LETTER = re.compile(r"[^\W\d_]")
 RESULT = "language string, score double, ambiguous boolean"
 
 
@@ -58,7 +57,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         total, n = np.zeros(self.codes.shape[1]), 0
         for b in _buckets(text):

@@ -29,6 +29,8 @@ BLOCK = WINDOW // 2
 CHUNK = 4 << 20
 # Text bytes whose hashes one task compares at a time.
 GROUP_BYTES = 16 << 20
+# Rows that a chunk of text sends at most; more parts are reached in two steps.
+FAN = 512
 SENT = "part int, hashes binary, ids binary, marks binary, sizes binary, places binary"
 FOUND = "id long, mark long, near array<int>"
 LAST = (1 << 63) - 1
@@ -66,10 +68,16 @@ def _send(hashes, doc, place, ids, marks, parts: int, blocks: bool):
     With ``blocks``, hashes are only candidates: they shrink to 32 bits, of
     which the last tells reference blocks, and all local repeats are hits.
     Otherwise all but the first of equal windows are."""
-    order = np.lexsort((place, ids[doc], hashes))
+    keys = (place, ids[doc], hashes) if blocks else (marks[doc], place, ids[doc], hashes)
+    order = np.lexsort(keys)
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
-    sent = np.sort(order[~same[:-1]])
+    first = ~same[:-1]
+    if not blocks:
+        # Other texts with the id and place of the first are as early as it is.
+        tied = ~_not_first(same[:-1], ids[doc][order], place[order])
+        first |= tied & np.append(True, marks[doc][order[1:]] != marks[doc][order[:-1]])
+    sent = np.sort(order[first])
     settled = np.sort(order[same[:-1] | same[1:]] if blocks else order[_not_first(
         same[:-1], ids[doc][order], place[order])])
     tags = hashes // np.uint64(parts)
@@ -103,6 +111,14 @@ def _unpack(rows: pd.DataFrame):
     return ids, marks, np.repeat(np.arange(len(ids)), sizes), places
 
 
+def _spread(rows: pd.DataFrame, fine: int, blocks: bool):
+    """Send entries of one part on to ``fine`` parts within it."""
+    ids, marks, doc, places = _unpack(rows)
+    tags = np.frombuffer(b"".join(rows["hashes"]), "<u4" if blocks else "<u8")
+    part = int(rows["part"].iloc[0]) * fine + ((tags >> 1 if blocks else tags) % fine).astype(np.int64)
+    return _deal(part, tags, doc, places, ids, marks)
+
+
 def _meet(rows: pd.DataFrame, parts: int, blocks: bool):
     """Compare all entries of one part and send the hits on, by document."""
     ids, marks, doc, places = _unpack(rows)
@@ -140,12 +156,15 @@ def _gather(rows: pd.DataFrame) -> pa.RecordBatch:
                            names=["id", "mark", "near"])
 
 
-def _compare(docs: DataFrame, parts: int, blocks: bool) -> DataFrame:
+def _compare(docs: DataFrame, parts: int, blocks: bool, fan: int) -> DataFrame:
     """Places of ``docs`` (id, mark, text, near) whose run of words also occurs
     elsewhere (``blocks``) or starts earlier, by document.
 
     Without ``blocks`` only windows that hold one of the places ``near`` count."""
     width = BLOCK if blocks else WINDOW
+    coarse = min(parts, fan)
+    fine = -(-parts // coarse)
+    parts = coarse * fine
     columns = [c.split()[0] for c in SENT.split(", ")]
 
     def send(frames):
@@ -163,7 +182,17 @@ def _compare(docs: DataFrame, parts: int, blocks: bool) -> DataFrame:
                     hashes = grams(words.hashes(), width)[at]
                     yield pd.DataFrame(list(_send(
                         hashes, doc[at], at - words.first[doc[at]], ids[cut], marks[cut],
-                        parts, blocks)), columns=columns)
+                        coarse, blocks)), columns=columns)
+
+    def spread(frames):
+        for frame in frames:
+            settled = frame["hashes"].isna()
+            done, waiting = frame[settled], frame[~settled]
+            yield done.assign(part=done["part"] * fine)
+            # As many rows at a time as hold the entries of a chunk.
+            sizes = waiting["hashes"].str.len().cumsum() // CHUNK
+            for _, rows in waiting.groupby(["part", sizes]):
+                yield pd.DataFrame(list(_spread(rows, fine, blocks)), columns=columns)
 
     def meet(frames):
         waiting = []
@@ -181,7 +210,10 @@ def _compare(docs: DataFrame, parts: int, blocks: bool) -> DataFrame:
         if frames:
             yield _gather(pd.concat(frames))
 
-    return (docs.mapInPandas(send, SENT).repartitionById(parts, F.col("part"))
+    sent = docs.mapInPandas(send, SENT)
+    if fine > 1:
+        sent = sent.repartitionById(coarse, F.col("part")).mapInPandas(spread, SENT)
+    return (sent.repartitionById(parts, F.col("part"))
             .mapInPandas(meet, SENT).repartitionById(parts, F.col("part"))
             .mapInArrow(gather, FOUND))
 
@@ -213,7 +245,7 @@ def cut_words(text: str, places: np.ndarray | None) -> tuple[int, int, str]:
     return n, int(gone.sum()), b" ".join(runs).decode("utf-8", "surrogatepass")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES, fan: int = FAN) -> DataFrame:
     """Cut every word out of ``text`` that lies in a window of WINDOW words
     whose words also start earlier: in a document with a smaller ``doc_id``,
     or further up in the same one. All windows are judged on the given texts.
@@ -224,12 +256,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and rows that are equal in id and text keep and lose the same words."""
     text = F.coalesce("text", F.lit(""))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(max(size // GROUP_BYTES + 1, 8))
+    parts = int(max(size // group_bytes + 1, 8))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id")
     rows = docs.select(key, F.xxhash64("text").alias("mark"), text.alias("text"))
 
-    hits = store(_compare(rows, parts, blocks=True), "block-hits")
-    repeats = store(_compare(rows.join(hits, ["id", "mark"]), parts, blocks=False), "repeats")
+    hits = store(_compare(rows, parts, True, fan), "block-hits")
+    repeats = store(_compare(rows.join(hits, ["id", "mark"]), parts, False, fan), "repeats")
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def clean(texts: pd.Series, places: pd.Series) -> pd.DataFrame:

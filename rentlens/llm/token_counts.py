@@ -18,17 +18,20 @@ from rentlens.llm.tokens import Tokenizer
 CACHE = "digest binary, n_tokens long"
 
 
-def read_cache(spark: SparkSession, path: str, version: str) -> DataFrame | None:
-    """Stored counts of one tokenizer version, each digest once; None before
-    the first run. Runs that appended the same text at the same time are no
-    trouble, as their counts agree."""
+def read_cache(spark: SparkSession, path: str, version: str, wanted: DataFrame) -> DataFrame:
+    """Stored counts of the ``wanted`` digests for one tokenizer version.
+
+    The cache is reduced to these before anything is added up, so a few new
+    documents don't cost a pass over all stored counts. Runs that appended the
+    same text at the same time are no trouble, as their counts agree."""
     try:
         rows = spark.read.schema(CACHE).parquet(f"{path}/version={version}")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return rows.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        return spark.createDataFrame([], CACHE)         # the first run
+    return (rows.join(wanted.select("digest"), "digest", "left_semi")
+            .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame:
@@ -40,13 +43,13 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
     spark = docs.sparkSession
     encode = tokenizer.send(spark)
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("digest", F.unhex(F.sha2(text, 256)))
+    digest = F.unhex(F.sha2(text, 256))
 
     # Equal texts are merged within each task before they move, so a text that
     # fills a third of the table travels once per task.
-    texts = keyed.groupBy("digest").agg(F.first(text).alias("text"))
-    known = read_cache(spark, cache, tokenizer.version)
-    misses = texts if known is None else texts.join(known, "digest", "left_anti")
+    texts = docs.groupBy(digest.alias("digest")).agg(F.first(text).alias("text"))
+    known = read_cache(spark, cache, tokenizer.version, docs.select(digest.alias("digest")))
+    misses = texts.join(known, "digest", "left_anti")
 
     def count(frames):
         for frame in frames:
@@ -55,6 +58,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
 
     misses.mapInPandas(count, CACHE).write.mode("append").parquet(
         f"{cache}/version={tokenizer.version}")
-    return (keyed.withColumn("n_bytes", F.octet_length(text).cast("long"))
-            .drop("text", "n_tokens")
-            .join(read_cache(spark, cache, tokenizer.version), "digest").drop("digest"))
+    keyed = docs.withColumns({"_digest": digest, "n_bytes": F.octet_length(text).cast("long")})
+    counts = read_cache(spark, cache, tokenizer.version, keyed.select(F.col("_digest").alias("digest")))
+    return (keyed.drop("text", "n_tokens")
+            .join(counts.withColumnRenamed("digest", "_digest"), "_digest").drop("_digest"))

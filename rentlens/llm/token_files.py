@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.llm.stored import store
 from rentlens.llm.tokens import Tokenizer
@@ -26,9 +26,26 @@ MANIFEST = "part int, path string, documents long, tokens long"
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
+def resolve_folder(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's own writers take it: without a scheme it lies in the
+    cluster's default file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    scheme = place.toUri().getScheme()
+    if scheme is None:
+        scheme, authority = (getattr(place.getFileSystem(conf).getUri(), f"get{part}")()
+                             for part in ("Scheme", "Authority"))
+        path = f"{scheme}://{authority or ''}{path}"
+    return path
+
+
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (
-        fs.LocalFileSystem(), path)
+    """The file system of a resolved path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if not rest or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
+    # Hadoop's names for the same store.
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
 
 
 class SequenceWriter:
@@ -125,6 +142,7 @@ def write_sequences(docs: DataFrame, tokenizer: Tokenizer, folder: str, end: int
     executors. Each attempt at a task writes files of its own names, and only
     those of the attempt that succeeded are listed."""
     encode, wide = tokenizer.send(docs.sparkSession), tokenizer.size > 1 << 16
+    folder = resolve_folder(docs.sparkSession, folder)
 
     def write(frames):
         from pyspark import TaskContext
@@ -148,6 +166,7 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
     tokens of all documents before it, ``ids_crc32`` covers its own as
     little-endian 32-bit numbers."""
     spark = files.sparkSession
+    folder = resolve_folder(spark, folder)
     begins, total = [], 0
     for r in sorted(files.collect()):
         begins.append((r["part"], r["path"], total))

@@ -8,7 +8,7 @@ import pytest
 from rentlens.llm import queries as Q
 from rentlens.llm.fingerprints import Prefixes, code_points
 from rentlens.llm.language import codewords
-from rentlens.llm.near_duplicates import Frequencies, band_keys, shingles_of, similarity
+from rentlens.llm.near_duplicates import ROWS, Frequencies, band_keys, shingles_of, similarity
 from rentlens.llm.packing import cut, plan_sequences
 from rentlens.llm.sharding import permute
 from rentlens.llm.token_files import SequenceReader, SequenceWriter
@@ -66,17 +66,21 @@ def test_common_extension():
 
 
 def test_samples_agree_as_often_as_weighted_sets_do():
-    rng = np.random.default_rng(0)
-    words = [f"w{k}" for k in range(4000)]
-    left, right = " ".join(words), " ".join(words[:3600] + [f"v{k}" for k in range(400)])
-    known = np.sort(shingles_of([left]).hashes[rng.integers(0, 3900, 1500)])
-    weights = Frequencies(np.unique(known), np.full(len(np.unique(known)), 0.2))
-    expected = similarity([left], [right], weights)[0]
-    assert 0.75 < expected < 0.9
-    s = shingles_of([left, right])
-    keys = band_keys(s, weights.weights(s))
-    # A band agrees if all five of its samples do.
-    assert abs((keys[0] == keys[1]).mean() - expected ** 5) < 0.35
+    # Made-up pairs of texts that share nine of ten words; the shares of bands that
+    # agree are averaged, as one pair has few bands.
+    agree, expected = [], []
+    for pair in range(120):
+        words = [f"w{pair}x{k}" for k in range(400)]
+        texts = [" ".join(words), " ".join(words[:360] + [f"v{k}" for k in range(40)])]
+        s = shingles_of(texts)
+        known = np.unique(s.hashes[::3])
+        weights = Frequencies(known, np.full(len(known), 0.2))
+        keys = band_keys(s, weights.weights(s))
+        agree.append((keys[0] == keys[1]).mean())
+        expected.append(similarity(texts[:1], texts[1:], weights)[0] ** ROWS)
+    # A band agrees if all of its samples do: 1,920 bands, a deviation of 0.011.
+    assert 0.2 < np.mean(expected) < 0.6
+    assert abs(np.mean(agree) - np.mean(expected)) < 0.04
 
 
 def test_sequences_are_read_without_copying(tmp_path):

@@ -14,8 +14,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rentlens.llm import queries as Q
+from rentlens.llm.decontamination import find_contamination
 from rentlens.llm.near_duplicates import (SIMILARITY, group_near_duplicates,
                                           shingle_frequencies, similarity, without_near_duplicates)
+from rentlens.llm.repeats import remove_repeats
+from rentlens.llm.token_counts import count_tokens
+from rentlens.llm.token_files import open_folder, resolve_folder
 from rentlens.llm.toxicity import fit_toxicity_model, learn_terms
 
 PASSAGE = " ".join(f"shared{k}" for k in range(30))
@@ -181,7 +185,7 @@ def test_scores_cover_all_documents(spark, folder):
     for r in rows_by_id(Q.document_toxicity(spark, folder)).values():
         assert 0 <= r.score <= 1 and r.predicted == (r.score >= 0.5)
     for i, r in rows_by_id(Q.document_languages(spark, folder)).items():
-        assert (r.lang_pred == "und") == (not re.search(r"[^\W\d_]", texts()[i]))
+        assert (r.lang_pred == "und") == (not any(c.isalpha() for c in texts()[i]))
 
 
 QUERIES = [Q.document_languages, Q.document_token_counts, Q.document_toxicity,
@@ -262,3 +266,54 @@ def test_no_link_is_lost_in_a_family_of_texts(spark, own):
         group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     got = {r.doc_id: r.group_id for r in group_near_duplicates(docs).collect()}
     assert [got[i] for i in range(len(family))] == group
+
+
+def test_repeated_ids_lose_the_same_words_in_any_partitioning(spark):
+    # Made-up rows: texts that open alike under one id or none, and copies of them.
+    opening = " ".join(f"w{k}" for k in range(25))
+    rows = [(5, f"{opening} a"), (5, f"{opening} b"), (None, f"{opening} c"), (None, f"{opening} d"),
+            (9, PASSAGE), (9, f"{PASSAGE} e"), (9, PASSAGE), (7, "own words")]
+    for earlier in ([], [(1, f"x {opening}")]):
+        docs = spark.createDataFrame(rows + earlier, "doc_id bigint, text string")
+        seen = set()
+        for parts, group_bytes, fan in ((1, 1 << 24, 512), (9, 1 << 24, 512), (4, 20, 3), (9, 20, 2)):
+            got = remove_repeats(docs.repartition(parts), group_bytes, fan)
+            seen.add(tuple(sorted((str(r.doc_id), r.text, r.n_removed) for r in got.collect())))
+        assert len(seen) == 1
+        cut = {text: n for _, text, n in seen.pop()}
+        assert cut["c"] == cut["d"] == 25 and cut[PASSAGE] == 0
+        assert ("a" in cut) == ("b" in cut) == bool(earlier)
+
+
+def test_counts_are_kept_between_runs(spark, tmp_path):
+    def counted(texts):
+        docs = spark.createDataFrame([(t, "own") for t in texts], "text string, digest string")
+        got = count_tokens(docs, Q.tokenizer(), str(tmp_path))
+        assert got.columns == ["digest", "n_bytes", "n_tokens"] and got.count() == len(texts)
+        return spark.read.parquet(str(tmp_path)).count()
+    assert counted(["a", "b", "a", None, ""]) == 3
+    assert counted(["a", "b"]) == 3 and counted(["c", "a", "c"]) == 4
+
+
+def test_contamination_is_the_same_in_blocks(spark, folder):
+    docs, items = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+    items = items.union(items.limit(1).join(spark.range(50)).select("id", "text"))
+    once, blocks = (sorted(((r.doc_id, r.found) for r in find_contamination(
+        docs, items, block_bytes=n, name="found").select("doc_id", "found").collect()), key=repr)
+        for n in (1 << 26, 100))
+    assert once == blocks and any(found.n_hit for _, found in once)
+
+
+def test_files_go_where_spark_writes(spark):
+    assert resolve_folder(spark, "s3a://bucket/a") == "s3a://bucket/a"
+    assert resolve_folder(spark, "/data/a b") == "file:///data/a b"
+    for path in ("/data/x", "file:/data/x", "file:///data/x"):
+        assert open_folder(path)[1] == "/data/x"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://cluster/")
+    conf.set("fs.viewfs.mounttable.cluster.link./data", "file:///tmp")
+    try:
+        assert resolve_folder(spark, "/data/x") == "viewfs://cluster/data/x"
+    finally:
+        conf.set("fs.defaultFS", before)
