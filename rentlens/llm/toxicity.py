@@ -29,6 +29,8 @@ FUZZY_FROM = 5
 CONTEXT = 8
 QUOTES = re.compile("[\"“”„«»‹›]")
 MEMORY = 1 << 19
+# Signs and intercept of a model that learned nothing: every text scores 0.27.
+UNTAUGHT = np.array([0, 0, 0, 0, 0, -1.0])
 
 
 def words_of(text: str | None) -> list[str]:
@@ -149,7 +151,7 @@ def learn_terms(sample: DataFrame, min_texts: int = 5) -> list[str]:
                 triples = zip(words, words[1:], words[2:])
                 copy = min((hash_text(" ".join(t)) for t in triples),
                            default=hash_text(" ".join(words)))
-                ended = {w + END for w in words if len(w) <= 40}
+                ended = {w + END for w in words}
                 found = {w[:n] for w in ended for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)}
                 found |= {w for w in ended if len(w) > MAX_STEM}
                 rows.append((copy, int(toxic), list(found)))
@@ -217,8 +219,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     Uses at most about ``per_label`` texts of each label, chosen by a hash of
-    their id; scores still follow the ratio of the labels in the whole table. Null labels and texts teach nothing. Without any text labelled
-    harmless, all weights are zero and every score is one half."""
+    their id; scores still follow the ratio of the labels in the whole table.
+    Null labels and texts teach nothing. Without any text labelled harmless there
+    is nothing to tell toxic ones from, and every text gets the same low score."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     kept = [min(1.0, per_label / max(1, sizes.get(k, 0))) for k in (0, 1)]
@@ -237,7 +240,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
 
     rows = sample.mapInPandas(signs, "signs array<double>, toxic int").toPandas()
     if rows["toxic"].all():
-        return ToxicityModel(lexicon, np.zeros(6))
+        return ToxicityModel(lexicon, UNTAUGHT)
     weights = fit_logistic(np.stack(rows["signs"]), rows["toxic"].to_numpy(float))
     weights[-1] += np.log(kept[0] / kept[1])
     return ToxicityModel(lexicon, weights)
