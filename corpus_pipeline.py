@@ -23,10 +23,10 @@ from rentlens.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are more likely harmless than toxic. Without labels to
-    learn from, nothing speaks against any document, and all stay."""
+    learn from, all stay."""
     ensure_on_workers(spark)
     model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~fold(5, 0)))
-    return docs.where(score_toxicity(docs, model) < 0.5) if model.weights.any() else docs
+    return docs.where(score_toxicity(docs, model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
