@@ -44,6 +44,8 @@ PAIRS = {
     "price_change_rate_by_canton_month": (listings.price_change_rate_by_canton_month,
                                           listings.PRICE_CHANGE_RATE_BY_CANTON_MONTH_SQL),
     "rental_study_table": (listings.rental_study_table, listings.RENTAL_STUDY_TABLE_SQL),
+    "flat_register": (listings.flat_register, listings.FLAT_REGISTER_SQL),
+    "rental_offer_by_day": (listings.rental_offer_by_day, listings.RENTAL_OFFER_BY_DAY_SQL),
     "time_to_let": (listings.time_to_let, listings.TIME_TO_LET_SQL),
     "recode_campaign": (campaign.recode_campaign, campaign.RECODE_CAMPAIGN_SQL),
     "campaign_checks": (campaign.campaign_checks, campaign.CAMPAIGN_CHECKS_SQL),
