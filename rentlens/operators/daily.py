@@ -47,7 +47,8 @@ def new_adverts(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame
     On its first day with a valid row a URL takes the row fetched first."""
     valid, rejects = L.split_valid(raw)
     cols = [c for c in L.LISTING_COLUMNS if c != "url"]
-    first = F.min(F.struct("date_scraped", "fetched_at", "item_id", *[c for c in cols if c != "date_scraped"]))
+    first = F.min(F.struct("date_scraped", "fetched_at", "item_id",
+                           *[c for c in cols if c != "date_scraped"]))
     fresh = (valid.join(stored.select("url"), "url", "left_anti").groupBy("url")
              .agg(first.alias("w"))
              .select("url", *[F.col(f"w.{c}").alias(c) for c in cols],

@@ -97,8 +97,9 @@ def rebuild_store(spark: SparkSession, pages: DataFrame, store: str,
                   days_at_once: int = 100) -> list[str]:
     """Rebuild listings, sightings and prices in ``store`` from archived pages.
 
-    Extraction rules that have changed since then apply to all pages. Every page
-    is tidied once, and what was read is written to the shared scratch folder. A second call goes on after the last finished day."""
+    Extraction rules that have changed since then apply to all pages. What is read
+    from the pages is written to the shared scratch folder first. A second call goes
+    on after the last finished day."""
     read = run_dir(spark, "read-pages")
     U.sightings(pages).write.parquet(f"{read}/seen")
     extract_listings(pages).withColumnRenamed("page_id", "item_id").write.parquet(f"{read}/adverts")
