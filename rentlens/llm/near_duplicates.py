@@ -27,7 +27,9 @@ from rentlens.llm.words import NOT_ALPHANUMERIC, chunks, grams, mix, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 5
+BANDS = 16
+# Share of the pairs exactly at the threshold that may meet in no bucket.
+MISSED = 0.002
 # Shingles are counted in so many cells to tell rare ones.
 CELLS = 1 << 20
 # Shingles in fewer than one text in a hundred all get the full weight.
@@ -165,18 +167,28 @@ def _rescale(x: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
     return np.where(t == 0, x, np.minimum(moved * ONE, ONE * (1 - 1e-15)).astype(np.uint64))
 
 
-def band_keys(s: Shingles, weights: np.ndarray) -> np.ndarray:
-    """One row of BANDS hashes for each text that has shingles."""
+def samples_per_band(threshold: float) -> int:
+    """The most samples a band can join so that texts with a similarity of
+    ``threshold`` still meet: more of them make smaller buckets."""
+    fitting = [n for n in range(1, 11) if (1 - threshold ** n) ** BANDS <= MISSED]
+    if threshold > 1 or not fitting:
+        raise ValueError(f"A similarity from 0.33 to 1 can be searched for, not {threshold}")
+    return fitting[-1]
+
+
+def band_keys(s: Shingles, weights: np.ndarray, size: int) -> np.ndarray:
+    """One row of BANDS hashes, each of ``size`` samples, for each text that has
+    shingles."""
     first, other = s.first, np.flatnonzero(weights != 1)
     logs = np.log(weights[other])
     keys = np.zeros((len(first), BANDS), np.uint64)
-    for k in range(BANDS * ROWS):
+    for k in range(BANDS * size):
         x = s.hashes * np.uint64(2 * k + 0x9E3779B97F4A7C15)
         x ^= x >> np.uint64(32)
         x *= np.uint64(0xD6E8FEB86659FD93)
         if len(other):
             x[other] = _rescale(x[other], logs)
-        keys[:, k // ROWS] = mix(keys[:, k // ROWS] + np.minimum.reduceat(x, first))
+        keys[:, k // size] = mix(keys[:, k // size] + np.minimum.reduceat(x, first))
     return keys
 
 
@@ -194,13 +206,13 @@ def similarity(left: list[str], right: list[str], frequencies: Frequencies) -> n
     return shared / np.maximum(np.bincount(pair, w, len(left)) - shared, 1e-12)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, frequencies, threshold: float) -> DataFrame:
     """The (node, leader) pairs whose texts are similar enough."""
     def compare(frames):
         for frame in frames:
             left, right = list(frame["text"]), list(frame["leader_text"])
             for cut in chunks([a + b for a, b in zip(left, right)]):
-                alike = similarity(left[cut], right[cut], frequencies.value) >= SIMILARITY
+                alike = similarity(left[cut], right[cut], frequencies.value) >= threshold
                 yield frame[["node", "leader"]][cut][alike]
 
     leaders = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
@@ -209,7 +221,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
                  .mapInPandas(compare, "node binary, leader binary"), "similar-texts")
 
 
-def _links(bands: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
+def _links(bands: DataFrame, texts: DataFrame, frequencies, threshold: float) -> DataFrame:
     """Links between distinct texts that share a bucket and are similar."""
     members = bands.select("node", F.posexplode("bands").alias("band", "key"))
     sizes = members.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
@@ -221,7 +233,7 @@ def _links(bands: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
                                                 .alias("leader"))
     pairs = ranked.join(leaders, ["band", "key"]).where("node != leader")
     tried = store(pairs.select("node", "leader").distinct(), "pairs")
-    links = _verified(tried, near, frequencies)
+    links = _verified(tried, near, frequencies, threshold)
 
     # A bucket whose texts form several groups may hide links between them.
     roots = _roots(central, links)
@@ -229,18 +241,18 @@ def _links(bands: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
              .agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed"))
     members = crowded.join(mixed, ["band", "key"], "left_semi").select("node").distinct()
     waiting = store(near.join(members, "node").join(roots, "node"), "waiting-texts")
-    pairs = store(_rare_pairs(waiting, frequencies), "pairs")
+    pairs = store(_rare_pairs(waiting, frequencies, threshold), "pairs")
     # One link joins two groups, so each text first tries its best partner in each.
     best = store(pairs.groupBy("node", "root").agg(F.max_by("leader", "shared").alias("leader"))
                  .select("node", "leader"), "pairs")
-    links = links.union(_verified(best, near, frequencies))
+    links = links.union(_verified(best, near, frequencies, threshold))
     roots = store(_roots(central, links), "roots")
     others = roots.select(F.col("node").alias("leader"), F.col("root").alias("other"))
     left = (pairs.select("node", "leader").join(best, ["node", "leader"], "left_anti")
             .join(roots, "node").join(others, "leader").where("root != other")
             .select(F.least("node", "leader").alias("node"),
                     F.greatest("node", "leader").alias("leader")).distinct())
-    return links.union(_verified(left, near, frequencies))
+    return links.union(_verified(left, near, frequencies, threshold))
 
 
 def _roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -251,16 +263,16 @@ def _roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
         "node", F.coalesce("root", "node").alias("root"))
 
 
-def _rare_pairs(texts: DataFrame, frequencies) -> DataFrame:
+def _rare_pairs(texts: DataFrame, frequencies, threshold: float) -> DataFrame:
     """All pairs of ``texts`` (node, root, text) with different roots that may be
     similar: ``node``, ``leader``, the leader's ``root`` and the number of rare
     shingles they have ``shared``.
 
-    Similar texts share SIMILARITY / (1 + SIMILARITY) of their joint weight. With
+    Similar texts share threshold / (1 + threshold) of their joint weight. With
     the shingles of every text in one order, rare ones first, all they share lies
     at or behind the first shared one; so that one comes early in both texts, and
     earlier still in the lighter one. The order decides only how many pairs meet."""
-    part = SIMILARITY / (1 + SIMILARITY) * (1 - 1e-9)
+    part = threshold / (1 + threshold) * (1 - 1e-9)
 
     def count(frames):
         for frame in frames:
@@ -286,7 +298,7 @@ def _rare_pairs(texts: DataFrame, frequencies) -> DataFrame:
                 total = np.repeat(np.add.reduceat(w, s.first), sizes)
                 before = np.cumsum(w) - w
                 rest = total - before + np.repeat(before[s.first], sizes)
-                early = rest >= SIMILARITY * (1 - 1e-9) * total
+                early = rest >= threshold * (1 - 1e-9) * total
                 rows = frame[["node", "root"]][cut].iloc[s.text[early]]
                 yield rows.assign(hash=s.hashes[order][early].view(np.int64),
                                   total=total[early], rest=rest[early])
@@ -311,11 +323,12 @@ def _rare_pairs(texts: DataFrame, frequencies) -> DataFrame:
     return met.groupBy("node", "leader", "root").agg(F.count("*").alias("shared"))
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
+def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
     """``doc_id``, ``node`` (the digest of the text) and ``root`` (the digest that
     stands for the group) per row; a text without words has neither digest."""
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text")
+    size = samples_per_band(threshold)
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(rows))
 
     @F.pandas_udf("array<long>")
@@ -325,7 +338,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
             s = shingles_of(list(texts[cut]))
             found: list = [None] * (cut.stop - cut.start)
             if len(s.hashes):
-                keys = band_keys(s, frequencies.value.weights(s)).view(np.int64)
+                keys = band_keys(s, frequencies.value.weights(s), size).view(np.int64)
                 for at, row in zip(s.text[s.first], keys):
                     found[at] = row
             out += found
@@ -337,7 +350,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     bands = drawn.where("bands IS NOT NULL").groupBy("node").agg(F.first("bands").alias("bands"))
     texts = (rows.withColumn("node", digest("text")).groupBy("node")
              .agg(F.first("text").alias("text")))
-    links = _links(store(bands, "distinct-texts"), texts, frequencies)
+    links = _links(store(bands, "distinct-texts"), texts, frequencies, threshold)
 
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     groups = drawn.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("node")).alias("node"))
@@ -345,27 +358,27 @@ def _grouped(docs: DataFrame) -> DataFrame:
                  .select("doc_id", "node", F.coalesce("root", "node").alias("root")), "groups")
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``group_id``, the least ``doc_id`` of its group, per row.
 
     Texts belong together if they are equal, or if a chain of texts leads from
-    one to the other whose neighbours have a similarity of SIMILARITY or more.
+    one to the other whose neighbours have a similarity of ``threshold`` or more.
     Case and punctuation do not count. A text without words, empty or null, is
     no one's duplicate: its ``group_id`` is its own ``doc_id``. A row whose id
     is null takes part and gets the id of its group, if that has any."""
-    groups = _grouped(docs)
+    groups = _grouped(docs, threshold)
     least = groups.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return groups.join(least, "root", "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One row of each group of near duplicates, with all its columns.
 
     The row with the least ``doc_id`` stays; a null id comes last. Rows are told
     apart by id and text together, so a repeated id costs no other text its
     place, and rows that agree in both count as one. Texts without words stay."""
-    groups = _grouped(docs)
+    groups = _grouped(docs, threshold)
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
     first = groups.where("root IS NOT NULL").groupBy("root").agg(F.min(place).alias("first"))
     copies = (groups.join(first, "root").where(place != F.col("first"))

@@ -8,7 +8,8 @@ import pytest
 from rentlens.llm import queries as Q
 from rentlens.llm.fingerprints import Prefixes, code_points
 from rentlens.llm.language import codewords
-from rentlens.llm.near_duplicates import ROWS, Frequencies, band_keys, shingles_of, similarity
+from rentlens.llm.near_duplicates import (Frequencies, band_keys, samples_per_band, shingles_of,
+                                          similarity)
 from rentlens.llm.packing import cut, plan_sequences
 from rentlens.llm.sharding import permute
 from rentlens.llm.token_files import SequenceReader, SequenceWriter
@@ -75,14 +76,21 @@ def test_samples_agree_as_often_as_weighted_sets_do():
         s = shingles_of(texts)
         known = np.unique(s.hashes[::3])
         weights = Frequencies(known, np.full(len(known), 0.2))
-        keys = band_keys(s, weights.weights(s))
+        keys = band_keys(s, weights.weights(s), 5)
         agree.append((keys[0] == keys[1]).mean())
-        expected.append(similarity(texts[:1], texts[1:], weights)[0] ** ROWS)
+        expected.append(similarity(texts[:1], texts[1:], weights)[0] ** 5)
     # A band agrees if all of its samples do: 1,920 bands, a deviation of 0.011.
     assert 0.2 < np.mean(expected) < 0.6
     assert abs(np.mean(agree) - np.mean(expected)) < 0.04
 
 
+def test_bands_follow_the_threshold():
+    assert [samples_per_band(t) for t in (0.5, 0.7, 0.8, 1)] == [1, 3, 5, 10]
+    for threshold in (0.2, 1.1):
+        with pytest.raises(ValueError):
+            samples_per_band(threshold)
+
+
 def test_sequences_are_read_without_copying(tmp_path):
     out = SequenceWriter(str(tmp_path), 8, wide=False)
     docs = [(3, np.arange(5000)), (None, np.arange(3)), (9, np.arange(20))]

@@ -247,8 +247,9 @@ def test_rare_quoted_and_single_words_are_learned(spark):
     assert not {"note$", "nothing$", "word$"} & set(terms)
 
 
-@pytest.mark.parametrize("own", [12, 20, 30])
-def test_no_link_is_lost_in_a_family_of_texts(spark, own):
+@pytest.mark.parametrize("own, threshold", [(12, SIMILARITY), (20, SIMILARITY), (30, SIMILARITY),
+                                            (36, 0.7)])
+def test_no_link_is_lost_in_a_family_of_texts(spark, own, threshold):
     # Invented texts from one template; neighbours also share some of their own words.
     rng = np.random.default_rng(own)
     base = [f"base{k}" for k in range(100)]
@@ -260,11 +261,11 @@ def test_no_link_is_lost_in_a_family_of_texts(spark, own):
     docs = spark.createDataFrame(list(enumerate(family)), "doc_id bigint, text string")
     a, b = np.triu_indices(len(family), 1)
     alike = similarity([family[i] for i in a], [family[i] for i in b],
-                       shingle_frequencies(docs)) >= SIMILARITY
+                       shingle_frequencies(docs)) >= threshold
     group = list(range(len(family)))
     for i, j in zip(a[alike], b[alike]):
         group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
-    got = {r.doc_id: r.group_id for r in group_near_duplicates(docs).collect()}
+    got = {r.doc_id: r.group_id for r in group_near_duplicates(docs, threshold).collect()}
     assert [got[i] for i in range(len(family))] == group
 
 
