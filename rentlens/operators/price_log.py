@@ -4,10 +4,10 @@ The rule is sequential per URL: a candidate is appended when its price
 differs from the latest (by (date, seq)) stored or appended row, and it
 becomes the latest only if its key is greater. Walking every URL in one
 task is exact but puts a URL that holds a large share of all observations
-on one core. This module splits such URLs into seq-range chunks and walks
-all chunks in parallel:
+on one core. This module splits such URLs into ranges of seq that hold about
+equally many rows and walks all these chunks in parallel:
 
-* chunk 0 of a URL starts from the true latest stored price, so its walk is
+* the first chunk of a URL starts from the true latest stored price, so its walk is
   exact; a later chunk starts from a guess, the row with the greatest key
   among the seed and all earlier chunks (it carries the true state's price
   unless a late row replaced it);
@@ -135,6 +135,15 @@ def _replay(probes: list, summary, true_in: tuple, probe_rows: int):
     return None, [], False
 
 
+def split_evenly(rows: DataFrame, chunks: int) -> DataFrame:
+    """``rows`` with their ``chunk``, one of ``chunks`` ranges of (url, seq).
+
+    The ranges hold about equally many rows, however unevenly observations
+    arrived. Spark draws their limits from a sample, so the rows are kept."""
+    return (rows.repartitionByRange(chunks, "url", "seq")
+            .withColumn("chunk", F.spark_partition_id().cast("bigint")).checkpoint(eager=True))
+
+
 def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows: int,
                             probe_rows: int = DEFAULT_PROBE_ROWS,
                             unsplit=None, max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
@@ -155,27 +164,23 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
     # 1/max_chunks of all of them; so at most max_chunks rows come back, a
     # proven bound for collecting and broadcasting. Evenly spread URLs are
     # never split: hashing already balances them.
-    counts = (cand.groupBy("url")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"),
-                   F.max("seq").alias("hi")))
+    counts = cand.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("total"))
     hot = (counts.crossJoin(F.broadcast(total))
            .where((F.col("n") > chunk_rows) & (F.col("n") * max_chunks > F.col("total")))
-           .select("url", "n", "lo", "hi")).collect()
+           .select("url", "n")).collect()
     if not hot and unsplit is not None:
         return unsplit(cand)
     # Cap the number of chunks, so the probes the driver replays stay bounded
     # (at most max_chunks * (probe_rows + 1) rows): a larger share of data
     # makes chunks longer, not more numerous.
-    size = max(chunk_rows, -(-sum(r["n"] for r in hot) // max_chunks))
-    stats = spark.createDataFrame(
-        [(r["url"], r["lo"], max(1, -(-(r["hi"] - r["lo"] + 1) // -(-r["n"] // size))))
-         for r in hot], "url string, lo bigint, width bigint")
-    rows = (cand.join(F.broadcast(stats), "url", "left")
-            .withColumn("hot", F.col("width").isNotNull())
-            .withColumn("chunk", F.when(F.col("hot"), F.floor((F.col("seq") - F.col("lo"))
-                                                             / F.col("width")))
-                        .otherwise(F.lit(0)).cast("bigint")))
+    held = sum(r["n"] for r in hot)
+    size = max(chunk_rows, -(-held // max_chunks))
+    urls = F.broadcast(spark.createDataFrame([(r["url"],) for r in hot], "url string"))
+    rows = (split_evenly(cand.join(urls, "url", "left_semi"), max(1, -(-held // size)))
+            .withColumn("hot", F.lit(True))
+            .unionByName(cand.join(urls, "url", "left_anti")
+                         .withColumns({"chunk": F.lit(0).cast("bigint"), "hot": F.lit(False)})))
     # Guess for a chunk's incoming state: the greatest key so far (the seed
     # and every earlier chunk's rows). That row's price is the true state's
     # price unless a late row replaced it, and when it is the seed it is the
@@ -191,7 +196,7 @@ def log_price_changes_split(candidates: DataFrame, seeds: DataFrame, chunk_rows:
     incoming = F.when(F.col("g").isNull() | (seed > F.col("g")), seed).otherwise(F.col("g"))
     rows = (rows.join(F.broadcast(guesses), ["url", "chunk"], "left")
             .withColumn("_in", incoming)
-            .select("url", "chunk", "hot", (F.col("hot") & (F.col("chunk") > 0)).alias("probe"),
+            .select("url", "chunk", "hot", F.col("g").isNotNull().alias("probe"),
                     "date", "seq", "price_chf",
                     F.col("_in.date").alias("in_date"), F.col("_in.seq").alias("in_seq"),
                     F.col("_in.price_chf").alias("in_price")))

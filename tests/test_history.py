@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from rentlens.operators import history as H
+from rentlens.operators import price_log
 
 D = dt.date
 
@@ -186,7 +187,6 @@ def test_split_on_sample_tables_equals_sequential_walk(spark, sf01):
 
 
 def test_split_with_capped_chunk_count(spark):
-    from rentlens.operators import price_log
     rnd = random.Random(5)
     history, obs = _random_log(rnd, 5, 500, 0.6, 0.1)
     h, o = _frames(spark, history, obs)
@@ -195,3 +195,14 @@ def test_split_with_capped_chunk_count(spark):
         F.col("price_chf").alias("seed_price"))
     got = price_log.log_price_changes_split(o, seeds, chunk_rows=5, probe_rows=4, max_chunks=3)
     assert sorted(tuple(r) for r in got.collect()) == _brute_force(history, obs)
+
+
+def test_chunks_of_a_burst_hold_equally_many_rows(spark):
+    # Made-up numbers: 20 observations far apart, then 4,000 that arrived at once.
+    seqs = [k * 10 ** 9 for k in range(20)] + [10 ** 12 + k for k in range(4000)]
+    rows = spark.createDataFrame([("u", s) for s in seqs], "url string, seq bigint")
+    chunks = (price_log.split_evenly(rows, 8).groupBy("chunk")
+              .agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+              .orderBy("chunk").collect())
+    assert len(chunks) == 8 and max(r.n for r in chunks) < 1000
+    assert all(a.hi < b.lo for a, b in zip(chunks, chunks[1:]))
