@@ -6,6 +6,9 @@ automaton runs over the trie, so one walk along a word compares it with every
 term at once, with one slip allowed in longer terms. Each match is judged in
 the window of words around it: quotation marks speak for a report about abuse,
 further terms nearby for abuse itself. A logistic model weighs these signs.
+
+Some scripts put no spaces between words. There a term may begin at any character,
+so each character counts as the start of a word of up to MAX_STEM characters.
 """
 
 from __future__ import annotations
@@ -22,19 +25,42 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.stored import store
 
-WORD = re.compile(r"\w+")
 END = "$"
 MIN_STEM, MAX_STEM = 4, 12
+# Thai, Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30fa\u30fc-\u30ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff")
+MIN_UNSPACED = 2
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+RUN = re.compile(f"[{UNSPACED}]{{1,{MAX_STEM}}}")
 FUZZY_FROM = 5
 CONTEXT = 8
-QUOTES = re.compile("[\"“”„«»‹›]")
+QUOTES = re.compile("[\"“”„«»‹›「」『』]")
 MEMORY = 1 << 19
 # Signs and intercept of a model that learned nothing: every text scores 0.27.
 UNTAUGHT = np.array([0, 0, 0, 0, 0, -1.0])
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    if not RUN.search(text):
+        return WORD.findall(text)
+    return [text[a:b] for a, b in places_of(text)]
+
+
+def places_of(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each word of a lower-case text."""
+    for m in WORD.finditer(text):
+        run = RUN.match(text, m.start())
+        yield run.span() if run else m.span()
+
+
+def terms_of(word: str) -> set[str]:
+    """The stems a word begins with, and the word itself where it has an end."""
+    if RUN.match(word):
+        return {word[:n] for n in range(MIN_UNSPACED, len(word) + 1)}
+    ended = word + END
+    return {ended} | {ended[:n] for n in range(MIN_STEM, min(len(ended), MAX_STEM) + 1)}
 
 
 @dataclass
@@ -106,15 +132,15 @@ class Lexicon:
     def signs(self, text: str | None) -> np.ndarray:
         """Plain, misspelled, quoted and clustered matches, and their density."""
         text = (text or "").lower()
-        words = WORD.findall(text)
+        words = words_of(text)
         hits = {w for w in set(words) if self.match(w)}
         if not hits:
             return np.zeros(5)
         at, spans = [], []
-        for i, m in enumerate(WORD.finditer(text)):
-            if m[0] in hits:
+        for i, (a, b) in enumerate(places_of(text)):
+            if text[a:b] in hits:
                 at.append(i)
-                spans.append(m.span())
+                spans.append((a, b))
         place = np.array(at)
         near = np.diff(place) <= CONTEXT
         cluster = np.append(near, False) | np.append(False, near)
@@ -151,9 +177,7 @@ def learn_terms(sample: DataFrame, min_texts: int = 5) -> list[str]:
                 triples = zip(words, words[1:], words[2:])
                 copy = min((hash_text(" ".join(t)) for t in triples),
                            default=hash_text(" ".join(words)))
-                ended = {w + END for w in words}
-                found = {w[:n] for w in ended for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)}
-                found |= {w for w in ended if len(w) > MAX_STEM}
+                found = set().union(*map(terms_of, set(words)))
                 rows.append((copy, int(toxic), list(found)))
             yield pd.DataFrame(rows, columns=["copy", "toxic", "terms"])
 
@@ -195,12 +219,12 @@ def choose_terms(found: dict[str, tuple[int, float]]) -> list[str]:
     out = {term for term in found if term[-1] == END}
     stems, passed = set(), set()
     for term in sorted(found.keys() - out, key=lambda t: (-found[t][1], len(t), t)):
-        if term in passed or any(term[:n] in stems for n in range(MIN_STEM, len(term))):
+        if term in passed or any(term[:n] in stems for n in range(MIN_UNSPACED, len(term))):
             continue
         while longer := [t for t in below.get(term, ()) if found[t][0] >= 0.95 * found[term][0]]:
             term = longer[0]
         stems.add(term)
-        passed.update(term[:n] for n in range(MIN_STEM, len(term)))
+        passed.update(term[:n] for n in range(MIN_UNSPACED, len(term)))
     return sorted(out | stems)
 
 

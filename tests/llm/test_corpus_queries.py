@@ -247,6 +247,20 @@ def test_rare_quoted_and_single_words_are_learned(spark):
     assert not {"note$", "nothing$", "word$"} & set(terms)
 
 
+def test_terms_are_found_inside_scripts_without_spaces(spark):
+    # Invented clauses: the made-up term stands at another place in each toxic one.
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(1200):
+        clause = "".join(map(chr, rng.integers(0x4E00, 0x4E80, 12)))
+        at = int(rng.integers(1, 12))
+        rows.append((k, clause[:at] + "病狗" * (k % 3 == 0) + clause[at:], int(k % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
+    assert model.score("花鸟病狗石木山川") > 0.5 > model.score("花鸟石木山川病")
+    assert model.score("hello 花鸟,石病狗") > 0.5 > model.score("hello 花鸟,石")
+
+
 @pytest.mark.parametrize("own, threshold", [(12, SIMILARITY), (20, SIMILARITY), (30, SIMILARITY),
                                             (36, 0.7)])
 def test_no_link_is_lost_in_a_family_of_texts(spark, own, threshold):
