@@ -20,27 +20,23 @@ from pyspark.sql import functions as F
 # Two primes below 2^31 keep products within 64 bits; together they give 62 bits.
 PRIMES = np.array([[2147483647], [2147483629]], np.uint64)
 BASES = ((1_103_515_245, 2_147_483_647), (1_220_703_125, 2_147_483_629))
+# Code points hashed at a time: only the hashes grow with a text, not the steps to them.
+BLOCK = 1 << 16
 GRID = np.unique(np.floor(2 ** (np.arange(0, 31 * 4) / 4)).astype(np.int64))
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
           "edited_fingerprint string, near_edited double, near_next double")
 
 
-class _Powers:
-    """Powers of both bases and of their inverses, grown as texts need them."""
+def _powers(step: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of both bases to the ``step``."""
+    out = np.ones((2, 1), np.uint64)
+    while (k := out.shape[1]) < n:
+        more = np.array([[pow(b, step * k, p)] for b, p in BASES], np.uint64)
+        out = np.hstack([out, out * more % PRIMES])
+    return out[:, :n]
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones((2, 1), np.uint64)
 
-    def grow(self, n: int) -> None:
-        while self.up.shape[1] <= n:
-            k = self.up.shape[1]
-            step = np.array([[pow(b, k, p)] for b, p in BASES], np.uint64)
-            back = np.array([[pow(b, -k, p)] for b, p in BASES], np.uint64)
-            self.up = np.hstack([self.up, self.up * step % PRIMES])
-            self.down = np.hstack([self.down, self.down * back % PRIMES])
-
-
-POWERS = _Powers()
+UP, DOWN = _powers(1, BLOCK), _powers(-1, BLOCK)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -52,17 +48,22 @@ class Prefixes:
 
     def __init__(self, codes: np.ndarray) -> None:
         self.n = len(codes)
-        POWERS.grow(self.n)
-        self.sums = np.zeros((2, self.n + 1), np.uint64)
-        terms = (codes.astype(np.uint64) + np.uint64(1)) * POWERS.up[:, :self.n] % PRIMES
-        np.cumsum(terms, axis=1, out=self.sums[:, 1:])
-        self.sums %= PRIMES
+        blocks = self.n // BLOCK + 1
+        self.down = _powers(-BLOCK, blocks)
+        self.sums = np.zeros((2, self.n + 1), np.uint32)
+        for at, up in zip(range(0, self.n, BLOCK), _powers(BLOCK, blocks).T):
+            part = codes[at:at + BLOCK].astype(np.uint64) + np.uint64(1)
+            terms = part * UP[:, :len(part)] % PRIMES
+            if at:
+                terms = terms * up[:, None] % PRIMES
+            terms[:, 0] += self.sums[:, at]
+            self.sums[:, at + 1:at + 1 + len(part)] = np.cumsum(terms, axis=1) % PRIMES
 
     def span(self, start, end) -> np.ndarray:
         """Hash of the span, independent of where it starts."""
-        both = ((self.sums[:, end] + PRIMES[:, 0].reshape(-1, *[1] * np.ndim(end))
-                 - self.sums[:, start]) * POWERS.down[:, start]
-                % PRIMES[:, 0].reshape(-1, *[1] * np.ndim(end)))
+        primes = PRIMES[:, 0].reshape(-1, *[1] * np.ndim(end))
+        back = DOWN[:, start % BLOCK] * self.down[:, start // BLOCK] % primes
+        both = (self.sums[:, end] + primes - self.sums[:, start]) * back % primes
         return (both[0] << np.uint64(31)) ^ both[1]
 
     def common(self, at: int, other: "Prefixes", other_at: int) -> int:

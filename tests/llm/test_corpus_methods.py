@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rentlens.llm import queries as Q
-from rentlens.llm.fingerprints import Prefixes, code_points
+from rentlens.llm.fingerprints import BASES, BLOCK, Prefixes, code_points
 from rentlens.llm.language import codewords
 from rentlens.llm.near_duplicates import (Frequencies, band_keys, samples_per_band, shingles_of,
                                           similarity)
@@ -66,6 +66,17 @@ def test_common_extension():
     assert one.span(2, 7) == two.span(0, 5) and one.span(2, 8) != two.span(0, 6)
 
 
+def test_prefix_hashes_of_a_text_longer_than_a_block():
+    text = "".join(chr(97 + k * k % 23) for k in range(BLOCK + 999)) * 3
+    hashes, period = Prefixes(code_points(text)), BLOCK + 999
+    assert hashes.common(5, hashes, 5 + period) == 2 * period - 5
+    changed = text[:2 * BLOCK] + "#" + text[2 * BLOCK + 1:]
+    assert Prefixes(code_points(changed)).common(7, hashes, 7) == 2 * BLOCK - 7
+    plain = [sum((ord(c) + 1) * pow(b, i, p) for i, c in enumerate(text[-50:])) % p
+             for b, p in BASES]
+    assert int(hashes.span(len(text) - 50, len(text))) == plain[0] << 31 ^ plain[1]
+
+
 def test_samples_agree_as_often_as_weighted_sets_do():
     # Made-up pairs of texts that share nine of ten words; the shares of bands that
     # agree are averaged, as one pair has few bands.
