@@ -95,4 +95,8 @@ def ensure_on_workers(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, base))
     sc.addPyFile(archive)
+    # Spark starts one more Python process for streaming state, beside the driver.
+    # That one gets no added files, but it follows this path.
+    paths = [sc.environment.get("PYTHONPATH"), archive]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     _SHIPPED.add(key)
