@@ -38,6 +38,25 @@ def last_number(history: DataFrame) -> DataFrame:
     return history.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq"))
 
 
+class LastNumber:
+    """The greatest number given so far, for a job that asks again and again:
+    the base table and every finished run are read once, not for each answer."""
+
+    def __init__(self, spark: SparkSession, prices: DataFrame, store: str) -> None:
+        self.spark, self.store = spark, store
+        self.value = last_number(prices).first()[0]
+        self.read: set[str] = set()
+
+    def before(self, run: str) -> int:
+        """The greatest number in the log without ``run``."""
+        finished = S.run_names(self.spark, self.store) - {run}
+        if new := finished - self.read:
+            rows = S.read_named(self.spark, self.store, "prices", PRICE_SCHEMA, new)
+            self.value = max(self.value, last_number(rows).first()[0])
+        self.read |= new
+        return self.value
+
+
 def number_changes(changes: DataFrame, history: DataFrame, read: DataFrame) -> DataFrame:
     """``changes`` numbered after ``history`` in the order of their observations.
 

@@ -14,6 +14,7 @@ batch. Jobs may share a store and number their runs as they like:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,6 +70,24 @@ def committed_runs(spark: SparkSession, store: str) -> DataFrame:
     return records.select("run").distinct().join(merged, "run", "left_anti")
 
 
+def recorded_names(spark: SparkSession, store: str) -> set[str]:
+    """All runs that ever finished, also those that a snapshot stands for."""
+    rows = _records(spark, store).select("run", "merged").distinct().collect()
+    return {name for row in rows for name in row if name}
+
+
+def runs_beyond(spark: SparkSession, store: str, known: Callable[[str], bool]) -> set[str]:
+    """Finished runs that may hold rows of a run that is not ``known``. A snapshot
+    holds the rows of the runs merged in it."""
+    parts: dict[str, set[str]] = {}
+    for r in _records(spark, store).select("run", "merged").distinct().collect():
+        parts.setdefault(r.run, set()).update([r.merged] if r.merged else [])
+    merged = set().union(*parts.values())
+    return {run for run, inside in parts.items() if run not in merged and not known(run)
+            and not (run.startswith(SNAPSHOT) and all(
+                known(m) for m in inside if not m.startswith(SNAPSHOT)))}
+
+
 def last_note(spark: SparkSession, store: str, job: str) -> str | None:
     """The greatest note among the finished runs of ``job``, such as its last day."""
     run = F.coalesce("merged", "run")
@@ -126,23 +145,39 @@ def merge_runs(spark: SparkSession, store: str) -> list[str]:
     return runs
 
 
+def run_names(spark: SparkSession, store: str) -> set[str]:
+    """The names in :func:`committed_runs`; few, as runs are merged from time to time."""
+    return {r.run for r in committed_runs(spark, store).collect()}
+
+
+def read_named(spark: SparkSession, store: str, table: str, schema: StructType | str,
+               names: set[str]) -> DataFrame:
+    """Rows of the named runs of ``table``. Files of other runs are not opened."""
+    return _stored_rows(spark, store, table, schema).where(
+        F.col("run").isin(sorted(names))).drop("run")
+
+
+def _stored_rows(spark: SparkSession, store: str, table: str,
+                 schema: StructType | str) -> DataFrame:
+    # The schema is given, because a run without rows leaves no file to infer it from.
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    stored = StructType([f for f in schema.fields]).add("run", "string")
+    path = table_dir(store, table)
+    if not _fs_exists(spark, path):
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path)
+
+
 def read_runs(spark: SparkSession, store: str, table: str, schema: StructType | str,
               other_than: str | None = None) -> DataFrame:
     """Rows of all committed runs of ``table``, or of all but one: a run that is
     repeated must not see what its first attempt wrote. The frame is empty
     when nothing was written yet."""
-    path = table_dir(store, table)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not _fs_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    # The schema is given, because a run without rows leaves no file to infer it from.
-    stored = StructType([f for f in schema.fields]).add("run", "string")
     runs = committed_runs(spark, store)
     if other_than is not None:
         runs = runs.where(F.col("run") != other_than)
-    return (spark.read.schema(stored).parquet(path).join(runs, "run", "left_semi")
-            .select(*schema.fieldNames()))
+    return _stored_rows(spark, store, table, schema).join(runs, "run", "left_semi").drop("run")
 
 
 def with_sequence(df: DataFrame, start: DataFrame | int, order: list[str],

@@ -150,14 +150,18 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, listings: DataFrame, price
     first prices get seq numbers after the greatest stored or appended seq,
     in date_scraped order. Listings, prices and rejects are written as ``run``
     and then committed together."""
+    earlier = S.read_runs(spark, store, "listings", "url string", other_than=run)
+    _store_new(spark, raw, listings.select("url").union(earlier),
+               P.last_number(P.stored_prices(spark, prices, store, run)), store, run)
+
+
+def _store_new(spark: SparkSession, raw: DataFrame, known: DataFrame, last: DataFrame | int,
+               store: str, run: str) -> None:
     raw = raw.persist()
     valid, rejects = L.split_valid(raw)
-    earlier = S.read_runs(spark, store, "listings", LISTING_SCHEMA, other_than=run)
-    known = listings.select("url").unionByName(earlier.select("url"))
     fresh = L.new_listings(valid, known)
     first = fresh.select("url", F.col("date_scraped").alias("date"), "price_chf")
-    first = S.with_sequence(first, P.last_number(P.stored_prices(spark, prices, store, run)),
-                            ["date", "url"])
+    first = S.with_sequence(first, last, ["date", "url"])
     S.write_run(fresh, store, "listings", run)
     S.write_run(first.select("url", "date", "price_chf", "seq"), store, "prices", run)
     S.write_run(rejects, store, "rejects", run)
@@ -165,16 +169,72 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, listings: DataFrame, price
     raw.unpersist()
 
 
+class UnseenAdverts(StatefulProcessor):
+    """Lets through rejected rows, and valid rows whose URL no earlier micro-batch
+    and not the store at start had. One call handles one bucket of URLs."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.urls = handle.getMapState("urls", "url string", "known boolean")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        for url in initialState["url"]:
+            self.urls.updateValue((url,), (True,))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        known: dict[str | None, bool] = {}
+        for frame in rows:
+            for url in set(frame["url"][frame["valid"]]) - known.keys():
+                known[url] = self.urls.containsKey((url,))
+                if not known[url]:
+                    self.urls.updateValue((url,), (True,))
+            stays = [not valid or not known[url]
+                     for url, valid in zip(frame["url"], frame["valid"])]
+            yield frame.loc[stays, ["advert"]]
+
+    def close(self) -> None:
+        pass
+
+
 def stream_listings(spark: SparkSession, source: DataFrame, listings: DataFrame,
                     prices: DataFrame, store: str, checkpoint: str) -> str:
     """Ingest extracted adverts as they arrive, with the batch ingest's rules.
-    A URL stored by an earlier micro-batch is never stored again."""
+    A URL stored by an earlier micro-batch is never stored again.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, listings, prices, store,
-                     S.run_name("stream_listings", batch_id))
+    ``listings`` and the store's runs are read into the stream's state when it
+    first starts, so a micro-batch costs the same however large the store is. What
+    other jobs add to the store later is looked up there, run by run; a later
+    change of ``listings`` itself is not noticed."""
+    ensure_on_workers(spark)
+    _use_rocksdb(spark)
+    job = "stream_listings"
+    # Written by the first start only; what it names is in the state.
+    at_start = f"{checkpoint.rstrip('/')}/runs-at-start"
+    names = [(r,) for r in sorted(S.recorded_names(spark, store))]
+    spark.createDataFrame(names, "run string").coalesce(1).write.mode("ignore").parquet(at_start)
+    loaded = {r.run for r in spark.read.schema("run string").parquet(at_start).collect()}
+
+    bucket = F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    stored = (listings.select("url")
+              .union(S.read_named(spark, store, "listings", "url string", loaded))
+              .where("url IS NOT NULL").distinct().select(bucket, "url"))
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    rows = L.reject_reason(source).select(
+        bucket, "url", F.col("reject_reason").isNull().alias("valid"),
+        F.to_json(F.struct(*source.columns), exact).alias("advert"))
+    unseen = rows.groupBy("bucket").transformWithStateInPandas(
+        UnseenAdverts(), "advert string", "Append", "None", stored.groupBy("bucket"))
+    last = P.LastNumber(spark, prices, store)
 
-    _run(source.writeStream.foreachBatch(write), checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        run = S.run_name(job, batch_id)
+        others = S.runs_beyond(spark, store,
+                               lambda name: name in loaded or name.startswith(f"{job}-"))
+        raw = batch.select(F.from_json("advert", source.schema, exact).alias("r")).select("r.*")
+        _store_new(spark, raw, S.read_named(spark, store, "listings", "url string", others),
+                   last.before(run), store, run)
+
+    _run(unseen.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return store
 
 
@@ -237,6 +297,7 @@ def stream_price_changes(spark: SparkSession, source: DataFrame, prices: DataFra
                          store: str, checkpoint: str) -> str:
     """Log price changes as observations arrive. The latest stored price per
     URL seeds the state through a stream-static join; state never expires."""
+    ensure_on_workers(spark)
     _use_rocksdb(spark)
     epoch = F.lit("1970-01-01").cast("date")
     # Materialised once at start (a reliable checkpoint), so each micro-batch

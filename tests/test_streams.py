@@ -117,6 +117,37 @@ def test_stream_listings_equals_batch_ingest(spark, sf01, scratch):
     assert first.select("seq").distinct().count() == first.count()
 
 
+def test_stream_listings_knows_what_other_jobs_stored(spark, odd, scratch):
+    """One URL is stored before the stream starts, one between two of its batches,
+    and one by a run that is then merged into a snapshot."""
+    adverts = read_table(spark, odd, "raw_listings")
+    valid = [r.url for r in L.split_valid(adverts)[0].where("url IS NOT NULL").select("url")
+             .distinct().orderBy("url").limit(4).collect()]
+    row = {u: adverts.where(F.col("url") == u) for u in valid}
+    listings = read_table(spark, odd, "listings").limit(0)
+    prices = read_table(spark, odd, "price_history")
+    store, ck, src = f"{scratch}/store", f"{scratch}/ck", f"{scratch}/source"
+
+    def arrive(*urls):
+        for u in urls:
+            row[u].coalesce(1).write.mode("append").parquet(src)
+        J.stream_listings(spark, J.stream_source(spark, src, adverts.schema), listings, prices,
+                          store, ck)
+
+    J.ingest_batch(spark, row[valid[0]], listings, prices, store, "other-1")
+    arrive(valid[0], valid[1])
+    J.ingest_batch(spark, row[valid[2]], listings, prices, store, "other-2")
+    S.merge_runs(spark, store)
+    arrive(valid[1], valid[2], valid[3])
+    got = S.read_runs(spark, store, "listings", J.LISTING_SCHEMA)
+    assert sorted(r.url for r in got.collect()) == valid
+    numbers = [r.seq for r in S.read_runs(spark, store, "prices", P.PRICE_SCHEMA).collect()]
+    assert len(set(numbers)) == 4 and min(numbers) > prices.agg(F.max("seq")).first()[0]
+    mine = "stream_listings-"
+    assert not S.runs_beyond(spark, store, lambda n: n.startswith((mine, "other-")))
+    assert S.runs_beyond(spark, store, lambda n: n.startswith(mine))
+
+
 def test_stream_frontier_and_last_seen(spark, sf01, scratch):
     add, stream = _staged(spark, sf01, "crawl_pages", ["page_id"], scratch)
     listings = read_table(spark, sf01, "listings")
