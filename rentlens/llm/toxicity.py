@@ -31,6 +31,7 @@ MIN_STEM, MAX_STEM = 4, 12
 UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30fa\u30fc-\u30ff"
             "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff")
 MIN_UNSPACED = 2
+SPACED_WORD = re.compile(r"\w+")
 WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 RUN = re.compile(f"[{UNSPACED}]{{1,{MAX_STEM}}}")
 FUZZY_FROM = 5
@@ -43,13 +44,20 @@ UNTAUGHT = np.array([0, 0, 0, 0, 0, -1.0])
 
 def words_of(text: str | None) -> list[str]:
     text = (text or "").lower()
-    if not RUN.search(text):
-        return WORD.findall(text)
+    if is_spaced(text):
+        return SPACED_WORD.findall(text)
     return [text[a:b] for a, b in places_of(text)]
 
 
+def is_spaced(text: str) -> bool:
+    return text.isascii() or not RUN.search(text)
+
+
 def places_of(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each word of a lower-case text."""
+    if is_spaced(text):
+        yield from (m.span() for m in SPACED_WORD.finditer(text))
+        return
     for m in WORD.finditer(text):
         run = RUN.match(text, m.start())
         yield run.span() if run else m.span()
