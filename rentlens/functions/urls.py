@@ -11,10 +11,13 @@ from __future__ import annotations
 from urllib.parse import urljoin
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from rentlens.functions.batches import small_parts
+
 _ABSOLUTE_HTTP = r"\Ahttps?://[^/?#]+(/[^?#]*)?(\?[^#]+)?(#.+)?\z"
 _REST = r"\A(/[^?#]*)?(\?[^#]+)?(#.+)?\z"
 _DOT_SEGMENT = r"(\A|/)\.\.?(/|\?|#|\z)"
@@ -34,15 +37,17 @@ def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
                       for b, h in zip(base, href)], dtype=object)
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _urljoin_all_udf(base: pd.Series, hrefs: pd.Series) -> pd.Series:
-    out = []
-    for b, hs in zip(base, hrefs):
-        if b is None or hs is None:
-            out.append(None)
-        else:
-            out.append([None if h is None else urljoin(b, h) for h in hs])
-    return pd.Series(out, dtype=object)
+def _join_all(base: str | None, hrefs: list[str | None] | None) -> list[str | None] | None:
+    if base is None or hrefs is None:
+        return None
+    return [None if h is None else urljoin(base, h) for h in hrefs]
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _urljoin_all_udf(base: pa.Array, hrefs: pa.Array) -> pa.Array:
+    return pa.concat_arrays([
+        pa.array(map(_join_all, b.to_pylist(), h.to_pylist()), hrefs.type)
+        for b, h in zip(small_parts(base), small_parts(hrefs))])
 
 
 def resolve_url(base: Column | str, href: Column | str) -> Column:

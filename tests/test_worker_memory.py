@@ -1,10 +1,12 @@
 """Python steps hold a small part of their rows at a time, and give the same results."""
 
 import tracemalloc
+from urllib.parse import urljoin
 
 import pyarrow as pa
 
 from rentlens.functions.html import tidy, tidy_batches
+from rentlens.functions.urls import _urljoin_all_udf
 
 PAGES = 4000
 
@@ -27,3 +29,11 @@ def test_pages_are_tidied_few_at_a_time():
     assert table["page_id"].to_pylist() == list(range(PAGES))
     assert table["xml"].to_pylist() == [tidy(page)] * (PAGES - 1) + [None]
     assert peak < len(page) * PAGES / 2
+
+
+def test_links_are_resolved_few_pages_at_a_time():
+    page, links = "https://a.example/list/1", [f"../flat/{n}?" + "q" * 80 for n in range(20)]
+    pages, hrefs = pa.array([page] * PAGES), pa.array([links] * (PAGES - 1) + [None])
+    found, peak = _peak(lambda: _urljoin_all_udf.func(pages, hrefs))
+    assert found.to_pylist() == [[urljoin(page, h) for h in links]] * (PAGES - 1) + [None]
+    assert peak < hrefs.nbytes / 2
