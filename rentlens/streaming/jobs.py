@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -242,6 +243,7 @@ def stream_listings(spark: SparkSession, source: DataFrame, listings: DataFrame,
 CHANGE_OUT = ("url string, day int, price_chf bigint, seq bigint, outcome string")
 CHANGE_STATE = ("day int, seq bigint, price bigint, max_seq bigint")
 BUCKETS = 256
+ROWS_AT_ONCE = 10_000
 
 
 class PriceLog(StatefulProcessor):
@@ -250,41 +252,58 @@ class PriceLog(StatefulProcessor):
     The state maps each URL to its latest price with day and order, and to the
     greatest ``seq`` applied. One call handles all rows of a bucket, so the
     number of calls does not grow with the adverts. A URL without stored prices
-    has no latest price, and its rows are rejected."""
+    has no latest price, and its rows are rejected.
+
+    Rows reach a bucket in any order, so a micro-batch's are kept until they can
+    be sorted: as plain numbers, 25 bytes each, since one advert may have most of
+    them. They are then walked, and results handed on, a part at a time."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.urls = handle.getMapState("urls", "url string", CHANGE_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["url", "seq"], kind="stable")
-        columns = [pdf[c].tolist() for c in ("url", "seq", "day", "price_int", "valid", "has_seed",
-                                             "seed_day", "seed_price")]
-        out, url = [], None
-        for u, s, d, p, valid, seeded, seed_day, seed_price in zip(*columns):
-            if u != url:
-                if url is not None:
-                    self._keep(url, latest, max_seq)
-                url, found = u, self.urls.getValue((u,))
-                if found is None:
-                    latest = (seed_day, P.BEFORE_ALL, seed_price) if seeded else None
-                    max_seq = None
-                else:
-                    latest = None if found[1] is None else tuple(found[:3])
-                    max_seq = found[3]
-            if max_seq is not None and s <= max_seq:
-                continue
-            max_seq = s
-            if latest is None or not valid:
-                out.append((u, d, None, s, "no_history" if valid else "bad_price"))
-            elif p != latest[2]:
-                out.append((u, d, p, s, "change"))
-                if (d, s) > latest[:2]:
-                    latest = (d, s, p)
-        self._keep(url, latest, max_seq)
-        if out:
-            frame = pd.DataFrame(out, columns=["url", "day", "price_chf", "seq", "outcome"],
-                                 dtype=object)
-            yield frame.astype({"price_chf": "Int64", "seq": "int64", "day": "int32"})
+        numbers, seeds = {}, []
+        kept = {"url": [], "seq": [], "day": [], "price_int": [], "valid": []}
+        types = {"seq": "int64", "day": "int32", "price_int": "int64", "valid": "bool"}
+        for frame in rows:
+            for first in frame.drop_duplicates("url").itertuples():
+                if first.url not in numbers:
+                    numbers[first.url] = len(numbers)
+                    seeds.append((first.seed_day, P.BEFORE_ALL, first.seed_price)
+                                 if first.has_seed else None)
+            kept["url"].append(np.array([numbers[u] for u in frame["url"]], "int32"))
+            for name, dtype in types.items():
+                # A copy, as a view would hold the whole frame.
+                kept[name].append(frame[name].astype(dtype).to_numpy(copy=True))
+        columns = [np.concatenate(kept.pop(name)) for name in ("url", *types)]
+        order = np.lexsort((columns[1], columns[0]))
+        urls, number = list(numbers), None
+        for start in range(0, len(order), ROWS_AT_ONCE):
+            part, out = order[start:start + ROWS_AT_ONCE], []
+            for n, s, d, p, valid in zip(*[c[part].tolist() for c in columns]):
+                if n != number:
+                    if number is not None:
+                        self._keep(urls[number], latest, max_seq)
+                    number, found = n, self.urls.getValue((urls[n],))
+                    if found is None:
+                        latest, max_seq = seeds[n], None
+                    else:
+                        latest = None if found[1] is None else tuple(found[:3])
+                        max_seq = found[3]
+                if max_seq is not None and s <= max_seq:
+                    continue
+                max_seq = s
+                if latest is None or not valid:
+                    out.append((urls[n], d, None, s, "no_history" if valid else "bad_price"))
+                elif p != latest[2]:
+                    out.append((urls[n], d, p, s, "change"))
+                    if (d, s) > latest[:2]:
+                        latest = (d, s, p)
+            if out:
+                frame = pd.DataFrame(out, columns=["url", "day", "price_chf", "seq", "outcome"],
+                                     dtype=object)
+                yield frame.astype({"price_chf": "Int64", "seq": "int64", "day": "int32"})
+        self._keep(urls[number], latest, max_seq)
 
     def _keep(self, url, latest, max_seq) -> None:
         self.urls.updateValue((url,), (*(latest or (None, None, None)), max_seq))
