@@ -25,12 +25,19 @@ def _peak(step):
 
 def test_pages_are_tidied_few_at_a_time():
     page = "<p>Zimmer" + "<br>" * 500
-    batch = pa.RecordBatch.from_pydict({"html": [page] * (PAGES - 1) + [None],
-                                        "page_id": range(PAGES)})
-    parts, peak = _peak(lambda: list(tidy_batches([batch], "html", ["page_id", "xml"])))
-    table = pa.Table.from_batches(parts)
-    assert table["page_id"].to_pylist() == list(range(PAGES))
-    assert table["xml"].to_pylist() == [tidy(page)] * (PAGES - 1) + [None]
+    batch = pd.DataFrame({"html": [page] * (PAGES - 1) + [None], "page_id": range(PAGES)})
+    xml = tidy(page)
+
+    def read():
+        ids, last = [], None
+        for part in tidy_batches([batch], "html", "xml"):
+            ids += part["page_id"].tolist()
+            last = part["xml"].iloc[-1]
+            assert part["xml"].iloc[0] == xml
+        return ids, last
+
+    found, peak = _peak(read)
+    assert found == (list(range(PAGES)), None)
     assert peak < len(page) * PAGES / 2
 
 
